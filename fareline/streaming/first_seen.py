@@ -1,0 +1,36 @@
+"""Pass on only the first row of each key of a stream.
+
+A keyed stateful operator remembers, per key, the ``seq`` it passed on. In the batch
+where a key first appears its smallest-``seq`` row is emitted; rows of that key in later
+batches are dropped. A row once emitted is never withdrawn.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+
+def first_per_key(stream: DataFrame, keys: list[str], order: str = "seq") -> DataFrame:
+    """Rows of ``stream`` that are the first of their key (smallest ``order`` within the
+    batch where the key first appears)."""
+    schema = stream.schema
+
+    def first(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            for _ in batches:
+                pass
+            return
+        pdf = pd.concat(list(batches), ignore_index=True)
+        if len(pdf) == 0:
+            return
+        row = pdf.loc[[pdf[order].idxmin()]]
+        state.update((int(row[order].iloc[0]),))
+        yield row
+
+    return stream.groupBy(*keys).applyInPandasWithState(
+        first, schema, f"{order} long", "append", GroupStateTimeout.NoTimeout
+    )

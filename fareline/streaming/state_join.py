@@ -1,0 +1,148 @@
+"""Live rides joined with a changing per-city weather table.
+
+Spark rejects window functions on streams and joins with an updating aggregate, and a
+stream-stream join returns every match in range. The join is therefore a keyed
+stateful operator (``applyInPandasWithState``) over one tagged union of both streams:
+
+- the state of a group is one weather record, the greatest ``(ts, seq)`` seen so far;
+- within a micro-batch the group's rows are ordered by ``(ts, side, seq)``, weather
+  before rides on equal times, and each ride takes the greatest earlier weather of the
+  batch or the state, whichever is later;
+- a ride with no weather, or whose weather is a deletion, gives no row, for good; later
+  weather never revises a row.
+
+Within a batch this equals the as-of join; across batches it equals it whenever records
+arrive in time order, which is the contract of a live topic. To spread a hot city over
+several tasks each ride is hashed to one of ``salts`` groups and each weather record is
+copied to all of them. ``salts`` is fixed for the life of a checkpoint. A group's rows of
+one micro-batch are held in memory, so live jobs bound the batch size
+(``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger``).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+WEATHER_SIDE = 0
+RIDE_SIDE = 1
+
+JOINED_SCHEMA = (
+    "seq long, key string, ts timestamp, ride_value string, "
+    "weather_seq long, weather_ts_us long, weather_value string"
+)
+STATE_SCHEMA = "w_seq long, w_ts_us long, w_value string"
+
+
+def tagged_union(rides: DataFrame, weather: DataFrame, salts: int) -> DataFrame:
+    """Rides (``seq, key, ts, value``) and weather (same columns) as one stream with
+    ``side`` and ``salt``; weather rows are copied to every salt."""
+    if salts < 1:
+        raise ValueError("salts must be at least 1")
+    r = rides.select(
+        "key",
+        F.pmod(F.xxhash64("seq"), F.lit(salts)).cast("int").alias("salt"),
+        F.lit(RIDE_SIDE).alias("side"),
+        "seq",
+        "ts",
+        F.unix_micros("ts").alias("ts_us"),
+        "value",
+    )
+    w = weather.select(
+        "key",
+        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"),
+        F.lit(WEATHER_SIDE).alias("side"),
+        "seq",
+        "ts",
+        F.unix_micros("ts").alias("ts_us"),
+        "value",
+    )
+    return r.unionByName(w)
+
+
+def _join_group(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    pdf = pd.concat(list(batches), ignore_index=True)
+    pdf = pdf.drop_duplicates(["side", "seq"]).sort_values(["ts_us", "side", "seq"], kind="stable")
+    pdf = pdf.reset_index(drop=True)
+    if state.exists:
+        s_seq, s_ts, s_value = state.get
+    else:
+        s_seq, s_ts, s_value = None, None, None
+
+    ts_us = pdf["ts_us"].to_numpy(dtype=np.int64)
+    seqs = pdf["seq"].to_numpy(dtype=np.int64)
+    values = pdf["value"].to_numpy(dtype=object)
+    is_weather = (pdf["side"] == WEATHER_SIDE).to_numpy()
+
+    # Position of the latest weather row at or before every row of the sorted batch.
+    positions = np.where(is_weather, np.arange(len(pdf)), -1)
+    last_weather = np.maximum.accumulate(positions) if len(pdf) else positions
+
+    # New state: the greatest (ts, seq) of the old state and this batch's weather.
+    if is_weather.any():
+        last = np.nonzero(is_weather)[0][-1]
+        if s_seq is None or (int(ts_us[last]), int(seqs[last])) > (s_ts, s_seq):
+            value = values[last]
+            state.update((int(seqs[last]), int(ts_us[last]), None if value is None else str(value)))
+
+    ride_idx = np.nonzero(~is_weather)[0]
+    if len(ride_idx) == 0:
+        return
+    cand = last_weather[ride_idx]
+    has_cand = cand >= 0
+    safe = np.where(has_cand, cand, 0)
+    cand_ts = np.where(has_cand, ts_us[safe], np.iinfo(np.int64).min)
+    cand_seq = np.where(has_cand, seqs[safe], np.iinfo(np.int64).min)
+    if s_seq is not None:
+        use_state = ~has_cand | (s_ts > cand_ts) | ((s_ts == cand_ts) & (s_seq > cand_seq))
+    else:
+        use_state = np.zeros(len(ride_idx), dtype=bool)
+    w_seq = np.where(use_state, s_seq if s_seq is not None else 0, cand_seq)
+    w_ts = np.where(use_state, s_ts if s_ts is not None else 0, cand_ts)
+    w_value = np.where(use_state, s_value, values[safe])
+    found = use_state | has_cand
+    live = pd.notna(pd.Series(w_value, dtype=object)).to_numpy()
+    keep = found & live
+    if not keep.any():
+        return
+    picked = pdf.iloc[ride_idx[keep]]
+    yield pd.DataFrame(
+        {
+            "seq": picked["seq"].to_numpy(),
+            "key": picked["key"].to_numpy(),
+            "ts": picked["ts"].to_numpy(),
+            "ride_value": picked["value"].to_numpy(),
+            "weather_seq": w_seq[keep],
+            "weather_ts_us": w_ts[keep],
+            "weather_value": w_value[keep],
+        }
+    )
+
+
+def stream_table_join(rides: DataFrame, weather: DataFrame, salts: int = 4) -> DataFrame:
+    """Each ride of the stream with the latest weather of its key at the ride's time:
+    ``seq, key, ts, ride_value, weather_seq, weather_ts, weather_value``.
+
+    ``rides`` and ``weather`` are streams (or tables) of ``seq, key, ts, value``,
+    already free of landed copies; rows with a null key are ignored.
+    """
+    union = tagged_union(
+        rides.where(F.col("key").isNotNull()), weather.where(F.col("key").isNotNull()), salts
+    )
+    joined = union.groupBy("key", "salt").applyInPandasWithState(
+        _join_group, JOINED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+    return joined.select(
+        "seq",
+        "key",
+        "ts",
+        "ride_value",
+        "weather_seq",
+        F.timestamp_micros("weather_ts_us").alias("weather_ts"),
+        "weather_value",
+    )
