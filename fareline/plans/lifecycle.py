@@ -1,52 +1,13 @@
-"""Jobs over the log of drivers registering and ending rides.
-
-Per-ride state is a single partial aggregate keyed by ``(driver, ride_id)``: the
-first registration (``min_by``) or the deciding entry (``max_by`` on ``seq``). Landed
-copies share ``seq`` and are identical, so they never change a ``min_by``/``max_by``
-and need no separate pass. Busy drivers spread over many ride ids, and the map-side
-combine keeps even a hot pair to one row per input partition in the shuffle.
-"""
+"""Jobs over the log of drivers registering and ending rides."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.functions.fields import trim_space
+from fareline.operators.lifecycle import active, first_registrations
 from fareline.sources.tables import once_per, read_table
 
-# Lifecycle actions that count, after trimming and lower-casing.
-REGISTER = "register"
-END = "end"
-
-
-def normalized_action(action: Column) -> Column:
-    """The action trimmed of white space and lower-cased."""
-    return F.lower(trim_space(action))
-
-
-def first_registrations(log: DataFrame) -> DataFrame:
-    """Per ``(driver, ride_id)``, the registration with the smallest ``seq``."""
-    regs = log.where(F.col("ride_id").isNotNull() & (normalized_action(F.col("action")) == REGISTER))
-    return (
-        regs.groupBy("driver", "ride_id")
-        .agg(F.min_by(F.struct("seq", "ts"), F.col("seq")).alias("_r"))
-        .select("driver", "ride_id", "_r.seq", "_r.ts")
-    )
-
-
-def active(log: DataFrame) -> DataFrame:
-    """Rides whose latest counted entry (greatest ``seq``) is a registration."""
-    counted = log.withColumn("_a", normalized_action(F.col("action"))).where(
-        F.col("ride_id").isNotNull() & F.col("_a").isin(REGISTER, END)
-    )
-    return (
-        counted.groupBy("driver", "ride_id")
-        .agg(F.max_by(F.struct("seq", "ts", "_a"), F.col("seq")).alias("_r"))
-        .where(F.col("_r._a") == REGISTER)
-        .select("driver", "ride_id", "_r.seq", "_r.ts")
-    )
-
 
 def dedup_ride_registrations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First registration of each ride per driver: ``driver, ride_id, seq, ts``."""
