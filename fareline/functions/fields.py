@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
 _SEP_RE = r"\|"
-_TRAILING_SEPS = r"\|+$"
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space trimmed from fields: space, tab, line feed, carriage return, form feed,
+# vertical tab.
+_SPACE = " \t\n\r\f\u000b"
 
 
 def _col(c: Column | str) -> Column:
@@ -30,7 +31,7 @@ def split_fields(value: Column | str) -> Column:
     and ``''`` gives ``['']``.
     """
     v = _col(value)
-    stripped = F.regexp_replace(v, _TRAILING_SEPS, "")
+    stripped = F.rtrim(v, F.lit("|"))
     return (
         F.when(v.isNull(), F.lit(None).cast("array<string>"))
         .when(v.contains("|") & (stripped == ""), F.array().cast("array<string>"))
@@ -45,7 +46,7 @@ def field(fields: Column, position: int) -> Column:
 
 def trim_space(text: Column) -> Column:
     """Text without white space (spaces, tabs, line breaks) at either end."""
-    return F.regexp_replace(text, _EDGE_SPACE, "")
+    return F.trim(text, F.lit(_SPACE))
 
 
 def is_number(text: Column) -> Column:

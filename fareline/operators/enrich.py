@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fareline.functions.fields import as_double, drop_first_field, field, split_fields
 from fareline.functions.scoring import clip_fare, kelvin_to_celsius, linear_score
 from fareline.operators.asof import asof_join
-from fareline.operators.decode import RIDE_NUMERIC, decode_rides, usable_weather
+from fareline.operators.decode import RIDE_NUMERIC, decode_rides, good_ride, usable_weather
 
 
 def weather_at_ride(rides: DataFrame, weather: DataFrame, **asof_options) -> DataFrame:
@@ -57,7 +57,7 @@ def score_rides(
     weather is missing, deleted or unusable gives no row. Returns
     ``seq, key, ride_id, ts, fare, weather_seq``.
     """
-    decoded = decode_rides(rides).where(F.col("reason").isNull())
+    decoded = decode_rides(rides.where(good_ride(F.col("value"))))
     if city is not None:
         decoded = decoded.withColumn("key", F.lit(city))
         weather = weather.where(F.col("key") == F.lit(city))
@@ -72,7 +72,7 @@ def score_rides(
             [F.col(c) for c in RIDE_NUMERIC] + [kelvin_to_celsius(temp_k), humidity]
         )
     )
-    return pairs.where(F.col("weather.value").isNotNull() & usable_weather(wf)).select(
+    return pairs.where(usable_weather(F.col("weather.value"))).select(
         "seq",
         "key",
         "ride_id",

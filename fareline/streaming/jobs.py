@@ -481,7 +481,7 @@ def ride_fares_job(
     fare = clip_fare(
         linear_score(features + [kelvin_to_celsius(as_double(field(wf, 2))), as_double(field(wf, 4))])
     )
-    scored = joined.where(usable_weather(wf)).select(
+    scored = joined.where(usable_weather(F.col("weather_value"))).select(
         "seq", field(rf, 1).alias("ride_id"), "ts", fare.alias("fare"), "key"
     )
     fares_query = start_foreach_batch(scored, fares.write, f"{checkpoints}/fares", available_now)
