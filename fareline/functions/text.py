@@ -1,9 +1,11 @@
 """Numbers to wire text, and the fixed text patterns of the weather service.
 
 ``decimal_text`` writes the shortest plain decimal that reads back to the same double,
-with at least one digit after the point (``280.0``, ``-73.95``). It tries one precision
-after another inside the JVM and stops at the first that reads back, so no Python runs
-per row.
+with at least one digit after the point (``280.0``, ``-73.95``). Spark's own text of a
+double reads back and is nearly always shortest; it is kept unless one decimal place
+fewer also reads back (rounding to fewer places never gets closer, so one check
+suffices) or it is in exponent form. Only those rare values search the precisions one
+by one. Everything runs inside the JVM; no Python runs per row.
 """
 
 from __future__ import annotations
@@ -15,14 +17,28 @@ from pyspark.sql import functions as F
 _MAX_PLACES = 20
 
 
+def _fixed(places: Column, x: Column) -> Column:
+    """``x`` with ``places`` decimal places."""
+    return F.printf(F.concat(F.lit("%."), places.cast("string"), F.lit("f")), x)
+
+
+def _searched_text(x: Column) -> Column:
+    """Fewest decimal places, 1 to 20, that read back to ``x``."""
+    texts = F.transform(F.sequence(F.lit(1), F.lit(_MAX_PLACES)), lambda d: _fixed(d, x))
+    exact = F.filter(texts, lambda t: t.try_cast("double") == x)
+    return F.coalesce(F.try_element_at(exact, F.lit(1)), x.cast("string"))
+
+
 def decimal_text(x: Column) -> Column:
     """Shortest plain decimal text reading back to ``x``; null for null."""
-    candidates = []
-    for places in range(1, _MAX_PLACES + 1):
-        text = F.format_string(f"%.{places}f", x)
-        candidates.append(F.when(text.try_cast("double") == x, text))
-    return F.when(x.isNull(), F.lit(None).cast("string")).otherwise(
-        F.coalesce(*candidates, x.cast("string"))
+    spark_text = x.cast("string")
+    places = F.length(spark_text) - F.instr(spark_text, ".")
+    shorter_reads_back = F.coalesce(_fixed(places - 1, x).try_cast("double") == x, F.lit(False))
+    plain = ~spark_text.contains("E") & ~spark_text.contains("N") & ~spark_text.contains("I")
+    return (
+        F.when(x.isNull(), F.lit(None).cast("string"))
+        .when(plain & ((places <= 1) | ~shorter_reads_back), spark_text)
+        .otherwise(_searched_text(x))
     )
 
 

@@ -228,14 +228,31 @@ def active_rides_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def registration_dedup_job(stream: DataFrame, sink: BatchFolderSink, checkpoint: str, available_now: bool = True):
-    """Pass on the first registration of each ``(driver, ride_id)``; pairs already
-    passed on are kept as state and never emitted again."""
-    from fareline.streaming.first_seen import first_per_key
-
+    """Pass on the first registration of each ``(driver, ride_id)``.
+
+    A streaming aggregate per pair keeps its smallest-``seq`` registration and the
+    timestamps of the first and latest micro-batch that touched it. In update mode a
+    batch sees every pair it touched; a pair is new exactly when both timestamps are this
+    batch's, so it is passed on once and never withdrawn. Landed copies share ``seq`` and
+    change nothing. The state is one small row per pair, kept in the checkpoint.
+    """
     action = F.lower(F.regexp_replace(F.col("action"), r"^\s+|\s+$", ""))
-    regs = distinct_records(stream).where(F.col("ride_id").isNotNull() & (action == "register"))
-    firsts = first_per_key(regs.select("driver", "ride_id", "seq", "ts"), ["driver", "ride_id"])
-    return start_foreach_batch(firsts, sink.write, checkpoint, available_now)
+    regs = stream.where(F.col("ride_id").isNotNull() & (action == "register"))
+    pairs = (
+        regs.withColumn("_batch_ts", F.current_timestamp())
+        .groupBy("driver", "ride_id")
+        .agg(
+            F.min_by(F.struct("seq", "ts"), F.col("seq")).alias("_r"),
+            F.min("_batch_ts").alias("_first_batch"),
+            F.max("_batch_ts").alias("_last_batch"),
+        )
+    )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where(F.col("_first_batch") == F.col("_last_batch"))
+        sink.write(new.select("driver", "ride_id", "_r.seq", "_r.ts"), batch_id)
+
+    return start_foreach_batch(pairs, handle, checkpoint, available_now, output_mode="update")
 
 
 def registration_dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,8 +23,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -32,6 +35,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 WEATHER_SIDE = 0
 RIDE_SIDE = 1
 
+# Ship this module's task code by value, so executors need not have the package
+# installed to run the stateful join.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 JOINED_SCHEMA = (
     "seq long, key string, ts timestamp, ride_value string, "
     "weather_seq long, weather_ts_us long, weather_value string"

@@ -261,3 +261,12 @@ def test_latest_per_key_and_merge(spark):
     assert sorted(first.collect()) == sorted(again.collect())
     final = merge_batch(first, log.where("seq > 3"))
     assert {r.key: r.seq for r in final.collect()} == {"LA": 3, "SF": 6}
+
+
+@pytest.mark.parametrize(
+    "x, text",
+    [(1e-05, "0.00001"), (12345678.9, "12345678.9"), (15000000.0, "15000000.0"), (0.000123, "0.000123"), (-0.0005, "-0.0005")],
+)
+def test_decimal_text_of_values_printed_with_exponents(spark, x, text):
+    got = spark.createDataFrame([(x,)], "x double").select(decimal_text(F.col("x"))).first()[0]
+    assert got == text
