@@ -6,8 +6,6 @@ fitted weights (seven numbers and an intercept) ever reach the driver.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
@@ -20,8 +18,6 @@ from pyspark.sql import types as T
 
 from fareline.schemas import FEATURES, LABEL
 
-log = logging.getLogger(__name__)
-
 # The grid searched when tuning the fare model.
 GRID_REG_PARAMS = (0.1, 0.01)
 GRID_FIT_INTERCEPT = (True, False)
@@ -153,22 +149,3 @@ def load_model(path: str) -> PipelineModel:
 def predictions_array(df: DataFrame) -> DataFrame:
     """Turn an assembled ``features`` vector into ``array<double>``."""
     return df.withColumn("features", vector_to_array(F.col("features")))
-
-
-__all__ = [
-    "assembler",
-    "best_cell",
-    "cell_metrics",
-    "complete_rows",
-    "count_set_aside",
-    "fare_pipeline",
-    "final_stage",
-    "grid",
-    "load_model",
-    "log",
-    "predictions_array",
-    "regression",
-    "save_model",
-    "term_weights",
-    "tune",
-]

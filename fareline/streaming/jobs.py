@@ -19,7 +19,6 @@ from fareline.functions.text import decimal_text
 from fareline.operators import model as M
 from fareline.operators.changelog import merge_batch
 from fareline.operators.decode import (
-    RIDE_NUMERIC,
     decode_enriched,
     decode_rides,
     enriched_score,
@@ -39,16 +38,11 @@ from fareline.streaming.io import (
     read_topic_stream,
     run_to_end,
     start_foreach_batch,
-    trigger_options,
 )
 from fareline.streaming.state_join import stream_table_join as _state_join
 from fareline.streaming.tables import VersionedTable
 
 
-def _schema(df: DataFrame) -> T.StructType:
-    return df.schema
-
-
 def _topic(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     return read_topic_stream(spark, table_path(tables_dir, name), max_files_per_trigger=max_files)
 
@@ -533,22 +527,3 @@ def streaming_ride_fares(spark: SparkSession, tables_dir: str, salts: int = 4) -
     for q in queries:
         run_to_end(q)
     return _latest_batch(fares.read(spark)).select("seq", "ride_id", "ts", "fare")
-
-
-__all__ = [
-    "RIDE_NUMERIC",
-    "active_rides_stream",
-    "fare_scoring_stream",
-    "rides_weather_enrichment_stream",
-    "stream_audit_log",
-    "stream_fan_out",
-    "stream_latest_per_key",
-    "stream_model_scoring",
-    "stream_peek",
-    "stream_table_join",
-    "streaming_ride_fares",
-    "topic_stream_scan",
-    "topic_stream_sink",
-    "trigger_options",
-    "_schema",
-]
