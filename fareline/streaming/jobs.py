@@ -376,7 +376,7 @@ def stream_table_join_job(
     weather: DataFrame,
     sink: BatchFolderSink,
     checkpoint: str,
-    salts: int = 4,
+    salts: int = 8,
     available_now: bool = True,
 ):
     """Rides of the stream joined with the weather of their key current at their time."""
@@ -388,7 +388,7 @@ def stream_table_join_job(
     return start_foreach_batch(joined, sink.write, checkpoint, available_now)
 
 
-def stream_table_join(spark: SparkSession, tables_dir: str, salts: int = 4) -> DataFrame:
+def stream_table_join(spark: SparkSession, tables_dir: str, salts: int = 8) -> DataFrame:
     """Live rides with their city's weather: ``seq, key, ts, ride_value, weather_seq,
     weather_ts, weather_value``."""
     folder = job_folder(spark, "stream_table_join")
@@ -415,7 +415,7 @@ def enrichment_job(
     log_sink: TextLogSink,
     checkpoint: str,
     city: str = DEFAULT_CITY,
-    salts: int = 4,
+    salts: int = 8,
     available_now: bool = True,
 ):
     """Every ride re-keyed to ``city`` meets that city's weather; enriched records (ride
@@ -445,7 +445,7 @@ def enrichment_job(
     return start_foreach_batch(enriched, handle, checkpoint, available_now)
 
 
-def rides_weather_enrichment_stream(spark: SparkSession, tables_dir: str, salts: int = 4) -> DataFrame:
+def rides_weather_enrichment_stream(spark: SparkSession, tables_dir: str, salts: int = 8) -> DataFrame:
     """Enriched eight-field records from the ride and weather streams, all keyed NY:
     ``seq, ts, key, value, weather_seq``."""
     folder = job_folder(spark, "rides_weather_enrichment_stream")
@@ -475,7 +475,7 @@ def ride_fares_job(
     quarantine: BatchFolderSink,
     checkpoints: str,
     city: str = DEFAULT_CITY,
-    salts: int = 4,
+    salts: int = 8,
     available_now: bool = True,
 ):
     """Raw rides and weather to fares in one streaming query (no intermediate topic),
@@ -511,7 +511,7 @@ def ride_fares_job(
     return fares_query, quarantine_query
 
 
-def streaming_ride_fares(spark: SparkSession, tables_dir: str, salts: int = 4) -> DataFrame:
+def streaming_ride_fares(spark: SparkSession, tables_dir: str, salts: int = 8) -> DataFrame:
     """Fares from the raw ride and weather streams: ``seq, ride_id, ts, fare``."""
     folder = job_folder(spark, "streaming_ride_fares")
     fares = BatchFolderSink(f"{folder}/fares", T._parse_datatype_string(FARE_SINK_SCHEMA)).prepare(spark)

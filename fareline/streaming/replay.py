@@ -42,7 +42,7 @@ def land_chunk(df: DataFrame, lo, hi, folder: str) -> None:
 
 
 def stream_resume(
-    spark: SparkSession, tables_dir: str, chunks: int = 3, max_files_per_trigger: int | None = None, salts: int = 4
+    spark: SparkSession, tables_dir: str, chunks: int = 3, max_files_per_trigger: int | None = None, salts: int = 8
 ) -> DataFrame:
     """The enrichment stream stopped after every chunk of input and restarted from its
     checkpoint: ``seq, ts, weather_seq, value``, equal to an uninterrupted run."""

@@ -131,12 +131,14 @@ def _join_group(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iter
     )
 
 
-def stream_table_join(rides: DataFrame, weather: DataFrame, salts: int = 4) -> DataFrame:
+def stream_table_join(rides: DataFrame, weather: DataFrame, salts: int = 8) -> DataFrame:
     """Each ride of the stream with the latest weather of its key at the ride's time:
     ``seq, key, ts, ride_value, weather_seq, weather_ts, weather_value``.
 
     ``rides`` and ``weather`` are streams (or tables) of ``seq, key, ts, value``,
-    already free of landed copies; rows with a null key are ignored.
+    already free of landed copies; rows with a null key are ignored. ``salts`` tasks
+    share each city's rides per micro-batch (every weather record is copied to each), so
+    it bounds the parallelism of the hottest city.
     """
     union = tagged_union(
         rides.where(F.col("key").isNotNull()), weather.where(F.col("key").isNotNull()), salts
