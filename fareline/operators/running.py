@@ -23,8 +23,9 @@ def running_max_before(
     block_size: int = 1_000_000,
 ) -> DataFrame:
     """``df`` plus ``out``: max of ``value`` over rows of the same ``group`` whose
-    ``order`` is smaller (null for the first row). ``order`` must be an integer key,
-    unique within the group."""
+    ``order`` is smaller (null for the first row). ``order`` must be an integer key;
+    rows equal in ``group`` and ``order`` are landed copies and are returned once,
+    found in the same window pass rather than by a separate shuffle."""
     if block_size <= 0:
         raise ValueError("block_size must be positive")
     blocked = df.withColumn("_block", F.floor(F.col(order) / F.lit(block_size)).cast("long"))
@@ -34,8 +35,13 @@ def running_max_before(
     inside = Window.partitionBy(group, "_block").orderBy(order).rowsBetween(
         Window.unboundedPreceding, -1
     )
+    ordered = Window.partitionBy(group, "_block").orderBy(order)
+    copy = F.coalesce(F.lag(order).over(ordered) == F.col(order), F.lit(False))
     return (
         blocked.withColumn("_inner", F.max(value).over(inside))
+        .withColumn("_copy", copy)
+        .where(~F.col("_copy"))
+        .drop("_copy")
         .join(carry, [group, "_block"])
         .withColumn(
             out,

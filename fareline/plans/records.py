@@ -137,7 +137,7 @@ def topic_lateness_report(
 ) -> DataFrame:
     """Per topic partition: records, how many arrived with a time earlier than an earlier
     record of the partition, the largest such gap in seconds, and the late share."""
-    records = _distinct(spark, tables_dir, topic).select("partition", "seq", "ts")
+    records = read_table(spark, tables_dir, topic).select("partition", "seq", "ts")
     with_prior = running_max_before(records, "partition", "seq", "ts", "_prior", block_size)
     lateness = (F.unix_micros("_prior") - F.unix_micros("ts")) / F.lit(1_000_000.0)
     late = F.col("_prior").isNotNull() & (F.col("ts") < F.col("_prior"))
