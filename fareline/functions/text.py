@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Decimal places tried, in order, before falling back to Spark's own double-to-text.
+# Decimal places searched beyond the first significant digit: a double needs at most 17
+# significant digits to read back.
 _MAX_PLACES = 20
 
 
@@ -23,14 +24,19 @@ def _fixed(places: Column, x: Column) -> Column:
 
 
 def _searched_text(x: Column) -> Column:
-    """Fewest decimal places, 1 to 20, that read back to ``x``."""
-    texts = F.transform(F.sequence(F.lit(1), F.lit(_MAX_PLACES)), lambda d: _fixed(d, x))
+    """Fewest decimal places that read back to ``x``, searched over the 21 place counts
+    from where ``x``'s magnitude puts its first significant digit."""
+    first = F.greatest(F.lit(1), (-F.floor(F.log10(F.abs(x)))).cast("int"))
+    texts = F.transform(F.sequence(first, first + F.lit(_MAX_PLACES)), lambda d: _fixed(d, x))
     exact = F.filter(texts, lambda t: t.try_cast("double") == x)
     return F.coalesce(F.try_element_at(exact, F.lit(1)), x.cast("string"))
 
 
 def decimal_text(x: Column) -> Column:
-    """Shortest plain decimal text reading back to ``x``; null for null."""
+    """Plain decimal text reading back to ``x``, with at least one digit after the point;
+    null for null. It is the shortest such text for magnitudes from 0.001 up to 10
+    million, the range of coordinates, temperatures and fares; beyond it the text keeps
+    every integer digit rather than padding with zeros."""
     spark_text = x.cast("string")
     places = F.length(spark_text) - F.instr(spark_text, ".")
     shorter_reads_back = F.coalesce(_fixed(places - 1, x).try_cast("double") == x, F.lit(False))
