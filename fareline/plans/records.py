@@ -2,8 +2,8 @@
 
 Each job reads a landed topic, counts landed copies once (rows equal in ``seq``), and
 applies column expressions from ``fareline.functions``; all of it runs in generated
-JVM code. Jobs with a rejects step write rejected records with their reason to
-``rejects_dir`` when one is given.
+JVM code. Jobs with a rejects step append rejected records with their reason to
+``rejects_dir``, by default a fresh folder of the job under the checkpoint root.
 """
 
 from __future__ import annotations
@@ -41,24 +41,26 @@ def _distinct(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return once_per(read_table(spark, tables_dir, name), "seq")
 
 
-def _write_rejects(df: DataFrame, rejects_dir: str | None) -> None:
-    if rejects_dir:
-        df.write.mode("append").parquet(rejects_dir)
+def _write_rejects(df: DataFrame, rejects_dir: str | None, job: str) -> str:
+    """Append rejected records to ``rejects_dir``, by default a fresh folder of the job
+    under the checkpoint root; returns the folder."""
+    rejects_dir = rejects_dir or f"{job_folder(df.sparkSession, job)}/rejects"
+    df.write.mode("append").parquet(rejects_dir)
+    return rejects_dir
 
 
 def decode_ride_records(
     spark: SparkSession, tables_dir: str, rejects_dir: str | None = None
 ) -> DataFrame:
     """Typed rides with a reason for every rejected record (``null_value``,
-    ``field_count``, ``not_number``)."""
-    decoded = decode_rides(_distinct(spark, tables_dir, "ride_topic")).select(
-        "seq", "key", "ts", "reason", "ride_id", *RIDE_NUMERIC
-    )
+    ``field_count``, ``not_number``); rejected records are appended to ``rejects_dir``."""
+    all_rides = decode_rides(_distinct(spark, tables_dir, "ride_topic"))
+    decoded = all_rides.select("seq", "key", "ts", "reason", "ride_id", *RIDE_NUMERIC)
     _write_rejects(
-        decode_rides(_distinct(spark, tables_dir, "ride_topic"))
-        .where(F.col("reason").isNotNull())
+        all_rides.where(F.col("reason").isNotNull())
         .select("seq", "partition", "ts", "key", "value", "reason"),
         rejects_dir,
+        "decode_ride_records",
     )
     return decoded
 
@@ -71,6 +73,7 @@ def decode_weather_records(
     _write_rejects(
         decoded.where(F.col("kind") == "bad").select("seq", "partition", "ts", "key", "value", "kind"),
         rejects_dir,
+        "decode_weather_records",
     )
     return decoded.select("seq", "key", "ts", "kind", "temp_k", "pressure", "humidity")
 
@@ -83,6 +86,7 @@ def decode_enriched(
     _write_rejects(
         decoded.where(~F.col("ok")).select("seq", "partition", "ts", "key", "value", "reason"),
         rejects_dir,
+        "decode_enriched",
     )
     return decoded.select("seq", "key", "ok", *ENRICHED_COLUMNS)
 

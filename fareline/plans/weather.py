@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fareline.operators import weather as W
 from fareline.plans.records import weather_wire_text
+from fareline.session import job_folder
 from fareline.sources.tables import once_per, read_table
 
 
@@ -56,12 +57,12 @@ def filter_failed_weather(
     spark: SparkSession, tables_dir: str, rejects_dir: str | None = None
 ) -> DataFrame:
     """``response_id, accepted, reason`` for every response; rejected responses with
-    their reason go to ``rejects_dir`` when given."""
+    their reason are appended to ``rejects_dir`` (a fresh folder by default)."""
     parsed = W.with_observation(_responses(spark, tables_dir))
-    if rejects_dir:
-        parsed.where(F.col("reason").isNotNull()).drop("temp_k", "pressure", "humidity").write.mode(
-            "append"
-        ).parquet(rejects_dir)
+    rejects_dir = rejects_dir or f"{job_folder(spark, 'filter_failed_weather')}/rejects"
+    parsed.where(F.col("reason").isNotNull()).drop("temp_k", "pressure", "humidity").write.mode(
+        "append"
+    ).parquet(rejects_dir)
     return parsed.select("response_id", F.col("reason").isNull().alias("accepted"), "reason")
 
 
@@ -94,22 +95,22 @@ def weather_provider_ingest(
     """Publish usable responses as weather records keyed by city.
 
     Rejected responses go to ``rejects_dir`` with their reason; observations are
-    appended to ``topic_dir`` with every city in one partition, in ``ts`` order. Returns
+    appended to ``topic_dir`` with every city in one partition, in ``ts`` order (both
+    default to fresh folders under the checkpoint root). Returns
     ``response_id, ts, key, temp_k, pressure, humidity, value``.
     """
+    folder = job_folder(spark, "weather_provider_ingest")
     parsed = W.with_observation(_responses(spark, tables_dir))
-    if rejects_dir:
-        parsed.where(F.col("reason").isNotNull()).drop("temp_k", "pressure", "humidity").write.mode(
-            "append"
-        ).parquet(rejects_dir)
+    parsed.where(F.col("reason").isNotNull()).drop("temp_k", "pressure", "humidity").write.mode(
+        "append"
+    ).parquet(rejects_dir or f"{folder}/rejects")
     published = observations(spark, tables_dir)
-    if topic_dir:
-        (
-            published.repartition("key")
-            .sortWithinPartitions("key", "ts", "response_id")
-            .write.mode("append")
-            .parquet(topic_dir)
-        )
+    (
+        published.repartition("key")
+        .sortWithinPartitions("key", "ts", "response_id")
+        .write.mode("append")
+        .parquet(topic_dir or f"{folder}/topic")
+    )
     return published
 
 
