@@ -42,13 +42,31 @@ def read_topic_stream(
     return reader.parquet(path)
 
 
-def distinct_records(stream: DataFrame, id_col: str = "seq") -> DataFrame:
+# Session setting bounding how long the ids of landed records are remembered, as a
+# processing-time interval such as "6 hours". Unset, every id is remembered.
+COPY_HORIZON_CONF = "fareline.streaming.copyHorizon"
+
+
+def distinct_records(stream: DataFrame, id_col: str = "seq", horizon: str | None = None) -> DataFrame:
     """Landed copies (rows equal in ``id_col``) passed on once.
 
-    The set of ids seen is kept as streaming state in the checkpoint, so copies are
-    caught however far apart they land and across restarts.
+    By default the set of ids seen is kept as streaming state in the checkpoint, so
+    copies are caught however far apart they land and across restarts; that state grows
+    with the number of distinct ids. With a ``horizon`` (or the session setting
+    ``fareline.streaming.copyHorizon``), ids are remembered for that long after they
+    arrive and then forgotten: state stays bounded, and copies landing further apart
+    than the horizon pass twice. No record is ever dropped for arriving late, since the
+    horizon runs on arrival time, not record time.
     """
-    return stream.dropDuplicates([id_col])
+    horizon = horizon or stream.sparkSession.conf.get(COPY_HORIZON_CONF, None)
+    if not horizon:
+        return stream.dropDuplicates([id_col])
+    return (
+        stream.withColumn("_arrival", F.current_timestamp())
+        .withWatermark("_arrival", horizon)
+        .dropDuplicatesWithinWatermark([id_col])
+        .drop("_arrival")
+    )
 
 
 def trigger_options(available_now: bool) -> dict:

@@ -127,3 +127,23 @@ def test_upsert_reapplying_a_batch_is_harmless(spark, data_root):
     first = table.current(spark).collect()
     table.apply(batch0, 0, merge_batch)
     assert sorted(table.current(spark).collect()) == sorted(first)
+
+
+def test_copies_dropped_with_a_bounded_horizon(spark, data_root):
+    from fareline.streaming.io import distinct_records
+
+    tables = os.path.join(data_root, "odd")
+    root = _folder(spark, "horizon")
+    stream = distinct_records(read_topic_stream(spark, os.path.join(tables, "ride_topic.parquet")), horizon="1 hour")
+    query = (
+        stream.writeStream.format("parquet")
+        .option("path", f"{root}/out")
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_to_end(query)
+    got = spark.read.parquet(f"{root}/out")
+    expected = read_table(spark, tables, "ride_topic").select("seq").distinct().count()
+    assert got.count() == expected
+    assert got.select("seq").distinct().count() == expected
