@@ -97,9 +97,10 @@ def grid(lr: LinearRegression):
     )
 
 
-def tune(training: DataFrame, seed: int = 42, parallelism: int = 4) -> TrainValidationSplitModel:
+def tune(training: DataFrame, seed: int = 42, parallelism: int = 8) -> TrainValidationSplitModel:
     """Grid search on one random 75/25 split, lowest validation RMSE wins, refit on all
-    rows. ``training`` holds complete rows."""
+    rows. ``training`` holds complete rows. The cells are fitted ``parallelism`` at a
+    time, each fit itself a distributed MLlib job."""
     lr = regression()
     tvs = TrainValidationSplit(
         estimator=Pipeline(stages=[assembler(), lr]),

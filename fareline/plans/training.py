@@ -47,7 +47,9 @@ def training_schema_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def _complete(spark: SparkSession, tables_dir: str) -> DataFrame:
+def complete_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training rows with label and features all present, cached for repeated fits; the
+    number set aside is logged."""
     training = _training(spark, tables_dir)
     log.info("training rows set aside for nulls: %d", M.count_set_aside(training))
     return M.complete_rows(training).cache()
@@ -65,19 +67,19 @@ def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fit_linear_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The base regression (at most 10 iterations, regParam 0.3, elasticNet 0.8) fitted on
     complete rows, as a ``term, weight`` table."""
-    model = M.fare_pipeline(M.BASE_REG_PARAM, M.BASE_ELASTIC_NET).fit(_complete(spark, tables_dir))
+    model = M.fare_pipeline(M.BASE_REG_PARAM, M.BASE_ELASTIC_NET).fit(complete_training_rows(spark, tables_dir))
     return M.term_weights(spark, M.final_stage(model))
 
 
 def param_grid_metrics(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """Validation RMSE of every cell of the grid, on one shared 75/25 split."""
-    return M.cell_metrics(spark, M.tune(_complete(spark, tables_dir), seed=seed))
+    return M.cell_metrics(spark, M.tune(complete_training_rows(spark, tables_dir), seed=seed))
 
 
 def fit_assembled_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Assembler and ridge regression fitted as one pipeline; every complete row with its
     prediction: ``fare_amount, prediction``."""
-    complete = _complete(spark, tables_dir)
+    complete = complete_training_rows(spark, tables_dir)
     model = M.fare_pipeline().fit(complete)
     return model.transform(complete).select(LABEL, "prediction")
 
@@ -85,14 +87,14 @@ def fit_assembled_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weights and intercept of the ridge model as a ``term, weight`` table, the form the
     fixed scorer takes."""
-    model = M.fare_pipeline().fit(_complete(spark, tables_dir))
+    model = M.fare_pipeline().fit(complete_training_rows(spark, tables_dir))
     return M.term_weights(spark, M.final_stage(model))
 
 
 def model_save_load(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Fit the ridge model, save it, load it back, and score every complete row with the
     loaded model: ``fare_amount, prediction``."""
-    complete = _complete(spark, tables_dir)
+    complete = complete_training_rows(spark, tables_dir)
     path = model_dir or f"{job_folder(spark, 'model_save_load')}/model"
     M.save_model(M.fare_pipeline().fit(complete), path)
     loaded = M.load_model(path)
@@ -107,7 +109,7 @@ def score_with_model(features: DataFrame, model) -> DataFrame:
 def model_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriched records scored with the ridge model fitted on the training table, floored
     at zero: ``seq, fare``."""
-    model = M.fare_pipeline().fit(_complete(spark, tables_dir))
+    model = M.fare_pipeline().fit(complete_training_rows(spark, tables_dir))
     return score_with_model(feature_frame(spark, tables_dir), model).select("seq", "fare")
 
 

@@ -349,10 +349,10 @@ def model_scoring_job(
 def stream_model_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit and save the ridge model, then score the enriched stream with the model loaded
     from its folder: ``seq, key, fare``."""
-    from fareline.plans.training import _complete
+    from fareline.plans.training import complete_training_rows
 
     folder = job_folder(spark, "stream_model_scoring")
-    model_dir = M.save_model(M.fare_pipeline().fit(_complete(spark, tables_dir)), f"{folder}/model")
+    model_dir = M.save_model(M.fare_pipeline().fit(complete_training_rows(spark, tables_dir)), f"{folder}/model")
     sink = BatchFolderSink(f"{folder}/fares", T._parse_datatype_string("seq long, key string, fare double")).prepare(
         spark
     )
