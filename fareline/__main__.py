@@ -40,7 +40,12 @@ def main(argv=None) -> None:
     parser.add_argument("job", help="job name, e.g. fare_predictions")
     parser.add_argument("tables_dir", help="folder holding <table>.parquet")
     parser.add_argument("output", help="where the result is written as parquet")
-    parser.add_argument("--mode", default="errorifexists", help="write mode (overwrite, append, ...)")
+    parser.add_argument(
+        "--mode",
+        default="errorifexists",
+        choices=["errorifexists", "append", "ignore"],
+        help="what to do when the output exists; existing files are never replaced",
+    )
     args = parser.parse_args(argv)
     job = find_job(args.job)
     spark = build_session(f"fareline-{args.job}")

@@ -139,7 +139,8 @@ def final_stage(model: PipelineModel) -> LinearRegressionModel:
 
 
 def save_model(model: PipelineModel, path: str) -> str:
-    model.write().overwrite().save(path)
+    """Save a fitted pipeline to a new folder; an existing folder is an error."""
+    model.write().save(path)
     return path
 
 

@@ -5,8 +5,10 @@ inferred and finished files are never re-read after a restart (the checkpoint re
 them). A Kafka topic can be read instead with ``format="kafka"`` and its usual options;
 the Kafka connector is not part of this package.
 
-Sinks write each micro-batch to its own folder ``batch_id=<n>`` and replace that folder
-when a batch is retried, so a retry or restart neither loses nor repeats output.
+Sinks write each micro-batch to its own folder ``batch_id=<n>``. A batch that is run
+again after a restart (its output was committed but its progress was not) finds its
+folder and writes nothing, so a retry or restart neither loses nor repeats output, and
+no sink ever deletes files.
 """
 
 from __future__ import annotations
@@ -76,8 +78,9 @@ def trigger_options(available_now: bool) -> dict:
 class BatchFolderSink:
     """A folder of per-batch outputs, written idempotently.
 
-    ``write`` replaces ``<path>/batch_id=<n>`` so a retried batch overwrites its own
-    output; ``read`` returns every batch, with the ``batch_id`` column.
+    ``write`` creates ``<path>/batch_id=<n>`` and leaves an existing one as it is, so a
+    batch run again writes nothing twice; ``read`` returns every batch, with the
+    ``batch_id`` column.
     """
 
     def __init__(self, path: str, schema: T.StructType, fmt: str = "parquet"):
@@ -88,11 +91,11 @@ class BatchFolderSink:
     def prepare(self, spark: SparkSession) -> BatchFolderSink:
         """Create the sink with its schema, so it can be read before any batch lands."""
         empty = spark.createDataFrame([], self.schema)
-        empty.write.mode("overwrite").format(self.fmt).save(f"{self.path}/batch_id=-1")
+        empty.write.mode("ignore").format(self.fmt).save(f"{self.path}/batch_id=-1")
         return self
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").format(self.fmt).save(f"{self.path}/batch_id={batch_id}")
+        df.write.mode("ignore").format(self.fmt).save(f"{self.path}/batch_id={batch_id}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         schema = T.StructType(list(self.schema.fields) + [T.StructField("batch_id", T.LongType())])

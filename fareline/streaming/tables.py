@@ -1,9 +1,9 @@
 """A keyed table kept current by merging batches into it, stored as versions.
 
 Each applied batch writes the whole merged table as a new version folder
-``<path>/v=<batch_id>``, computed from the newest version before it. Re-applying batch
-``n`` recomputes the same version from the same predecessor, so a retried or repeated
-batch changes nothing. Readers take the newest version. The table is one row per key,
+``<path>/v=<batch_id>``, computed from the newest version before it. A version that
+already exists is left as it is, so a retried or repeated batch changes nothing and no
+file is ever deleted. Readers take the newest version. The table is one row per key,
 so a version is small next to the stream that feeds it; older versions are kept for
 audit and can be expired by the owner of the folder.
 """
@@ -28,7 +28,7 @@ class VersionedTable:
 
     def prepare(self, spark: SparkSession) -> VersionedTable:
         """Create the empty first version."""
-        spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(f"{self.path}/v=-1")
+        spark.createDataFrame([], self.schema).write.mode("ignore").parquet(f"{self.path}/v=-1")
         return self
 
     def _newest(self, spark: SparkSession, before: int | None = None) -> int:
@@ -51,7 +51,7 @@ class VersionedTable:
         spark = batch.sparkSession
         base = self.version(spark, self._newest(spark, before=batch_id))
         merged = merge(base, batch).select(*[f.name for f in self.schema.fields])
-        merged.write.mode("overwrite").parquet(f"{self.path}/v={batch_id}")
+        merged.write.mode("ignore").parquet(f"{self.path}/v={batch_id}")
 
     def current(self, spark: SparkSession) -> DataFrame:
         """The newest version."""
