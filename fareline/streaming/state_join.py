@@ -4,15 +4,16 @@ Spark rejects window functions on streams and joins with an updating aggregate,
 stream-stream join returns every match in range. The join is therefore a keyed
 stateful operator (``applyInPandasWithState``) over one tagged union of both streams:
 
-- the state of a group is one weather record, the greatest ``(ts, seq)`` seen so far;
-- within a micro-batch the group's rows are ordered by ``(ts, side, seq)``, weather
-  before rides on equal times, and each ride takes the greatest earlier weather of the
-  batch or the state, whichever is later;
+- the state of a group is its city's weather of the last ``retention`` (three days by
+  default) before the newest weather time, plus the last record before that window;
+- each ride takes, from the state and its own micro-batch, the weather record with the
+  greatest ``(ts, seq)`` at or before its time, weather counting on equal times;
 - a ride with no weather, or whose weather is a deletion, gives no row, for good; later
   weather never revises a row.
 
-Within a batch this equals the as-of join; across batches it equals it whenever records
-arrive in time order, which is the contract of a live topic. To spread a hot city over
+So a ride arriving late, within the retention, still gets the weather of its own time,
+however the input is cut into batches; the result equals the as-of join whenever no
+weather record arrives after a ride that it should have reached. To spread a hot city over
 several tasks each ride is hashed to one of ``salts`` groups and each weather record is
 copied to all of them. ``salts`` is fixed for the life of a checkpoint. A group's rows of
 one micro-batch are held in memory, so live jobs bound the batch size
@@ -21,6 +22,7 @@ one micro-batch are held in memory, so live jobs bound the batch size
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterator
 
 import sys
@@ -43,7 +45,10 @@ JOINED_SCHEMA = (
     "seq long, key string, ts timestamp, ride_value string, "
     "weather_seq long, weather_ts_us long, weather_value string"
 )
-STATE_SCHEMA = "w_seq long, w_ts_us long, w_value string"
+STATE_SCHEMA = "w_ts_us array<long>, w_seq array<long>, w_value array<string>"
+
+# How long weather is held for rides that arrive late.
+DEFAULT_RETENTION = dt.timedelta(days=3)
 
 
 def tagged_union(rides: DataFrame, weather: DataFrame, salts: int) -> DataFrame:
@@ -72,66 +77,67 @@ def tagged_union(rides: DataFrame, weather: DataFrame, salts: int) -> DataFrame:
     return r.unionByName(w)
 
 
-def _join_group(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf.drop_duplicates(["side", "seq"]).sort_values(["ts_us", "side", "seq"], kind="stable")
-    pdf = pdf.reset_index(drop=True)
-    if state.exists:
-        s_seq, s_ts, s_value = state.get
-    else:
-        s_seq, s_ts, s_value = None, None, None
-
-    ts_us = pdf["ts_us"].to_numpy(dtype=np.int64)
-    seqs = pdf["seq"].to_numpy(dtype=np.int64)
-    values = pdf["value"].to_numpy(dtype=object)
-    is_weather = (pdf["side"] == WEATHER_SIDE).to_numpy()
-
-    # Position of the latest weather row at or before every row of the sorted batch.
-    positions = np.where(is_weather, np.arange(len(pdf)), -1)
-    last_weather = np.maximum.accumulate(positions) if len(pdf) else positions
-
-    # New state: the greatest (ts, seq) of the old state and this batch's weather.
-    if is_weather.any():
-        last = np.nonzero(is_weather)[0][-1]
-        if s_seq is None or (int(ts_us[last]), int(seqs[last])) > (s_ts, s_seq):
-            value = values[last]
-            state.update((int(seqs[last]), int(ts_us[last]), None if value is None else str(value)))
-
-    ride_idx = np.nonzero(~is_weather)[0]
-    if len(ride_idx) == 0:
-        return
-    cand = last_weather[ride_idx]
-    has_cand = cand >= 0
-    safe = np.where(has_cand, cand, 0)
-    cand_ts = np.where(has_cand, ts_us[safe], np.iinfo(np.int64).min)
-    cand_seq = np.where(has_cand, seqs[safe], np.iinfo(np.int64).min)
-    if s_seq is not None:
-        use_state = ~has_cand | (s_ts > cand_ts) | ((s_ts == cand_ts) & (s_seq > cand_seq))
-    else:
-        use_state = np.zeros(len(ride_idx), dtype=bool)
-    w_seq = np.where(use_state, s_seq if s_seq is not None else 0, cand_seq)
-    w_ts = np.where(use_state, s_ts if s_ts is not None else 0, cand_ts)
-    w_value = np.where(use_state, s_value, values[safe])
-    found = use_state | has_cand
-    live = pd.notna(pd.Series(w_value, dtype=object)).to_numpy()
-    keep = found & live
-    if not keep.any():
-        return
-    picked = pdf.iloc[ride_idx[keep]]
-    yield pd.DataFrame(
-        {
-            "seq": picked["seq"].to_numpy(),
-            "key": picked["key"].to_numpy(),
-            "ts": picked["ts"].to_numpy(),
-            "ride_value": picked["value"].to_numpy(),
-            "weather_seq": w_seq[keep],
-            "weather_ts_us": w_ts[keep],
-            "weather_value": w_value[keep],
-        }
-    )
-
-
-def stream_table_join(rides: DataFrame, weather: DataFrame, salts: int = 8) -> DataFrame:
+def _join_groups(retention_us: int):
+    """The per-group step of the join, holding ``retention_us`` of weather history."""
+
+    def join_group(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(batches), ignore_index=True).drop_duplicates(["side", "seq"])
+        if state.exists:
+            h_ts, h_seq, h_value = state.get
+            history = pd.DataFrame({"ts_us": list(h_ts), "seq": list(h_seq), "value": list(h_value)})
+        else:
+            history = pd.DataFrame({"ts_us": [], "seq": [], "value": []})
+        is_weather = (pdf["side"] == WEATHER_SIDE).to_numpy()
+        weather = pd.concat([history, pdf.loc[is_weather, ["ts_us", "seq", "value"]]], ignore_index=True)
+        weather = weather.drop_duplicates(["seq"]).sort_values(["ts_us", "seq"], kind="stable")
+        w_ts = weather["ts_us"].to_numpy(dtype=np.int64)
+        w_seq = weather["seq"].to_numpy(dtype=np.int64)
+        w_value = weather["value"].to_numpy(dtype=object)
+
+        # Keep the weather of the retention window, plus the last record before it so
+        # rides just inside the window still find theirs.
+        if len(w_ts):
+            cutoff = w_ts[-1] - retention_us
+            first_kept = max(int(np.searchsorted(w_ts, cutoff, side="left")) - 1, 0)
+            state.update(
+                (
+                    [int(t) for t in w_ts[first_kept:]],
+                    [int(q) for q in w_seq[first_kept:]],
+                    [None if v is None or v is np.nan else str(v) for v in w_value[first_kept:]],
+                )
+            )
+
+        rides = pdf.loc[~is_weather]
+        if len(rides) == 0:
+            return
+        # Latest weather at or before each ride: weather is sorted by (ts, seq), so the last
+        # record with ts <= the ride's has the greatest (ts, seq).
+        idx = np.searchsorted(w_ts, rides["ts_us"].to_numpy(dtype=np.int64), side="right") - 1
+        found = idx >= 0
+        safe = np.where(found, idx, 0)
+        values = w_value[safe] if len(w_value) else np.full(len(rides), None, dtype=object)
+        live = found & pd.notna(pd.Series(values, dtype=object)).to_numpy()
+        if not live.any():
+            return
+        picked = rides[live]
+        yield pd.DataFrame(
+            {
+                "seq": picked["seq"].to_numpy(),
+                "key": picked["key"].to_numpy(),
+                "ts": picked["ts"].to_numpy(),
+                "ride_value": picked["value"].to_numpy(),
+                "weather_seq": w_seq[safe][live],
+                "weather_ts_us": w_ts[safe][live],
+                "weather_value": values[live],
+            }
+        )
+
+    return join_group
+
+
+def stream_table_join(
+    rides: DataFrame, weather: DataFrame, salts: int = 8, retention: dt.timedelta = DEFAULT_RETENTION
+) -> DataFrame:
     """Each ride of the stream with the latest weather of its key at the ride's time:
     ``seq, key, ts, ride_value, weather_seq, weather_ts, weather_value``.
 
@@ -143,8 +149,9 @@ def stream_table_join(rides: DataFrame, weather: DataFrame, salts: int = 8) -> D
     union = tagged_union(
         rides.where(F.col("key").isNotNull()), weather.where(F.col("key").isNotNull()), salts
     )
+    retention_us = int(retention / dt.timedelta(microseconds=1))
     joined = union.groupBy("key", "salt").applyInPandasWithState(
-        _join_group, JOINED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        _join_groups(retention_us), JOINED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
     return joined.select(
         "seq",

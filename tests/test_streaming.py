@@ -147,3 +147,19 @@ def test_copies_dropped_with_a_bounded_horizon(spark, data_root):
     expected = read_table(spark, tables, "ride_topic").select("seq").distinct().count()
     assert got.count() == expected
     assert got.select("seq").distinct().count() == expected
+
+
+def test_late_ride_in_a_later_batch_gets_the_weather_of_its_time(spark):
+    # Made up for the test: the ride at time 4 lands after weather at times 2 and 6.
+    root = _folder(spark, "late")
+    sink = BatchFolderSink(f"{root}/out", T._parse_datatype_string(jobs.JOINED_SINK_SCHEMA)).prepare(spark)
+    steps = [
+        ([(1, 5, "NY", "r1|x")], [(102, 2, "NY", "|280.0|1000|50"), (106, 6, "NY", "|281.0|1000|50")]),
+        ([(2, 4, "NY", "r2|x"), (3, 7, "NY", "r3|x")], []),
+    ]
+    for rides, weather in steps:
+        _envelope(spark, rides).write.mode("append").parquet(f"{root}/rides")
+        _envelope(spark, weather).write.mode("append").parquet(f"{root}/weather")
+        _run_join(spark, f"{root}/rides", f"{root}/weather", sink, f"{root}/checkpoint", 2)
+    got = {r.seq: r.weather_seq for r in sink.read(spark).collect()}
+    assert got == {1: 102, 2: 102, 3: 106}
