@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over the landed tables and compare row sets with Spark."""
+"""Run expected SQL in DuckDB over the landed tables and compare row sets with Spark."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ TABLES = [
 ]
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     with open(os.path.join(PLANS_DIR, f"{name}.sql")) as f:
         return f.read()
 
