@@ -146,3 +146,17 @@ def test_fit_linear_regression_reports_every_term(spark, tables_dir):
     rows = training.fit_linear_regression(spark, tables_dir).collect()
     assert [r.term for r in rows] == FEATURES + ["intercept"]
     assert all(np.isfinite(r.weight) for r in rows)
+
+
+def test_training_export_reads_the_same_from_csv(spark, tables_dir):
+    import uuid
+
+    from fareline.session import checkpoint_root
+
+    parquet = training.read_training(spark, os.path.join(tables_dir, "fare_training.parquet"))
+    csv_dir = f"{checkpoint_root(spark)}/tests/training_csv/{uuid.uuid4().hex}"
+    parquet.write.option("header", "true").csv(csv_dir)
+    from_csv = training.read_training(spark, csv_dir, fmt="csv")
+    assert from_csv.columns == parquet.columns
+    assert from_csv.count() == parquet.count()
+    assert from_csv.exceptAll(parquet).count() == 0
