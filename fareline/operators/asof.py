@@ -21,7 +21,9 @@ salted window:
 
 Left rows are shuffled once. The cell table is written to the shared checkpoint folder
 (it is read four times) and broadcast only when its row count is within
-``broadcast_rows``; beyond that it is joined by shuffle.
+``broadcast_rows``. When it is larger, the buckets are widened by the overflow factor
+and the table rebuilt; only when even that exceeds the bound (more keys than the bound
+allows) is it joined by shuffle.
 """
 
 from __future__ import annotations
@@ -63,42 +65,49 @@ def asof_join(
     left_cols = left.columns
     right_payload = [c for c in right.columns if c not in (key, ts, seq)]
 
-    lk = left.where(F.col(key).isNotNull()).withColumn("_bucket", _bucket(F.col(ts), width_us))
-    rk = (
-        right.where(F.col(key).isNotNull())
-        .withColumn("_bucket", _bucket(F.col(ts), width_us))
-        .withColumn(
-            "_w",
-            F.struct(
-                F.col(seq).alias("seq"),
-                F.col(ts).alias("ts"),
-                *[F.col(c) for c in right_payload],
-            ),
-        )
+    keyed_left = left.where(F.col(key).isNotNull())
+    keyed_right = right.where(F.col(key).isNotNull()).withColumn(
+        "_w",
+        F.struct(
+            F.col(seq).alias("seq"),
+            F.col(ts).alias("ts"),
+            *[F.col(c) for c in right_payload],
+        ),
     )
 
-    # Per-cell statistics: left row counts and the last right row of each cell.
-    left_cells = lk.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    right_cells = rk.groupBy(key, "_bucket").agg(
-        F.max_by("_w", F.struct(F.col(ts), F.col(seq))).alias("_last")
-    )
-    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = (
-        left_cells.join(right_cells, [key, "_bucket"], "full")
-        .withColumn("_prev", F.last("_last", ignorenulls=True).over(earlier))
-        .where(F.col("_n").isNotNull())
-        .select(
-            key,
-            "_bucket",
-            F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_task)))
-            .cast("int")
-            .alias("_salts"),
-            "_prev",
+    def cells(width: int):
+        lk = keyed_left.withColumn("_bucket", _bucket(F.col(ts), width))
+        rk = keyed_right.withColumn("_bucket", _bucket(F.col(ts), width))
+        # Per-cell statistics: left row counts and the last right row of each cell.
+        left_cells = lk.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+        right_cells = rk.groupBy(key, "_bucket").agg(
+            F.max_by("_w", F.struct(F.col(ts), F.col(seq))).alias("_last")
         )
-    )
-    carry = materialize(carry)
+        earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+        carry = (
+            left_cells.join(right_cells, [key, "_bucket"], "full")
+            .withColumn("_prev", F.last("_last", ignorenulls=True).over(earlier))
+            .where(F.col("_n").isNotNull())
+            .select(
+                key,
+                "_bucket",
+                F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_task)))
+                .cast("int")
+                .alias("_salts"),
+                "_prev",
+            )
+        )
+        carry = materialize(carry, "asof_cells")
+        return lk, rk, carry, carry.count()
+
+    lk, rk, carry, n_cells = cells(width_us)
+    if n_cells > broadcast_rows:
+        # Too many cells to broadcast: widen the buckets by the overflow factor. Any width
+        # gives the same result, and salting still bounds the rows of each task.
+        width_us *= -(-n_cells // max(broadcast_rows, 1))
+        lk, rk, carry, n_cells = cells(width_us)
     salts = carry.select(key, "_bucket", "_salts")
-    if carry.count() <= broadcast_rows:
+    if n_cells <= broadcast_rows:
         salts = F.broadcast(salts)
 
     w_type = rk.schema["_w"].dataType

@@ -44,3 +44,11 @@ def test_command_line_runner_writes_the_job_result(spark, data_root):
     assert written.exceptAll(expected).count() == 0
     assert written.count() == expected.count()
     assert find_job("fare_predictions") is enrichment.fare_predictions
+
+
+def test_asof_join_with_widened_buckets_equals_default(spark, data_root):
+    tables = os.path.join(data_root, "sf0.01")
+    widened = enrichment.asof_weather_join(spark, tables, bucket_seconds=600, broadcast_rows=200)
+    default = enrichment.asof_weather_join(spark, tables)
+    assert widened.count() == default.count()
+    assert widened.exceptAll(default).count() == 0
