@@ -44,6 +44,41 @@ def read_topic_stream(
     return reader.parquet(path)
 
 
+def read_kafka_topic(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
+    """A Kafka topic as a stream in the envelope schema: the record offset becomes
+    ``seq``, the producer timestamp ``ts``, and key and value are read as text.
+
+    Needs the Spark Kafka connector on the classpath; ``options`` are passed to the
+    reader (for example ``startingOffsets`` or ``maxOffsetsPerTrigger``).
+    """
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("subscribe", topic)
+    )
+    for name, value in options.items():
+        reader = reader.option(name, value)
+    return reader.load().select(
+        F.col("offset").alias("seq"),
+        F.col("partition").cast("int").alias("partition"),
+        F.col("timestamp").alias("ts"),
+        F.col("key").cast("string").alias("key"),
+        F.col("value").cast("string").alias("value"),
+    )
+
+
+def write_kafka_topic(batch: DataFrame, servers: str, topic: str) -> None:
+    """Append a batch of ``key, value`` text records to a Kafka topic (a null key lets
+    the producer spread records over partitions). Needs the Spark Kafka connector."""
+    (
+        batch.select(F.col("key").cast("string"), F.col("value").cast("string"))
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("topic", topic)
+        .save()
+    )
+
+
 # Session setting bounding how long the ids of landed records are remembered, as a
 # processing-time interval such as "6 hours". Unset, every id is remembered.
 COPY_HORIZON_CONF = "fareline.streaming.copyHorizon"
