@@ -58,7 +58,13 @@ def read_kafka_topic(spark: SparkSession, servers: str, topic: str, **options: s
     )
     for name, value in options.items():
         reader = reader.option(name, value)
-    return reader.load().select(
+    return kafka_to_envelope(reader.load())
+
+
+def kafka_to_envelope(records: DataFrame) -> DataFrame:
+    """Kafka's record columns (binary key and value, partition, offset, timestamp) in
+    the envelope schema ``seq, partition, ts, key, value``."""
+    return records.select(
         F.col("offset").alias("seq"),
         F.col("partition").cast("int").alias("partition"),
         F.col("timestamp").alias("ts"),

@@ -163,3 +163,21 @@ def test_late_ride_in_a_later_batch_gets_the_weather_of_its_time(spark):
         _run_join(spark, f"{root}/rides", f"{root}/weather", sink, f"{root}/checkpoint", 2)
     got = {r.seq: r.weather_seq for r in sink.read(spark).collect()}
     assert got == {1: 102, 2: 102, 3: 106}
+
+
+def test_kafka_records_map_to_the_envelope(spark):
+    from fareline.streaming.io import kafka_to_envelope
+
+    # Records made up for the test, in the column layout of Spark's Kafka source.
+    schema = (
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, "
+        "timestampType int"
+    )
+    rows = [
+        (b"NY", b"|280.32|1012|81", "weather", 1, 41, dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc), 0),
+        (None, None, "weather", 0, 7, dt.datetime(2024, 3, 2, tzinfo=dt.timezone.utc), 0),
+    ]
+    envelope = kafka_to_envelope(spark.createDataFrame(rows, schema))
+    assert envelope.schema == ENVELOPE
+    got = sorted(envelope.collect())
+    assert [(r.seq, r.partition, r.key, r.value) for r in got] == [(7, 0, None, None), (41, 1, "NY", "|280.32|1012|81")]
