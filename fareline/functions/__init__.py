@@ -1,0 +1 @@
+"""Column expressions: field splitting, number checks, the fare score, wire text."""

@@ -1,0 +1 @@
+"""Readers for the landed tables, with declared schemas."""

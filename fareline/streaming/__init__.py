@@ -1,0 +1 @@
+"""Structured Streaming jobs, sources, idempotent sinks and the stateful join."""
