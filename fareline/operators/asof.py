@@ -6,15 +6,18 @@ key alone would put a hot key (one city can carry a large share of all rides) in
 task. The join is therefore built from a time bucket, a small carry table and one
 salted window:
 
-1. Every row gets ``bucket = floor(ts / width)``.
-2. Per ``(key, bucket)``: the number of left rows, and the last right row (greatest
-   ``(ts, seq)``). Both are partial aggregates, combined map-side.
+1. Every row gets ``bucket = floor(ts / width)``. A bucket holding more than
+   ``rows_per_task`` right rows is cut into that many equal time parts; a cell is a
+   (key, bucket, part), numbered in time order.
+2. Per cell: the number of left rows, and the last right row (greatest ``(ts, seq)``).
+   Both are partial aggregates, combined map-side.
 3. On that small cell table, each cell with left rows takes the last right row of the
-   earlier cells of its key ("carry"). The cell table has one row per key and bucket,
-   not per record. Each cell also gets a salt count from its left row count, so a hot
-   cell is spread over several tasks.
+   earlier cells of its key ("carry"). The cell table has one row per key and cell,
+   not per record. Each cell also gets a salt count from its left row count, so a cell
+   hot in left rows is spread over several tasks; one hot in right rows is already cut
+   into parts.
 4. Left rows get a salt by hashing ``seq``; right rows and carry rows are copied to every
-   salt of their cell. One window per ``(key, bucket, salt)``, ordered by
+   salt of their cell. One window per ``(key, cell, salt)``, ordered by
    ``(ts, side, seq)`` with right before left on equal times, takes the running last
    right row. Landed copies of a left row are adjacent in that order and are dropped in
    the same pass.
@@ -34,6 +37,10 @@ from pyspark.sql import functions as F
 from fareline.operators.sizing import materialize
 
 
+# Most parts a bucket is cut into; cells are numbered bucket * _MAX_PARTS + part.
+_MAX_PARTS = 1 << 20
+
+
 def _bucket(ts: Column, width_us: int) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(width_us)).cast("long")
 
@@ -76,21 +83,52 @@ def asof_join(
     )
 
     def cells(width: int):
-        lk = keyed_left.withColumn("_bucket", _bucket(F.col(ts), width))
-        rk = keyed_right.withColumn("_bucket", _bucket(F.col(ts), width))
+        lb = keyed_left.withColumn("_bucket", _bucket(F.col(ts), width))
+        rb = keyed_right.withColumn("_bucket", _bucket(F.col(ts), width))
+        # A bucket holding many right rows is cut into equal time parts, each with at
+        # most about ``rows_per_task`` of them.
+        parts = materialize(
+            rb.groupBy(key, "_bucket")
+            .agg(F.count(F.lit(1)).alias("_nr"))
+            .select(
+                key,
+                "_bucket",
+                F.least(F.lit(_MAX_PARTS), F.greatest(F.lit(1), F.ceil(F.col("_nr") / F.lit(rows_per_task))))
+                .cast("long")
+                .alias("_parts"),
+            ),
+            "asof_parts",
+        )
+        if parts.count() <= broadcast_rows:
+            parts = F.broadcast(parts)
+
+        def with_cell(df: DataFrame) -> DataFrame:
+            sub_width = F.ceil(F.lit(width) / F.coalesce(F.col("_parts"), F.lit(1))).cast("long")
+            offset = F.unix_micros(F.col(ts)) - F.col("_bucket") * F.lit(width)
+            sub = F.floor(offset / sub_width).cast("long")
+            return (
+                df.join(parts, [key, "_bucket"], "left")
+                .withColumn("_cell", F.col("_bucket") * F.lit(_MAX_PARTS) + sub)
+                .withColumn("_start", F.col("_bucket") * F.lit(width) + sub * sub_width)
+                .drop("_bucket", "_parts")
+            )
+
+        lk = with_cell(lb)
+        rk = with_cell(rb)
         # Per-cell statistics: left row counts and the last right row of each cell.
-        left_cells = lk.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-        right_cells = rk.groupBy(key, "_bucket").agg(
+        left_cells = lk.groupBy(key, "_cell", "_start").agg(F.count(F.lit(1)).alias("_n"))
+        right_cells = rk.groupBy(key, "_cell", "_start").agg(
             F.max_by("_w", F.struct(F.col(ts), F.col(seq))).alias("_last")
         )
-        earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+        earlier = Window.partitionBy(key).orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
         carry = (
-            left_cells.join(right_cells, [key, "_bucket"], "full")
+            left_cells.join(right_cells, [key, "_cell", "_start"], "full")
             .withColumn("_prev", F.last("_last", ignorenulls=True).over(earlier))
             .where(F.col("_n").isNotNull())
             .select(
                 key,
-                "_bucket",
+                "_cell",
+                "_start",
                 F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_task)))
                 .cast("int")
                 .alias("_salts"),
@@ -106,16 +144,16 @@ def asof_join(
         # gives the same result, and salting still bounds the rows of each task.
         width_us *= -(-n_cells // max(broadcast_rows, 1))
         lk, rk, carry, n_cells = cells(width_us)
-    salts = carry.select(key, "_bucket", "_salts")
+    salts = carry.select(key, "_cell", "_salts")
     if n_cells <= broadcast_rows:
         salts = F.broadcast(salts)
 
     w_type = rk.schema["_w"].dataType
     l_type = lk.select(F.struct(*[F.col(c) for c in left_cols]).alias("_l")).schema["_l"].dataType
 
-    left_u = lk.join(salts, [key, "_bucket"]).select(
+    left_u = lk.join(salts, [key, "_cell"]).select(
         F.col(key),
-        "_bucket",
+        "_cell",
         F.pmod(F.xxhash64(F.col(seq)), F.col("_salts")).cast("int").alias("_salt"),
         F.col(ts).alias("_t"),
         F.lit(1).alias("_side"),
@@ -123,9 +161,9 @@ def asof_join(
         F.lit(None).cast(w_type).alias("_w"),
         F.struct(*[F.col(c) for c in left_cols]).alias("_l"),
     )
-    right_u = rk.join(salts, [key, "_bucket"]).select(
+    right_u = rk.join(salts, [key, "_cell"]).select(
         F.col(key),
-        "_bucket",
+        "_cell",
         F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt"),
         F.col(ts).alias("_t"),
         F.lit(0).alias("_side"),
@@ -135,16 +173,16 @@ def asof_join(
     )
     carry_u = carry.where(F.col("_prev").isNotNull()).select(
         F.col(key),
-        "_bucket",
+        "_cell",
         F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt"),
-        F.timestamp_micros(F.col("_bucket") * F.lit(width_us)).alias("_t"),
+        F.timestamp_micros(F.col("_start")).alias("_t"),
         F.lit(-1).alias("_side"),
         F.col("_prev.seq").alias("_seq"),
         F.col("_prev").alias("_w"),
         F.lit(None).cast(l_type).alias("_l"),
     )
 
-    order = Window.partitionBy(key, "_bucket", "_salt").orderBy("_t", "_side", "_seq")
+    order = Window.partitionBy(key, "_cell", "_salt").orderBy("_t", "_side", "_seq")
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     joined = (
         left_u.unionByName(right_u)
