@@ -100,18 +100,31 @@ def weather_provider_ingest(
     ``response_id, ts, key, temp_k, pressure, humidity, value``.
     """
     folder = job_folder(spark, "weather_provider_ingest")
-    parsed = W.with_observation(_responses(spark, tables_dir))
+    parsed = W.with_observation(_responses(spark, tables_dir)).persist()
     parsed.where(F.col("reason").isNotNull()).drop("temp_k", "pressure", "humidity").write.mode(
         "append"
     ).parquet(rejects_dir or f"{folder}/rejects")
-    published = observations(spark, tables_dir)
+    published = parsed.where(F.col("reason").isNull()).select(
+        "response_id",
+        "ts",
+        F.col("city").alias("key"),
+        "temp_k",
+        "pressure",
+        "humidity",
+        weather_wire_text(F.col("temp_k"), F.col("pressure"), F.col("humidity")).alias("value"),
+    )
+    target = topic_dir or f"{folder}/topic"
     (
         published.repartition("key")
         .sortWithinPartitions("key", "ts", "response_id")
         .write.mode("append")
-        .parquet(topic_dir or f"{folder}/topic")
+        .parquet(target)
     )
-    return published
+    parsed.unpersist()
+    if topic_dir:
+        # The topic may hold earlier records; return this run's, recomputed.
+        return published
+    return spark.read.schema(published.schema).parquet(target)
 
 
 def weather_coverage_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
