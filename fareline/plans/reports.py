@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareline.operators.decode import good_weather
 from fareline.operators.lifecycle import active, normalized_action
+from fareline.operators.running import running_max_before
 from fareline.plans.enrichment import city_fare_predictions
 from fareline.sources.tables import once_per, read_table
 
@@ -57,3 +59,29 @@ def driver_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
         "missing_ride_id",
         F.coalesce("active_rides", F.lit(0)).cast("long").alias("active_rides"),
     )
+
+
+def weather_gaps_by_city(spark: SparkSession, tables_dir: str, block_days: int = 1) -> DataFrame:
+    """Per city, how long it went without a usable weather record: usable records (once
+    per seq), the first and last record time, and the longest gap in seconds between
+    consecutive record times (0.0 with a single time). Long gaps are stretches where rides
+    were priced with stale weather.
+
+    The previous record time comes from a running maximum cut into day-long blocks, so a
+    city with most of the weather is not handled by one task.
+
+    Returns ``key, records, first_ts, last_ts, max_gap_s``.
+    """
+    weather = read_table(spark, tables_dir, "weather_topic")
+    usable = weather.where(F.col("key").isNotNull() & good_weather(F.col("value"))).select(
+        "key", "seq", "ts", F.unix_micros("ts").alias("_us")
+    )
+    per_key = usable.groupBy("key").agg(
+        F.countDistinct("seq").alias("records"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    )
+    times = usable.select("key", "_us").distinct()
+    with_prior = running_max_before(times, "key", "_us", "_us", "_prior", block_size=block_days * 86_400_000_000)
+    gaps = with_prior.groupBy("key").agg(
+        F.coalesce(F.max((F.col("_us") - F.col("_prior")) / F.lit(1_000_000.0)), F.lit(0.0)).alias("max_gap_s")
+    )
+    return per_key.join(gaps, "key").select("key", "records", "first_ts", "last_ts", "max_gap_s")
