@@ -28,6 +28,7 @@ BATCH_JOBS = [
     lifecycle.active_rides,
     reports.fare_summary_by_city_day,
     reports.driver_activity,
+    reports.weather_gaps_by_city,
 ]
 
 
