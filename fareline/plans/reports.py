@@ -21,7 +21,7 @@ def fare_summary_by_city_day(spark: SparkSession, tables_dir: str, **asof_option
     """
     fares = city_fare_predictions(spark, tables_dir, **asof_options)
     return (
-        fares.withColumn("day", F.to_date("ts"))
+        fares.withColumn("day", F.date_from_unix_date(F.floor(F.unix_seconds("ts") / 86400).cast("int")))
         .groupBy("key", "day")
         .agg(
             F.count(F.lit(1)).alias("rides"),
