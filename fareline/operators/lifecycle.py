@@ -45,3 +45,31 @@ def active(log: DataFrame) -> DataFrame:
         .where(F.col("_r._a") == REGISTER)
         .select("driver", "ride_id", "_r.seq", "_r.ts")
     )
+
+
+def compose_ride_id(driver: Column, slot: Column, n: Column) -> Column:
+    """``<lower-case driver>-<slot>-<n>``."""
+    return F.concat_ws("-", F.lower(driver), slot.cast("string"), n.cast("string"))
+
+
+def _bounded_int(text: Column, low: int, high: int) -> Column:
+    value = text.try_cast("int")
+    plain = F.coalesce(F.regexp_like(text, F.lit(r"^[0-9]+$")), F.lit(False))
+    return F.when(plain & value.between(low, high), value)
+
+
+def check_ride_ids(log: DataFrame) -> DataFrame:
+    """``log`` plus ``slot`` and ``n`` (the last two ``-``-separated parts of ``ride_id``
+    when they are plain digits with slot 1-5 and n 0-99), ``composed`` (the id the rule
+    gives for the driver) and ``conforms`` (the logged id is exactly the composed one)."""
+    parts = F.split(F.col("ride_id"), "-")
+    slot = _bounded_int(F.try_element_at(parts, F.lit(-2)), 1, 5)
+    n = _bounded_int(F.try_element_at(parts, F.lit(-1)), 0, 99)
+    composed = F.when(slot.isNotNull() & n.isNotNull(), compose_ride_id(F.col("driver"), slot, n))
+    return log.select(
+        "*",
+        slot.alias("slot"),
+        n.alias("n"),
+        composed.alias("composed"),
+        F.coalesce(composed == F.col("ride_id"), F.lit(False)).alias("conforms"),
+    )

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.operators.lifecycle import active, first_registrations
+from fareline.operators.lifecycle import active, check_ride_ids, first_registrations
 from fareline.sources.tables import once_per, read_table
 
 
@@ -19,31 +19,10 @@ def active_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
     return active(read_table(spark, tables_dir, "ride_lifecycle"))
 
 
-def compose_ride_id(driver: Column, slot: Column, n: Column) -> Column:
-    """``<lower-case driver>-<slot>-<n>``."""
-    return F.concat_ws("-", F.lower(driver), slot.cast("string"), n.cast("string"))
-
-
-def _bounded_int(text: Column, low: int, high: int) -> Column:
-    value = text.try_cast("int")
-    plain = F.coalesce(F.regexp_like(text, F.lit(r"^[0-9]+$")), F.lit(False))
-    return F.when(plain & value.between(low, high), value)
-
-
 def compose_ride_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ride ids recomposed from driver, slot and number, flagging ids off the rule:
     ``seq, slot, n, composed, conforms``."""
     log = once_per(read_table(spark, tables_dir, "ride_lifecycle"), "seq").where(
         F.col("ride_id").isNotNull()
     )
-    parts = F.split(F.col("ride_id"), "-")
-    slot = _bounded_int(F.try_element_at(parts, F.lit(-2)), 1, 5)
-    n = _bounded_int(F.try_element_at(parts, F.lit(-1)), 0, 99)
-    composed = F.when(slot.isNotNull() & n.isNotNull(), compose_ride_id(F.col("driver"), slot, n))
-    return log.select(
-        "seq",
-        slot.alias("slot"),
-        n.alias("n"),
-        composed.alias("composed"),
-        F.coalesce(composed == F.col("ride_id"), F.lit(False)).alias("conforms"),
-    )
+    return check_ride_ids(log).select("seq", "slot", "n", "composed", "conforms")

@@ -270,3 +270,25 @@ def test_latest_per_key_and_merge(spark):
 def test_decimal_text_of_values_printed_with_exponents(spark, x, text):
     got = spark.createDataFrame([(x,)], "x double").select(decimal_text(F.col("x"))).first()[0]
     assert got == text
+
+
+@pytest.mark.parametrize(
+    "driver, ride_id, slot, n, conforms",
+    [
+        ("Karemo17", "karemo17-2-5", 2, 5, True),
+        ("Karemo17", "KAREMO17-2-5", 2, 5, False),
+        ("Karemo17", "karemo17-2-05", 2, 5, False),
+        ("Karemo17", "karemo17-6-5", None, 5, False),
+        ("Karemo17", "karemo17-2-100", 2, None, False),
+        ("Karemo17", "karemo17", None, None, False),
+        ("Karemo17", " karemo17-2-5", 2, 5, False),
+    ],
+)
+def test_ride_id_rule(spark, driver, ride_id, slot, n, conforms):
+    from fareline.operators.lifecycle import check_ride_ids
+
+    # Lifecycle entries made up for the test.
+    log = spark.createDataFrame([(1, driver, ride_id)], "seq long, driver string, ride_id string")
+    row = check_ride_ids(log).first()
+    assert (row.slot, row.n, row.conforms) == (slot, n, conforms)
+    assert row.composed == (f"{driver.lower()}-{slot}-{n}" if slot is not None and n is not None else None)
