@@ -155,6 +155,13 @@ def first_places(docs: DataFrame, folder: str, bits: int) -> Arrays:
     return Arrays(folder, "first", bits, tuple(map(int, np.concatenate([[0], np.cumsum([sizes.get(p, 0) for p in range(1 << bits)])]))))
 
 
+def _common(a: bytes, b: bytes) -> int:
+    """Length of the common prefix, found in the bits of both as numbers."""
+    size = min(len(a), len(b))
+    differing = int.from_bytes(a[:size], "big") ^ int.from_bytes(b[:size], "big")
+    return size - (differing.bit_length() + 7) // 8
+
+
 def maximal_repeats(suffixes: list[bytes], before: list[int], least: int = LENGTH) -> Iterator[tuple[int, list[int]]]:
     """Length and all occurrences of each maximal repeat of at least ``least`` bytes.
 
@@ -169,7 +176,7 @@ def maximal_repeats(suffixes: list[bytes], before: list[int], least: int = LENGT
         shared = 0
         if rank < len(order):
             a, b = suffixes[order[rank - 1]], suffixes[order[rank]]
-            shared = len(os.path.commonprefix([a, b]))
+            shared = _common(a, b)
             shared = shared if shared >= least else 0
         start = rank - 1
         while stack and stack[-1][0] > shared:
@@ -201,19 +208,44 @@ def _compare(table: dict[str, np.ndarray], around: list[bytes]) -> tuple[np.ndar
     cuts = np.flatnonzero(np.concatenate([[True], stretch[order][1:] != stretch[order][:-1], [True]]))
     previous = np.where(start > 0, data[np.maximum(at - 1, 0)].astype(np.int64), -1)[order]
     low, high = np.minimum.reduceat(previous, cuts[:-1]), np.maximum.reduceat(previous, cuts[:-1])
-    chosen = np.flatnonzero((np.diff(cuts) > 1) & ((low < high) | (low < 0)))
-    places = list(zip(table["doc"].tolist(), table["offset"].tolist()))
-    lead = table["lead"]
-    for k in chosen:
+    times, diverse, lead = np.diff(cuts), (low < high) | (low < 0), table["lead"]
+
+    # Two occurrences are one interval, as long as their common prefix.
+    first_of, twin = (order[cuts[:-1][diverse & (times == 2)] + k] for k in (0, 1))
+    a, b = owner[first_of], owner[twin]
+    swap = (table["doc"][a] > table["doc"][b]) | ((table["doc"][a] == table["doc"][b]) & (table["offset"][a] > table["offset"][b]))
+    earlier, later = np.where(swap, twin, first_of), np.where(swap, first_of, twin)
+    a, b = owner[earlier], owner[later]
+    room = np.minimum(sizes[a] - start[earlier], sizes[b] - start[later]) - LENGTH
+    length, going = np.full(len(a), LENGTH), np.flatnonzero(room > 0)
+    while len(going):
+        going = going[data[at[earlier[going]] + length[going]] == data[at[later[going]] + length[going]]]
+        length[going] += 1
+        going = going[length[going] - LENGTH < room[going]]
+    np.maximum.at(left, b, lead[b] - start[later])
+    np.maximum.at(right, b, start[later] + length - lead[b])
+
+    # Members hold equal grams at the same distance, so the order of their anchors is theirs.
+    by_place = np.lexsort((table["offset"], table["doc"]))
+    moved = (np.diff(table["doc"][by_place]) != 0) | (np.diff(table["offset"][by_place]) != 0)
+    place = np.empty(len(around), np.int64)
+    place[by_place] = np.concatenate([[0], np.cumsum(moved)])
+    repeated, lengths = [], []
+    for k in np.flatnonzero(diverse & (times > 2)):
         found = order[cuts[k] : cuts[k + 1]]
-        owners, starts = owner[found], start[found]
-        suffixes = [around[o][s:] for o, s in zip(owners.tolist(), starts.tolist())]
-        for length, members in maximal_repeats(suffixes, previous[cuts[k] : cuts[k + 1]].tolist()):
-            # Members hold equal grams at the same distance, so their anchors' order is theirs.
-            earliest = min(places[owners[m]] for m in members)
-            later = np.array([m for m in members if places[owners[m]] != earliest], np.int64)
-            np.maximum.at(left, owners[later], lead[owners[later]] - starts[later])
-            np.maximum.at(right, owners[later], starts[later] + length - lead[owners[later]])
+        owners, members = owner[found].tolist(), found.tolist()
+        suffixes = [around[o][s:] for o, s in zip(owners, start[found].tolist())]
+        places = place[owners].tolist()
+        for length, interval in maximal_repeats(suffixes, previous[cuts[k] : cuts[k + 1]].tolist()):
+            earliest = min([places[m] for m in interval])
+            later = [members[m] for m in interval if places[m] != earliest]
+            repeated += later
+            lengths += [length] * len(later)
+    if repeated:
+        later, length = np.array(repeated), np.array(lengths)
+        b = owner[later]
+        np.maximum.at(left, b, lead[b] - start[later])
+        np.maximum.at(right, b, start[later] + length - lead[b])
     return left, right
 
 
@@ -232,20 +264,19 @@ def partial_repeats(docs: DataFrame, first: Arrays, folder: str) -> Arrays:
                 _, docs, offsets, kinds = look_up(keys)
                 ids, own = _ids(part.column(0))[owner], at - texts.bounds[owner]
                 open_ = np.flatnonzero((kinds > 1) & (docs == ids) & (offsets == own))
-                raw = texts.data.tobytes()
                 slices = -(-kinds[open_] // SLICE)
-                rows = []
-                for i, n in zip(open_.tolist(), slices.tolist()):
-                    around, mine = raw[starts[i] : ends[i]], int(keys[i]) % n
-                    for other in range(n):
-                        task = int(mixed(grams[i : i + 1] + np.uint64(min(mine, other) * n + max(mine, other)))[0]) % tasks
-                        rows.append((task, keys[i].view(np.int64), grams[i].view(np.int64), ids[i], own[i], at[i] - starts[i], around))
-                if rows:
-                    columns = list(zip(*rows))
-                    yield pa.RecordBatch.from_arrays(
-                        [*[pa.array(np.array(c, np.int64)) for c in columns[:-1]], pa.array(columns[-1], pa.binary())],
-                        names=["task", "key", "gram", "doc", "offset", "lead", "around"],
-                    )
+                row, n = np.repeat(open_, slices), np.repeat(slices, slices)
+                other = np.arange(len(row)) - np.repeat(np.cumsum(slices) - slices, slices)
+                mine = (keys[row] % n.astype(np.uint64)).astype(np.int64)
+                pair = np.minimum(mine, other) * n + np.maximum(mine, other)
+                task = mixed(grams[row] + pair.astype(np.uint64)) % np.uint64(tasks)
+                raw = texts.data.tobytes()
+                around = [raw[a:b] for a, b in zip(starts[row].tolist(), ends[row].tolist())]
+                columns = [task.astype(np.int64), keys[row].view(np.int64), grams[row].view(np.int64), ids[row], own[row], at[row] - starts[row]]
+                yield pa.RecordBatch.from_arrays(
+                    [*map(pa.array, columns), pa.array(around, pa.binary())],
+                    names=["task", "key", "gram", "doc", "offset", "lead", "around"],
+                )
 
     def compare(table: pa.Table) -> pa.Table:
         columns = {c: np.asarray(table.column(c).combine_chunks()) for c in ("key", "gram", "doc", "offset", "lead")}
