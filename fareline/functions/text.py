@@ -34,7 +34,8 @@ def _searched_text(x: Column) -> Column:
 
 def decimal_text(x: Column) -> Column:
     """Plain decimal text reading back to ``x``, with at least one digit after the point;
-    null for null. It is the shortest such text for magnitudes from 0.001 up to 10
+    null for null and for what has
+    none (not a number, infinite). It is the shortest such text for magnitudes from 0.001 up to 10
     million, the range of coordinates, temperatures and fares; beyond it the text keeps
     every integer digit rather than padding with zeros."""
     spark_text = x.cast("string")
@@ -42,15 +43,16 @@ def decimal_text(x: Column) -> Column:
     shorter_reads_back = F.coalesce(_fixed(places - 1, x).try_cast("double") == x, F.lit(False))
     plain = ~spark_text.contains("E") & ~spark_text.contains("N") & ~spark_text.contains("I")
     return (
-        F.when(x.isNull(), F.lit(None).cast("string"))
+        F.when(x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")), F.lit(None).cast("string"))
         .when(plain & ((places <= 1) | ~shorter_reads_back), spark_text)
         .otherwise(_searched_text(x))
     )
 
 
 def integer_text(x: Column) -> Column:
-    """The whole part of ``x`` as text, any fraction cut off (``1012.7`` gives ``1012``)."""
-    return x.cast("long").cast("string")
+    """The whole part of ``x`` as text, any fraction cut off (``1012.7`` gives ``1012``);
+    null where it does not fit 64 bits."""
+    return F.when(F.abs(x) < 2.0**63, x).cast("long").cast("string")
 
 
 def join_fields(parts: list[Column], leading_separator: bool = False) -> Column:

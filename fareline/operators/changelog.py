@@ -25,30 +25,14 @@ def latest_per_key(log: DataFrame, key: str = "key", seq: str = "seq") -> DataFr
     )
 
 
-def merge_batch(table: DataFrame, batch: DataFrame) -> DataFrame:
-    """Apply one batch of changelog records to a current-value table.
+def newest_per_key(rows: DataFrame, *keys: str) -> DataFrame:
+    """Per key, the row with the greatest ``seq``, deletions (a null value) included.
 
-    The batch is compacted first (greatest ``seq`` per key wins). A record with a value
-    inserts or replaces its key, a null value deletes it; a key the batch does not
-    mention keeps its row. Records not newer than the stored row change nothing, so
-    applying a batch twice is harmless.
+    Merging a table with later or repeated changes is this on both together.
     """
-    changes = (
-        batch.where(F.col("key").isNotNull())
-        .groupBy("key")
-        .agg(F.max_by(F.struct("seq", "ts", "value"), F.col("seq")).alias("_c"))
-    )
-    merged = table.alias("t").join(changes.alias("c"), "key", "full")
-    newer = F.col("_c.seq").isNotNull() & (
-        F.col("t.seq").isNull() | (F.col("_c.seq") > F.col("t.seq"))
-    )
-    return merged.select(
-        "key",
-        F.when(newer, F.col("_c.seq")).otherwise(F.col("t.seq")).alias("seq"),
-        F.when(newer, F.col("_c.ts")).otherwise(F.col("t.ts")).alias("ts"),
-        F.when(newer, F.col("_c.value")).otherwise(F.col("t.value")).alias("value"),
-        F.when(newer, F.col("_c.value").isNull()).otherwise(F.lit(False)).alias("_deleted"),
-    ).where(~F.col("_deleted") & F.col("seq").isNotNull()).drop("_deleted")
+    payload = F.struct(*[c for c in rows.columns if c not in keys])
+    present = rows.dropna(subset=list(keys)).groupBy(*keys).agg(F.max_by(payload, "seq").alias("_r"))
+    return present.select(*[F.col(c) if c in keys else F.col(f"_r.{c}") for c in rows.columns])
 
 
 def join_current(

@@ -54,7 +54,7 @@ def compose_ride_id(driver: Column, slot: Column, n: Column) -> Column:
 
 def _bounded_int(text: Column, low: int, high: int) -> Column:
     value = text.try_cast("int")
-    plain = F.coalesce(F.regexp_like(text, F.lit(r"^[0-9]+$")), F.lit(False))
+    plain = F.coalesce(F.regexp_like(text, F.lit(r"\A[0-9]+\z")), F.lit(False))
     return F.when(plain & value.between(low, high), value)
 
 

@@ -25,7 +25,7 @@ PRESSURE_PATTERN = r"(pressure?):\s*\.*(\d*)"
 # The prefix of a printed response entity that precedes the JSON text.
 JSON_MARKER = "json,"
 
-_MAIN_SCHEMA = "main struct<temp: double, pressure: double, humidity: double>"
+_MAIN_SCHEMA = "main: struct<temp: double, pressure: double, humidity: double>"
 
 
 def clean_response_text(entity_text: Column) -> Column:
@@ -67,15 +67,12 @@ def parse_body(body: Column) -> Column:
     null when it is missing, JSON null or not a JSON number; a field of the wrong type
     does not affect the other two.
     """
-    trimmed = F.regexp_replace(body, r"^\s+|\s+$", "")
-    as_map = F.from_json(body, "map<string,string>")
-    valid = (
-        body.isNotNull()
-        & trimmed.startswith("{")
-        & trimmed.endswith("}")
-        & as_map.isNotNull()
-    )
-    main = F.from_json(body, _MAIN_SCHEMA).getField("main")
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    # As the only element of an array, so that nothing may follow the object.
+    wrapped = F.concat(F.lit("["), body, F.lit("]"))
+    objects = F.from_json(wrapped, "array<map<string,string>>", strict)
+    valid = F.regexp_like(body, F.lit(r"^\s*\{")) & (F.size(objects) == 1) & F.get(objects, 0).isNotNull()
+    main = F.get(F.from_json(wrapped, f"array<struct<{_MAIN_SCHEMA}>>", strict), 0).getField("main")
     return F.struct(
         F.coalesce(valid, F.lit(False)).alias("valid_object"),
         F.when(valid, main.getField("temp")).alias("temp_k"),

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.operators.changelog import latest_per_key as compact, merge_batch
+from fareline.operators.changelog import latest_per_key as compact
 from fareline.session import job_folder
 from fareline.sources.tables import read_table
-from fareline.streaming.tables import VersionedTable
+from fareline.streaming.tables import KeyedTable
 
 CURRENT_WEATHER_SCHEMA = "key string, seq long, ts timestamp, value string"
 
@@ -33,9 +33,8 @@ def weather_table_upsert(
     """Merge the weather changelog into a stored current-weather table in consecutive
     ``seq`` ranges, inserting, replacing and deleting by key; returns the stored table."""
     log = read_table(spark, tables_dir, "weather_topic")
-    table = VersionedTable(table_dir or f"{job_folder(spark, 'weather_table_upsert')}/table", CURRENT_WEATHER_SCHEMA)
-    table.prepare(spark)
+    table = KeyedTable(table_dir or f"{job_folder(spark, 'weather_table_upsert')}/table", CURRENT_WEATHER_SCHEMA)
     for batch_id, (low, high) in enumerate(seq_ranges(log, batches)):
         batch = log.where((F.col("seq") >= low) & (F.col("seq") < high))
-        table.apply(batch, batch_id, merge_batch)
-    return table.current(spark)
+        table.apply(batch, batch_id)
+    return table.newest(spark).where(F.col("value").isNotNull())

@@ -166,9 +166,10 @@ def _typed_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
         "seq",
         field(F.col("_f"), 1).alias("ride_id"),
         *[as_double(field(F.col("_f"), pos)).alias(RIDE_NUMERIC[pos - 2]) for pos in range(2, 6)],
-        trim_space(field(F.col("_f"), 6)).cast("long").alias("passenger_count"),
+        trim_space(field(F.col("_f"), 6)).try_cast("long").alias("passenger_count"),
     )
-    return typed
+    # Numbers too large to hold have no wire text, so such rides are no typed rides.
+    return typed.where(ride_wire_text().isNotNull())
 
 
 def ride_wire_text() -> F.Column:
@@ -221,7 +222,7 @@ def keyed_topic_write(spark: SparkSession, tables_dir: str, topic_dir: str | Non
         "key",
         "ts",
         weather_wire_text(F.col("temp_k"), F.col("pressure"), F.col("humidity")).alias("value"),
-    )
+    ).where(F.col("value").isNotNull())
     (
         records.repartition("key")
         .sortWithinPartitions("key", "ts", "source_seq")
@@ -278,4 +279,4 @@ def fare_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     fare = scoring.clip_fare(enriched_score(decoded))
     return decoded.select("seq", "key", fare.alias("fare")).select(
         "seq", "key", decimal_text(F.col("fare")).alias("value"), "fare"
-    )
+    ).where(F.col("value").isNotNull())

@@ -21,12 +21,13 @@ log = logging.getLogger(__name__)
 def read_training(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The training export with its declared schema, names as exported.
 
-    ``fmt`` is ``parquet`` or ``csv`` (a header line, columns by name).
+    ``fmt`` is ``parquet`` or ``csv``, whose columns are found by the names in the header
+    line, in any order; a missing one is an error, and text that is no number is null.
     """
-    reader = spark.read.schema(FARE_TRAINING)
     if fmt == "csv":
-        return reader.option("header", "true").csv(path)
-    return reader.format(fmt).load(path)
+        table = spark.read.option("header", "true").csv(path)
+        return table.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in FARE_TRAINING.fields])
+    return spark.read.schema(FARE_TRAINING).format(fmt).load(path)
 
 
 def _training(spark: SparkSession, tables_dir: str) -> DataFrame:

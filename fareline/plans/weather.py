@@ -77,7 +77,7 @@ def observations(spark: SparkSession, tables_dir: str) -> DataFrame:
         "pressure",
         "humidity",
         weather_wire_text(F.col("temp_k"), F.col("pressure"), F.col("humidity")).alias("value"),
-    )
+    ).where(F.col("value").isNotNull())
 
 
 def encode_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,7 +112,7 @@ def weather_provider_ingest(
         "pressure",
         "humidity",
         weather_wire_text(F.col("temp_k"), F.col("pressure"), F.col("humidity")).alias("value"),
-    )
+    ).where(F.col("value").isNotNull())
     target = topic_dir or f"{folder}/topic"
     (
         published.repartition("key")

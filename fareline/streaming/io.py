@@ -5,15 +5,18 @@ inferred and finished files are never re-read after a restart (the checkpoint re
 them). A Kafka topic can be read instead with ``format="kafka"`` and its usual options;
 the Kafka connector is not part of this package.
 
-Sinks write each micro-batch to its own folder ``batch_id=<n>``. A batch that is run
-again after a restart (its output was committed but its progress was not) finds its
-folder and writes nothing, so a retry or restart neither loses nor repeats output, and
-no sink ever deletes files.
+Sinks write each attempt at a micro-batch to a folder of its own, and readers take one
+finished attempt per batch. A failed write leaves an unfinished attempt, which is never
+read; the retry makes a new one. A batch whose output was finished but whose progress was
+not writes nothing again. So a retry or restart neither loses nor repeats output, and no
+sink ever deletes files.
 """
 
 from __future__ import annotations
 
 import os
+import re
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,31 +88,14 @@ def write_kafka_topic(batch: DataFrame, servers: str, topic: str) -> None:
     )
 
 
-# Session setting bounding how long the ids of landed records are remembered, as a
-# processing-time interval such as "6 hours". Unset, every id is remembered.
-COPY_HORIZON_CONF = "fareline.streaming.copyHorizon"
+def distinct_records(stream: DataFrame, *ids: str) -> DataFrame:
+    """Landed copies (rows equal in ``ids``, by default ``seq``) passed on once.
 
-
-def distinct_records(stream: DataFrame, id_col: str = "seq", horizon: str | None = None) -> DataFrame:
-    """Landed copies (rows equal in ``id_col``) passed on once.
-
-    By default the set of ids seen is kept as streaming state in the checkpoint, so
-    copies are caught however far apart they land and across restarts; that state grows
-    with the number of distinct ids. With a ``horizon`` (or the session setting
-    ``fareline.streaming.copyHorizon``), ids are remembered for that long after they
-    arrive and then forgotten: state stays bounded, and copies landing further apart
-    than the horizon pass twice. No record is ever dropped for arriving late, since the
-    horizon runs on arrival time, not record time.
+    The ids seen are streaming state in the checkpoint, so copies are caught however far
+    apart they land and across restarts. Filter the stream first: only ids that pass are
+    remembered.
     """
-    horizon = horizon or stream.sparkSession.conf.get(COPY_HORIZON_CONF, None)
-    if not horizon:
-        return stream.dropDuplicates([id_col])
-    return (
-        stream.withColumn("_arrival", F.current_timestamp())
-        .withWatermark("_arrival", horizon)
-        .dropDuplicatesWithinWatermark([id_col])
-        .drop("_arrival")
-    )
+    return stream.dropDuplicates(list(ids) or ["seq"])
 
 
 def trigger_options(available_now: bool) -> dict:
@@ -117,11 +103,10 @@ def trigger_options(available_now: bool) -> dict:
 
 
 class BatchFolderSink:
-    """A folder of per-batch outputs, written idempotently.
+    """A folder of per-batch outputs that counts only finished writes.
 
-    ``write`` creates ``<path>/batch_id=<n>`` and leaves an existing one as it is, so a
-    batch run again writes nothing twice; ``read`` returns every batch, with the
-    ``batch_id`` column.
+    ``write`` creates ``<path>/batch_id=<n>/attempt=<id>``, whose success marker Spark
+    writes last; ``read`` returns every batch once, with the ``batch_id`` column.
     """
 
     def __init__(self, path: str, schema: T.StructType, fmt: str = "parquet"):
@@ -129,18 +114,24 @@ class BatchFolderSink:
         self.schema = schema
         self.fmt = fmt
 
-    def prepare(self, spark: SparkSession) -> BatchFolderSink:
-        """Create the sink with its schema, so it can be read before any batch lands."""
-        empty = spark.createDataFrame([], self.schema)
-        empty.write.mode("ignore").format(self.fmt).save(f"{self.path}/batch_id=-1")
-        return self
+    def batches(self, spark: SparkSession) -> dict[int, str]:
+        """The folder of a finished attempt for every batch that has one."""
+        marker = spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/batch_id=*/attempt=*/_SUCCESS")
+        files = marker.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marker)
+        folders = sorted((str(f.getPath().getParent()) for f in files or []), reverse=True)
+        return {int(re.search(r"/batch_id=(-?\d+)/attempt=[^/]+$", f)[1]): f for f in folders}
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("ignore").format(self.fmt).save(f"{self.path}/batch_id={batch_id}")
+        if batch_id not in self.batches(df.sparkSession):
+            df.write.format(self.fmt).save(f"{self.path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        schema = T.StructType(list(self.schema.fields) + [T.StructField("batch_id", T.LongType())])
-        return spark.read.schema(schema).format(self.fmt).load(self.path)
+    def read(self, spark: SparkSession, wanted: Callable[[int], bool] = lambda batch_id: True) -> DataFrame:
+        columns = [*self.schema.names, "batch_id"]
+        schema = T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType())])
+        folders = [f for b, f in self.batches(spark).items() if wanted(b)]
+        if not folders:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).format(self.fmt).option("basePath", self.path).load(folders).select(*columns)
 
 
 class TextLogSink(BatchFolderSink):
@@ -149,9 +140,6 @@ class TextLogSink(BatchFolderSink):
     def __init__(self, path: str):
         super().__init__(path, T.StructType([T.StructField("value", T.StringType())]), "text")
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.text(self.path)
-
 
 def audit_line(key: F.Column, value: F.Column) -> F.Column:
     """``main record <key>-><value>``, nulls written as ``null``, nothing trimmed."""

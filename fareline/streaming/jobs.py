@@ -9,6 +9,8 @@ in a fresh folder under ``spark.checkpoint.dir`` and return the final sink conte
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,15 +19,15 @@ from fareline.functions.fields import as_double, field, split_fields
 from fareline.functions.scoring import clip_fare, kelvin_to_celsius, linear_score
 from fareline.functions.text import decimal_text
 from fareline.operators import model as M
-from fareline.operators.changelog import merge_batch
 from fareline.operators.decode import (
     decode_enriched,
     decode_rides,
     enriched_score,
+    good_ride,
     usable_weather,
-    weather_kind,
 )
-from fareline.operators.enrich import enriched_text
+from fareline.operators.enrich import enriched_text, joined_rides
+from fareline.operators.lifecycle import normalized_action
 from fareline.schemas import DEFAULT_CITY, FEATURES, RIDE_LIFECYCLE
 from fareline.session import job_folder
 from fareline.sources.tables import table_path
@@ -39,23 +41,13 @@ from fareline.streaming.io import (
     run_to_end,
     start_foreach_batch,
 )
-from fareline.streaming.state_join import stream_table_join as _state_join
-from fareline.streaming.tables import VersionedTable
+from fareline.streaming.tables import KeyedTable
 
 
 def _topic(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     return read_topic_stream(spark, table_path(tables_dir, name), max_files_per_trigger=max_files)
 
 
-def _latest_batch(df: DataFrame, id_col: str = "seq") -> DataFrame:
-    """Sink rows once per id, from the earliest batch that wrote it."""
-    return (
-        df.groupBy(id_col)
-        .agg(F.min_by(F.struct(*[c for c in df.columns if c not in (id_col, "batch_id")]), "batch_id").alias("_r"))
-        .select(id_col, "_r.*")
-    )
-
-
 # --- scans and sinks -------------------------------------------------------------
 
 
@@ -87,7 +79,7 @@ def topic_stream_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = job_folder(spark, "topic_stream_sink")
     stream = _topic(spark, tables_dir, "enriched_topic")
     schema = stream.select("seq", "ts", "key", "value").schema
-    sink = BatchFolderSink(f"{folder}/topic", schema).prepare(spark)
+    sink = BatchFolderSink(f"{folder}/topic", schema)
     run_to_end(topic_sink_job(stream, sink, f"{folder}/checkpoint"))
     return sink.read(spark).drop("batch_id")
 
@@ -97,7 +89,7 @@ def stream_peek(spark: SparkSession, tables_dir: str) -> DataFrame:
     printed on the console."""
     folder = job_folder(spark, "stream_peek")
     stream = _topic(spark, tables_dir, "enriched_topic")
-    sink = BatchFolderSink(f"{folder}/out", stream.schema).prepare(spark)
+    sink = BatchFolderSink(f"{folder}/out", stream.schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         print_records(batch, ["key", "value"])
@@ -114,7 +106,7 @@ def stream_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream = distinct_records(_topic(spark, tables_dir, "enriched_topic"))
     lines = stream.select("seq", audit_line(F.col("key"), F.col("value")).alias("line"))
     log_sink = TextLogSink(f"{folder}/log")
-    table = BatchFolderSink(f"{folder}/lines", lines.schema).prepare(spark)
+    table = BatchFolderSink(f"{folder}/lines", lines.schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -133,7 +125,7 @@ def stream_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = distinct_records(_topic(spark, tables_dir, "enriched_topic")).select(
         "seq", "ts", "key", "value"
     )
-    topic = BatchFolderSink(f"{folder}/topic", records.schema).prepare(spark)
+    topic = BatchFolderSink(f"{folder}/topic", records.schema)
     log_sink = TextLogSink(f"{folder}/log")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -150,7 +142,7 @@ def stream_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- keyed tables kept current -----------------------------------------------------
 
 
-def latest_weather_job(stream: DataFrame, table: VersionedTable, checkpoint: str, available_now: bool = True):
+def latest_weather_job(stream: DataFrame, table: KeyedTable, checkpoint: str, available_now: bool = True):
     """Keep the per-city weather table current: each batch's greatest ``seq`` per key is
     merged into the stored table (a null value deletes the key)."""
     changes = (
@@ -161,7 +153,7 @@ def latest_weather_job(stream: DataFrame, table: VersionedTable, checkpoint: str
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.apply(batch, batch_id, lambda current, b: merge_batch(current, b))
+        table.apply(batch, batch_id)
 
     return start_foreach_batch(changes, handle, checkpoint, available_now, output_mode="update")
 
@@ -170,19 +162,19 @@ def stream_latest_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current weather per city from the weather stream: ``key, seq, ts, value``."""
     folder = job_folder(spark, "stream_latest_per_key")
     schema = "key string, seq long, ts timestamp, value string"
-    table = VersionedTable(f"{folder}/table", schema).prepare(spark)
+    table = KeyedTable(f"{folder}/table", schema)
     run_to_end(latest_weather_job(_topic(spark, tables_dir, "weather_topic"), table, f"{folder}/checkpoint"))
-    return table.current(spark)
+    return table.newest(spark).where(F.col("value").isNotNull())
 
 
 def _lifecycle_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_topic_stream(spark, table_path(tables_dir, "ride_lifecycle"), schema=RIDE_LIFECYCLE)
 
 
-def active_rides_job(stream: DataFrame, table: VersionedTable, checkpoint: str, available_now: bool = True):
+def active_rides_job(stream: DataFrame, table: KeyedTable, checkpoint: str, available_now: bool = True):
     """Keep the deciding lifecycle entry of every ride current; a ride is active while
     that entry is a registration."""
-    action = F.lower(F.regexp_replace(F.col("action"), r"^\s+|\s+$", ""))
+    action = normalized_action(F.col("action"))
     changes = (
         stream.withColumn("_a", action)
         .where(F.col("ride_id").isNotNull() & F.col("_a").isin("register", "end"))
@@ -191,22 +183,8 @@ def active_rides_job(stream: DataFrame, table: VersionedTable, checkpoint: str,
         .select("driver", "ride_id", "_r.seq", "_r.ts", F.col("_r._a").alias("action"))
     )
 
-    def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
-        cur = current.alias("t")
-        new = batch.alias("c")
-        joined = cur.join(new, ["driver", "ride_id"], "full")
-        newer = F.col("c.seq").isNotNull() & (F.col("t.seq").isNull() | (F.col("c.seq") > F.col("t.seq")))
-        return joined.select(
-            "driver",
-            "ride_id",
-            *[
-                F.when(newer, F.col(f"c.{c}")).otherwise(F.col(f"t.{c}")).alias(c)
-                for c in ("seq", "ts", "action")
-            ],
-        )
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.apply(batch, batch_id, merge)
+        table.apply(batch, batch_id)
 
     return start_foreach_batch(changes, handle, checkpoint, available_now, output_mode="update")
 
@@ -216,9 +194,9 @@ def active_rides_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``driver, ride_id, seq, ts``."""
     folder = job_folder(spark, "active_rides_stream")
     schema = "driver string, ride_id string, seq long, ts timestamp, action string"
-    table = VersionedTable(f"{folder}/table", schema).prepare(spark)
+    table = KeyedTable(f"{folder}/table", schema, ("driver", "ride_id"))
     run_to_end(active_rides_job(_lifecycle_stream(spark, tables_dir), table, f"{folder}/checkpoint"))
-    return table.current(spark).where(F.col("action") == "register").drop("action")
+    return table.newest(spark).where(F.col("action") == "register").drop("action")
 
 
 def registration_dedup_job(stream: DataFrame, sink: BatchFolderSink, checkpoint: str, available_now: bool = True):
@@ -230,7 +208,7 @@ def registration_dedup_job(stream: DataFrame, sink: BatchFolderSink, checkpoint:
     batch's, so it is passed on once and never withdrawn. Landed copies share ``seq`` and
     change nothing. The state is one small row per pair, kept in the checkpoint.
     """
-    action = F.lower(F.regexp_replace(F.col("action"), r"^\s+|\s+$", ""))
+    action = normalized_action(F.col("action"))
     regs = stream.where(F.col("ride_id").isNotNull() & (action == "register"))
     pairs = (
         regs.withColumn("_batch_ts", F.current_timestamp())
@@ -260,7 +238,7 @@ def registration_dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame
             T.StructField("ts", T.TimestampType()),
         ]
     )
-    sink = BatchFolderSink(f"{folder}/out", schema).prepare(spark)
+    sink = BatchFolderSink(f"{folder}/out", schema)
     run_to_end(registration_dedup_job(_lifecycle_stream(spark, tables_dir), sink, f"{folder}/checkpoint"))
     return sink.read(spark).drop("batch_id")
 
@@ -283,7 +261,7 @@ def fare_scoring_job(
     """Score each enriched record with the fixed model: fares (with their exact text) to
     the fares topic under the input key, unscorable records with a reason to rejects,
     and one audit line per fare."""
-    decoded = decode_enriched(distinct_records(stream).where(F.col("value").isNotNull()))
+    decoded = decode_enriched(distinct_records(stream.where(F.col("value").isNotNull())))
     fare = clip_fare(enriched_score(decoded))
     out = decoded.select(
         "seq",
@@ -292,7 +270,7 @@ def fare_scoring_job(
         fare.alias("fare"),
         decimal_text(fare).alias("fare_text"),
         F.col("value").alias("record"),
-        "reason",
+        F.when(F.col("reason").isNull() & decimal_text(fare).isNull(), "no_fare").otherwise(F.col("reason")).alias("reason"),
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -314,8 +292,8 @@ def fare_scoring_job(
 def fare_scoring_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fares of the enriched stream: ``seq, key, ts, fare, value``."""
     folder = job_folder(spark, "fare_scoring_stream")
-    fares = BatchFolderSink(f"{folder}/fares", T._parse_datatype_string(FARES_SCHEMA)).prepare(spark)
-    rejects = BatchFolderSink(f"{folder}/rejects", T._parse_datatype_string(REJECTS_SCHEMA)).prepare(spark)
+    fares = BatchFolderSink(f"{folder}/fares", T._parse_datatype_string(FARES_SCHEMA))
+    rejects = BatchFolderSink(f"{folder}/rejects", T._parse_datatype_string(REJECTS_SCHEMA))
     log_sink = TextLogSink(f"{folder}/log")
     run_to_end(
         fare_scoring_job(
@@ -353,9 +331,7 @@ def stream_model_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     folder = job_folder(spark, "stream_model_scoring")
     model_dir = M.save_model(M.fare_pipeline().fit(complete_training_rows(spark, tables_dir)), f"{folder}/model")
-    sink = BatchFolderSink(f"{folder}/fares", T._parse_datatype_string("seq long, key string, fare double")).prepare(
-        spark
-    )
+    sink = BatchFolderSink(f"{folder}/fares", T._parse_datatype_string("seq long, key string, fare double"))
     run_to_end(
         model_scoring_job(_topic(spark, tables_dir, "enriched_topic"), model_dir, sink, f"{folder}/checkpoint")
     )
@@ -366,43 +342,72 @@ def stream_model_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 JOINED_SINK_SCHEMA = (
-    "seq long, key string, ts timestamp, ride_value string, weather_seq long, "
-    "weather_ts timestamp, weather_value string"
+    "seq long, key string, ts timestamp, ride_value string, weather_seq long, weather_value string"
 )
 
 
-def stream_table_join_job(
+def weather_for(rides: DataFrame, history: DataFrame) -> DataFrame:
+    """The part of a weather history that can matter to these rides: records between the
+    first and the last ride, and the last record of each key before that."""
+    first, last = rides.agg(F.min("ts"), F.max("ts")).first()
+    if first is None:
+        return history.limit(0)
+    before = history.where(F.col("ts") < F.lit(first)).groupBy("key").agg(
+        F.max_by(F.struct("seq", "ts", "value"), F.struct("ts", "seq")).alias("_w")
+    )
+    between = history.where((F.col("ts") >= F.lit(first)) & (F.col("ts") <= F.lit(last)))
+    return between.select("seq", "key", "ts", "value").unionByName(before.select("_w.seq", "key", "_w.ts", "_w.value"))
+
+
+def weather_join_job(
     rides: DataFrame,
     weather: DataFrame,
-    sink: BatchFolderSink,
+    handle: Callable[[DataFrame, int], None],
     checkpoint: str,
-    salts: int = 8,
     available_now: bool = True,
 ):
-    """Rides of the stream joined with the weather of their key current at their time."""
-    joined = _state_join(
-        distinct_records(rides).where(F.col("value").isNotNull()).select("seq", "key", "ts", "value"),
-        distinct_records(weather).select("seq", "key", "ts", "value"),
-        salts,
+    """Hand each micro-batch's rides, joined with the weather of their key current at their
+    time, to ``handle``.
+
+    Both streams have ``seq, key, ts, value``. Weather is appended to a history folder
+    beside the checkpoint and never expires, so a ride meets the weather of its own time
+    however late it lands. The join is the batch as-of join, which splits a hot key over
+    tasks. Weather that lands after a ride was joined does not revise it.
+    """
+    side = lambda stream, name: stream.where(F.col("key").isNotNull()).select(
+        F.lit(name).alias("side"), "seq", "key", "ts", "value"
     )
-    return start_foreach_batch(joined, sink.write, checkpoint, available_now)
+    both = side(rides.where(F.col("value").isNotNull()), "ride").unionByName(side(weather, "weather"))
+    history = BatchFolderSink(f"{checkpoint}-weather", both.drop("side").schema)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        history.write(batch.where("side = 'weather'").drop("side"), batch_id)
+        new = batch.where("side = 'ride'").drop("side")
+        known = history.read(batch.sparkSession, lambda b: b <= batch_id)
+        joined = joined_rides(new, weather_for(new, known)).drop("weather_ts").persist()
+        handle(joined, batch_id)
+        joined.unpersist()
+        batch.unpersist()
+
+    return start_foreach_batch(distinct_records(both, "side", "seq"), step, checkpoint, available_now)
 
 
-def stream_table_join(spark: SparkSession, tables_dir: str, salts: int = 8) -> DataFrame:
+def stream_table_join_job(
+    rides: DataFrame, weather: DataFrame, sink: BatchFolderSink, checkpoint: str, available_now: bool = True
+):
+    """Rides of the stream joined with the weather of their key current at their time."""
+    return weather_join_job(rides, weather, sink.write, checkpoint, available_now)
+
+
+def stream_table_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live rides with their city's weather: ``seq, key, ts, ride_value, weather_seq,
-    weather_ts, weather_value``."""
+    weather_value``."""
     folder = job_folder(spark, "stream_table_join")
-    sink = BatchFolderSink(f"{folder}/out", T._parse_datatype_string(JOINED_SINK_SCHEMA)).prepare(spark)
-    run_to_end(
-        stream_table_join_job(
-            _topic(spark, tables_dir, "ride_topic"),
-            _topic(spark, tables_dir, "weather_topic"),
-            sink,
-            f"{folder}/checkpoint",
-            salts,
-        )
-    )
-    return _latest_batch(sink.read(spark))
+    sink = BatchFolderSink(f"{folder}/out", T._parse_datatype_string(JOINED_SINK_SCHEMA))
+    rides, weather = _topic(spark, tables_dir, "ride_topic"), _topic(spark, tables_dir, "weather_topic")
+    run_to_end(stream_table_join_job(rides, weather, sink, f"{folder}/checkpoint"))
+    return sink.read(spark).drop("batch_id")
 
 
 ENRICHED_SINK_SCHEMA = "seq long, ts timestamp, key string, value string, weather_seq long"
@@ -415,53 +420,31 @@ def enrichment_job(
     log_sink: TextLogSink,
     checkpoint: str,
     city: str = DEFAULT_CITY,
-    salts: int = 8,
     available_now: bool = True,
 ):
     """Every ride re-keyed to ``city`` meets that city's weather; enriched records (ride
     text without its id, then the weather text) go to the enriched topic, one audit
     line each."""
-    rekeyed = (
-        distinct_records(rides)
-        .where(F.col("value").isNotNull())
-        .select("seq", F.lit(city).alias("key"), "ts", "value")
-    )
-    city_weather = distinct_records(weather).where(F.col("key") == F.lit(city)).select("seq", "key", "ts", "value")
-    joined = _state_join(rekeyed, city_weather, salts)
-    enriched = joined.select(
-        "seq",
-        "ts",
-        "key",
-        enriched_text(F.col("ride_value"), F.col("weather_value")).alias("value"),
-        "weather_seq",
-    )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        sink.write(batch, batch_id)
-        log_sink.write(batch.select(audit_line(F.col("key"), F.col("value")).alias("value")), batch_id)
-        batch.unpersist()
+    def handle(joined: DataFrame, batch_id: int) -> None:
+        value = enriched_text(F.col("ride_value"), F.col("weather_value")).alias("value")
+        enriched = joined.select("seq", "ts", "key", value, "weather_seq")
+        sink.write(enriched, batch_id)
+        log_sink.write(enriched.select(audit_line(F.col("key"), F.col("value")).alias("value")), batch_id)
 
-    return start_foreach_batch(enriched, handle, checkpoint, available_now)
+    return weather_join_job(
+        rides.withColumn("key", F.lit(city)), weather.where(F.col("key") == city), handle, checkpoint, available_now
+    )
 
 
-def rides_weather_enrichment_stream(spark: SparkSession, tables_dir: str, salts: int = 8) -> DataFrame:
+def rides_weather_enrichment_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriched eight-field records from the ride and weather streams, all keyed NY:
     ``seq, ts, key, value, weather_seq``."""
     folder = job_folder(spark, "rides_weather_enrichment_stream")
-    sink = BatchFolderSink(f"{folder}/topic", T._parse_datatype_string(ENRICHED_SINK_SCHEMA)).prepare(spark)
-    log_sink = TextLogSink(f"{folder}/log")
-    run_to_end(
-        enrichment_job(
-            _topic(spark, tables_dir, "ride_topic"),
-            _topic(spark, tables_dir, "weather_topic"),
-            sink,
-            log_sink,
-            f"{folder}/checkpoint",
-            salts=salts,
-        )
-    )
-    return _latest_batch(sink.read(spark))
+    sink = BatchFolderSink(f"{folder}/topic", T._parse_datatype_string(ENRICHED_SINK_SCHEMA))
+    rides, weather = _topic(spark, tables_dir, "ride_topic"), _topic(spark, tables_dir, "weather_topic")
+    run_to_end(enrichment_job(rides, weather, sink, TextLogSink(f"{folder}/log"), f"{folder}/checkpoint"))
+    return sink.read(spark).drop("batch_id")
 
 
 FARE_SINK_SCHEMA = "seq long, ride_id string, ts timestamp, fare double, key string"
@@ -475,55 +458,41 @@ def ride_fares_job(
     quarantine: BatchFolderSink,
     checkpoints: str,
     city: str = DEFAULT_CITY,
-    salts: int = 8,
     available_now: bool = True,
 ):
     """Raw rides and weather to fares in one streaming query (no intermediate topic),
     plus a second query quarantining rejected rides and weather records with a reason.
     Returns both queries."""
-    rides = distinct_records(rides)
-    weather = distinct_records(weather).where(F.col("key") == F.lit(city))
-    decoded = decode_rides(rides)
-    good = decoded.where(F.col("reason").isNull()).select("seq", F.lit(city).alias("key"), "ts", "value")
-    joined = _state_join(good, weather.select("seq", "key", "ts", "value"), salts)
-    rf = split_fields(F.col("ride_value"))
-    wf = split_fields(F.col("weather_value"))
-    features = [as_double(field(rf, pos)) for pos in range(2, 7)]
-    fare = clip_fare(
-        linear_score(features + [kelvin_to_celsius(as_double(field(wf, 2))), as_double(field(wf, 4))])
-    )
-    scored = joined.where(usable_weather(F.col("weather_value"))).select(
-        "seq", field(rf, 1).alias("ride_id"), "ts", fare.alias("fare"), "key"
-    )
-    fares_query = start_foreach_batch(scored, fares.write, f"{checkpoints}/fares", available_now)
+    weather = weather.where(F.col("key") == city)
+
+    def handle(joined: DataFrame, batch_id: int) -> None:
+        rf, wf = split_fields(F.col("ride_value")), split_fields(F.col("weather_value"))
+        features = [as_double(field(rf, pos)) for pos in range(2, 7)]
+        score = linear_score([*features, kelvin_to_celsius(as_double(field(wf, 2))), as_double(field(wf, 4))])
+        scored = joined.where(usable_weather(F.col("weather_value"))).select(
+            "seq", field(rf, 1).alias("ride_id"), "ts", clip_fare(score).alias("fare"), "key"
+        )
+        fares.write(scored, batch_id)
 
-    bad_rides = decoded.where(F.col("reason").isNotNull()).select(
+    good = rides.where(good_ride(F.col("value"))).withColumn("key", F.lit(city))
+    fares_query = weather_join_job(good, weather, handle, f"{checkpoints}/fares", available_now)
+
+    bad_rides = decode_rides(rides).where(F.col("reason").isNotNull()).select(
         "seq", "key", "ts", "value", "reason", F.lit("ride_topic").alias("source")
     )
-    bad_weather = (
-        weather.withColumn("_kind", weather_kind(F.col("value")))
-        .where(F.col("_kind") == "bad")
-        .select("seq", "key", "ts", "value", F.lit("bad_weather").alias("reason"), F.lit("weather_topic").alias("source"))
-    )
-    quarantine_query = start_foreach_batch(
-        bad_rides.unionByName(bad_weather), quarantine.write, f"{checkpoints}/quarantine", available_now
+    bad_weather = weather.where(F.col("value").isNotNull() & ~usable_weather(F.col("value"))).select(
+        "seq", "key", "ts", "value", F.lit("bad_weather").alias("reason"), F.lit("weather_topic").alias("source")
     )
-    return fares_query, quarantine_query
+    bad = distinct_records(bad_rides.unionByName(bad_weather), "source", "seq")
+    return fares_query, start_foreach_batch(bad, quarantine.write, f"{checkpoints}/quarantine", available_now)
 
 
-def streaming_ride_fares(spark: SparkSession, tables_dir: str, salts: int = 8) -> DataFrame:
+def streaming_ride_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fares from the raw ride and weather streams: ``seq, ride_id, ts, fare``."""
     folder = job_folder(spark, "streaming_ride_fares")
-    fares = BatchFolderSink(f"{folder}/fares", T._parse_datatype_string(FARE_SINK_SCHEMA)).prepare(spark)
-    quarantine = BatchFolderSink(f"{folder}/quarantine", T._parse_datatype_string(QUARANTINE_SCHEMA)).prepare(spark)
-    queries = ride_fares_job(
-        _topic(spark, tables_dir, "ride_topic"),
-        _topic(spark, tables_dir, "weather_topic"),
-        fares,
-        quarantine,
-        f"{folder}/checkpoint",
-        salts=salts,
-    )
-    for q in queries:
-        run_to_end(q)
-    return _latest_batch(fares.read(spark)).select("seq", "ride_id", "ts", "fare")
+    fares = BatchFolderSink(f"{folder}/fares", T._parse_datatype_string(FARE_SINK_SCHEMA))
+    quarantine = BatchFolderSink(f"{folder}/quarantine", T._parse_datatype_string(QUARANTINE_SCHEMA))
+    rides, weather = _topic(spark, tables_dir, "ride_topic"), _topic(spark, tables_dir, "weather_topic")
+    for query in ride_fares_job(rides, weather, fares, quarantine, f"{folder}/checkpoint"):
+        run_to_end(query)
+    return fares.read(spark).select("seq", "ride_id", "ts", "fare")

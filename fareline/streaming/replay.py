@@ -42,14 +42,14 @@ def land_chunk(df: DataFrame, lo, hi, folder: str) -> None:
 
 
 def stream_resume(
-    spark: SparkSession, tables_dir: str, chunks: int = 3, max_files_per_trigger: int | None = None, salts: int = 8
+    spark: SparkSession, tables_dir: str, chunks: int = 3, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """The enrichment stream stopped after every chunk of input and restarted from its
     checkpoint: ``seq, ts, weather_seq, value``, equal to an uninterrupted run."""
     folder = job_folder(spark, "stream_resume")
     rides = read_table(spark, tables_dir, "ride_topic")
     weather = read_table(spark, tables_dir, "weather_topic")
-    sink = BatchFolderSink(f"{folder}/topic", T._parse_datatype_string(ENRICHED_SINK_SCHEMA)).prepare(spark)
+    sink = BatchFolderSink(f"{folder}/topic", T._parse_datatype_string(ENRICHED_SINK_SCHEMA))
     log_sink = TextLogSink(f"{folder}/log")
     cuts = time_cuts([rides, weather], chunks)
     for lo, hi in zip(cuts[:-1], cuts[1:]):
@@ -61,10 +61,6 @@ def stream_resume(
             sink,
             log_sink,
             f"{folder}/checkpoint",
-            salts=salts,
         )
         run_to_end(query)
-    out = sink.read(spark)
-    return out.groupBy("seq").agg(
-        F.min_by(F.struct("ts", "weather_seq", "value"), "batch_id").alias("_r")
-    ).select("seq", "_r.ts", "_r.weather_seq", "_r.value")
+    return sink.read(spark).select("seq", "ts", "weather_seq", "value")

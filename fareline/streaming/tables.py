@@ -1,58 +1,42 @@
-"""A keyed table kept current by merging batches into it, stored as versions.
-
-Each applied batch writes the whole merged table as a new version folder
-``<path>/v=<batch_id>``, computed from the newest version before it. A version that
-already exists is left as it is, so a retried or repeated batch changes nothing and no
-file is ever deleted. Readers take the newest version. The table is one row per key,
-so a version is small next to the stream that feeds it; older versions are kept for
-audit and can be expired by the owner of the folder.
+"""A keyed table kept current by appending the changes of each batch.
+
+A batch writes only the newest row of each key that it touches, deletions included, so
+an older batch applied late, or again under another number, changes nothing. Readers
+take the row with the greatest ``seq`` per key. Every ``COMPACT_EVERY`` batches a
+snapshot of all keys is written, and readers start from the newest snapshot.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fareline.operators.changelog import newest_per_key
+from fareline.streaming.io import BatchFolderSink
+
+COMPACT_EVERY = 50
+
+
+class KeyedTable:
+    """Rows of ``schema``, which has ``keys`` and ``seq``, stored under ``path``."""
+
+    def __init__(self, path: str, schema: str | T.StructType, keys: tuple[str, ...] = ("key",)):
+        fields = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
+        self.keys = keys
+        self.changes = BatchFolderSink(f"{path.rstrip('/')}/changes", fields)
+        self.snapshots = BatchFolderSink(f"{path.rstrip('/')}/snapshots", fields)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the changes of a batch."""
+        self.changes.write(newest_per_key(batch.select(*self.changes.schema.names), *self.keys), batch_id)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            self.snapshots.write(self.newest(batch.sparkSession, batch_id), batch_id)
 
-class VersionedTable:
-    def __init__(self, path: str, schema: str | T.StructType):
-        self.path = path.rstrip("/")
-        self.schema = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
-
-    def _all(self, spark: SparkSession) -> DataFrame:
-        full = T.StructType(list(self.schema.fields) + [T.StructField("v", T.LongType())])
-        return spark.read.schema(full).parquet(self.path)
-
-    def prepare(self, spark: SparkSession) -> VersionedTable:
-        """Create the empty first version."""
-        spark.createDataFrame([], self.schema).write.mode("ignore").parquet(f"{self.path}/v=-1")
-        return self
-
-    def _newest(self, spark: SparkSession, before: int | None = None) -> int:
-        versions = self._all(spark).select("v").distinct()
-        if before is not None:
-            versions = versions.where(F.col("v") < before)
-        newest = versions.agg(F.max("v")).first()[0]
-        return -1 if newest is None else int(newest)
-
-    def version(self, spark: SparkSession, v: int) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(f"{self.path}/v={v}")
-
-    def apply(
-        self,
-        batch: DataFrame,
-        batch_id: int,
-        merge: Callable[[DataFrame, DataFrame], DataFrame],
-    ) -> None:
-        """Write version ``batch_id`` = ``merge(newest version before it, batch)``."""
-        spark = batch.sparkSession
-        base = self.version(spark, self._newest(spark, before=batch_id))
-        merged = merge(base, batch).select(*[f.name for f in self.schema.fields])
-        merged.write.mode("ignore").parquet(f"{self.path}/v={batch_id}")
-
-    def current(self, spark: SparkSession) -> DataFrame:
-        """The newest version."""
-        return self.version(spark, self._newest(spark))
+    def newest(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        """The newest row of every key after batch ``upto``, deleted keys included."""
+        done = [b for b in self.snapshots.batches(spark) if upto is None or b < upto]
+        start = max(done, default=-1)
+        changes = self.changes.read(spark, lambda b: b > start and (upto is None or b <= upto))
+        rows = changes.unionByName(self.snapshots.read(spark, lambda b: b == start))
+        return newest_per_key(rows.drop("batch_id"), *self.keys)

@@ -6,15 +6,20 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from fareline.functions.fields import as_double, drop_first_field, is_number, split_fields
-from fareline.functions.text import decimal_text
+from fareline.functions.text import decimal_text, integer_text
 from fareline.operators.asof import asof_join
-from fareline.operators.changelog import latest_per_key, merge_batch
+from fareline.operators.changelog import latest_per_key, newest_per_key
 from fareline.operators.decode import decode_enriched, decode_rides, decode_weather, enriched_fare
 from fareline.operators import weather as W
-from fareline.schemas import ENVELOPE
+from fareline.operators.lifecycle import check_ride_ids
+from fareline.plans import records
+from fareline.plans.training import read_training
+from fareline.schemas import ENVELOPE, FARE_TRAINING
+from fareline.streaming import jobs
 
 FARE_CASES = [
     ("-73.99|40.75|-73.98|40.76|1|280.32|1012|81", 10.853796977331513),
@@ -255,12 +260,12 @@ def test_latest_per_key_and_merge(spark):
     )
     got = {r.key: r.seq for r in latest_per_key(log).collect()}
     assert got == {"LA": 3, "SF": 6}
-    empty = spark.createDataFrame([], "key string, seq long, ts timestamp, value string")
-    first = merge_batch(empty, log.where("seq <= 3"))
-    again = merge_batch(first, log.where("seq <= 3"))
-    assert sorted(first.collect()) == sorted(again.collect())
-    final = merge_batch(first, log.where("seq > 3"))
-    assert {r.key: r.seq for r in final.collect()} == {"LA": 3, "SF": 6}
+    rows = log.select("key", "seq", "ts", "value")
+    first = newest_per_key(rows.where("seq <= 3"), "key")
+    assert {r.key: r.value for r in first.collect()} == {"NY": None, "LA": "|3|3|3"}
+    # An older record applied again does not revive a deleted key.
+    again = newest_per_key(first.union(rows.where("seq = 1")), "key")
+    assert sorted(again.collect(), key=str) == sorted(first.collect(), key=str)
 
 
 @pytest.mark.parametrize(
@@ -292,3 +297,72 @@ def test_ride_id_rule(spark, driver, ride_id, slot, n, conforms):
     row = check_ride_ids(log).first()
     assert (row.slot, row.n, row.conforms) == (slot, n, conforms)
     assert row.composed == (f"{driver.lower()}-{slot}-{n}" if slot is not None and n is not None else None)
+
+
+# Bodies made up for the test: text that only looks like one JSON object with numbers.
+@pytest.mark.parametrize(
+    "body, valid, temp",
+    [
+        ('{"main": {"temp": 280.5, "pressure": 1000, "humidity": 5}}', True, 280.5),
+        ('  {"main": {"temp": 280, "pressure": 1000, "humidity": 5}}\n', True, 280.0),
+        ('{"main": {"temp": 1}} {"main": {"temp": 2}}', False, None),
+        ('{"main": {"temp": 1}}, {"main": {"temp": 2}}', False, None),
+        ('{"main": {"temp": 1}} and more}', False, None),
+        ("{'main': {'temp': 1}}", False, None),
+        ('{"main": {"temp": NaN}}', False, None),
+        ('{"main": {"temp": "NaN", "pressure": 1000, "humidity": 5}}', True, None),
+        ('[{"main": {"temp": 1}}]', False, None),
+        ("", False, None),
+    ],
+)
+def test_only_one_json_object_with_numbers_is_read(spark, body, valid, temp):
+    got = spark.createDataFrame([(body,)], "body string").select(W.parse_body(F.col("body")).alias("p")).first().p
+    assert (got.valid_object, got.temp_k) == (valid, temp)
+
+
+def test_numbers_without_wire_text_are_null(spark):
+    row = spark.range(1).select(
+        decimal_text(F.lit(float("inf"))), decimal_text(F.lit(float("nan"))), integer_text(F.lit(1e30)), integer_text(F.lit(1012.7))
+    ).first()
+    assert list(row) == [None, None, None, "1012"]
+
+
+def test_a_record_with_huge_numbers_stops_no_job(spark, tmp_path):
+    # Records made up for the test.
+    huge = "r|1|2|3|4|" + "9" * 20
+    _envelope(spark, [(1, 1, "NY", "r|1|2|3|4|5"), (2, 2, "NY", huge), (3, 3, "NY", "r|1e999|2|3|4|5")]).write.parquet(
+        f"{tmp_path}/ride_topic.parquet"
+    )
+    _envelope(spark, [(1, 1, "NY", "1|2|3|4|1|280.0|1000|50"), (2, 2, "NY", "-1e999|2|3|4|1|280.0|1000|50")]).write.parquet(
+        f"{tmp_path}/enriched_topic.parquet"
+    )
+    _envelope(spark, [(1, 1, "NY", "|280.0|1000|50"), (2, 2, "NY", "|280.0|1e30|50")]).write.parquet(f"{tmp_path}/weather_topic.parquet")
+    folder = str(tmp_path)
+    assert [r.seq for r in records.encode_rides(spark, folder).collect()] == [1]
+    unkeyed = records.unkeyed_topic_write(spark, folder).collect()
+    assert [(r.source_seq, r.key, r.value) for r in unkeyed] == [(1, None, "r|1.0|2.0|3.0|4.0|5")]
+    keyed = records.keyed_topic_write(spark, folder).collect()
+    assert [(r.source_seq, r.key, r.value) for r in keyed] == [(1, "NY", "|280.0|1000|50")]
+    finite = {r.seq for r in records.fare_records(spark, folder).collect()}
+    assert finite == {r.seq for r in jobs.fare_scoring_stream(spark, folder).collect()}
+    assert 1 in finite
+
+
+def test_ride_id_parts_are_plain_digits(spark):
+    log = spark.createDataFrame([("Ann", "ann-5-7"), ("Ann", "ann-5\n-7"), ("Ann", "ann-5-7\n")], "driver string, ride_id string")
+    assert [r.conforms for r in check_ride_ids(log).collect()] == [True, False, False]
+
+
+def test_training_csv_is_read_by_its_header(spark, tmp_path):
+    names = [f.name for f in FARE_TRAINING.fields]
+    row = {n: float(i) for i, n in enumerate(names)}
+    for folder, order in (("a", names), ("b", ["extra", *reversed(names)])):
+        (tmp_path / folder).mkdir()
+        values = ",".join(str(row.get(n, "x")) for n in order)
+        (tmp_path / folder / "trips.csv").write_text(",".join(order) + "\n" + values + "\n")
+    a, b = (read_training(spark, str(tmp_path / f), "csv").first() for f in ("a", "b"))
+    assert a == b and a.asDict() == row
+    (tmp_path / "c").mkdir()
+    (tmp_path / "c" / "trips.csv").write_text("fare_amount\n1\n")
+    with pytest.raises(AnalysisException):
+        read_training(spark, str(tmp_path / "c"), "csv")
