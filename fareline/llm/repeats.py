@@ -35,7 +35,10 @@ GRAM = 32
 SIDE = LENGTH - GRAM
 # Most different surroundings of one anchor that are compared in one task; with more,
 # they are cut into slices and every two slices are compared in a task of their own.
-SLICE = 20_000
+SLICE = 10_000
+# Text handled at once, and anchors gathered before they are sent: both bound memory.
+CHUNK_BYTES = 500_000
+GATHERED = 400_000
 LAST_ID = 2**63 - 1
 BYTE_VALUES = np.random.default_rng(256).integers(1, 2**64, 256, dtype=np.uint64)
 
@@ -122,12 +125,12 @@ def first_places(docs: DataFrame, folder: str, bits: int) -> Arrays:
                 yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *[pa.array(c, pa.binary()) for c in columns[1:]]], names=names)
 
         for batch in batches:
-            for part, texts in chunks(batch):
+            for part, texts in chunks(batch, size=CHUNK_BYTES):
                 at, grams, starts, ends = anchors(texts)
                 owner = texts.owner(at)
                 gathered.append((_keys(texts, grams, starts, ends, at, bits), grams, _ids(part.column(0))[owner], at - texts.bounds[owner]))
                 size += len(at)
-                if size >= 1_000_000:
+                if size >= GATHERED:
                     yield from packed()
                     gathered, size = [], 0
         if gathered:
@@ -258,7 +261,7 @@ def partial_repeats(docs: DataFrame, first: Arrays, folder: str) -> Arrays:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         look_up = first.opened("docs", "offsets", "kinds")
         for batch in batches:
-            for part, texts in chunks(batch):
+            for part, texts in chunks(batch, size=CHUNK_BYTES):
                 at, grams, starts, ends = anchors(texts)
                 keys, owner = _keys(texts, grams, starts, ends, at, bits), texts.owner(at)
                 _, docs, offsets, kinds = look_up(keys)
@@ -316,14 +319,15 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     folder = mounted_folder(job_folder(spark, "repeats"))
     os.makedirs(folder)
-    bits = max(0, (docs.select("text").rdd.getNumPartitions() - 1).bit_length())
+    # A range holds the anchors of about a quarter of an input partition.
+    bits = 2 + (docs.select("text").rdd.getNumPartitions() - 1).bit_length()
     first = first_places(docs, folder, bits)
     partial = partial_repeats(docs, first, folder)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places, parts = first.opened("docs", "offsets"), partial.opened("left", "right")
         for batch in batches:
-            for part, texts in chunks(batch):
+            for part, texts in chunks(batch, size=CHUNK_BYTES):
                 at, grams, starts, ends = anchors(texts)
                 keys, owner = _keys(texts, grams, starts, ends, at, bits), texts.owner(at)
                 found, docs, offsets = places(keys)

@@ -87,8 +87,10 @@ class Texts:
         return total[self.bounds[1:]] - total[self.bounds[:-1]]
 
 
-def chunks(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.RecordBatch, Texts]]:
-    """The batch in slices of about ``CHUNK_BYTES`` of text, each with its texts."""
+def chunks(
+    batch: pa.RecordBatch, column: str = "text", size: int = CHUNK_BYTES
+) -> Iterator[tuple[pa.RecordBatch, Texts]]:
+    """The batch in slices of about ``size`` bytes of text, each with its texts."""
     texts = batch.column(batch.schema.get_field_index(column)).cast(pa.large_string()).fill_null("")
     if not len(texts):
         return
@@ -96,7 +98,7 @@ def chunks(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.Rec
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     start = 0
     while start < len(texts):
-        end = int(np.searchsorted(bounds, bounds[start] + CHUNK_BYTES, side="right")) - 1
+        end = int(np.searchsorted(bounds, bounds[start] + size, side="right")) - 1
         end = min(max(end, start + 1), len(texts))
         yield (
             batch.slice(start, end - start),
