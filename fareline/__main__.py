@@ -22,6 +22,8 @@ JOB_MODULES = (
     "fareline.plans.lifecycle",
     "fareline.plans.training",
     "fareline.plans.reports",
+    "fareline.plans.audits",
+    "fareline.plans.release",
     "fareline.streaming.jobs",
     "fareline.streaming.replay",
 )
