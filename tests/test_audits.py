@@ -15,7 +15,7 @@ from fareline.session import job_folder
 
 
 def test_corrections_are_published_once(spark, data_root):
-    tables, topic = os.path.join(data_root, "sf0.001"), f"{job_folder(spark, 'tests')}/topic"
+    tables, topic = os.path.join(data_root, "sf0.01"), f"{job_folder(spark, 'tests')}/topic"
     first = late_weather_corrections(spark, tables, topic_dir=topic)
     again = late_weather_corrections(spark, tables, topic_dir=topic)
     published = spark.read.parquet(topic)
