@@ -22,11 +22,10 @@ salted window:
    right row. Landed copies of a left row are adjacent in that order and are dropped in
    the same pass.
 
-Left rows are shuffled once. The cell table is written to the shared checkpoint folder
-(it is read four times) and broadcast only when its row count is within
-``broadcast_rows``. When it is larger, the buckets are widened by the overflow factor
-and the table rebuilt; only when even that exceeds the bound (more keys than the bound
-allows) is it joined by shuffle.
+Left rows are shuffled once. The cell table is written to the shared checkpoint folder.
+Only the exceptions are looked up per row: buckets cut into parts and cells spread over
+several tasks, at most one for every ``rows_per_task`` records. Their tables are broadcast
+when their row count is within ``broadcast_rows`` and joined by shuffle otherwise.
 """
 
 from __future__ import annotations
@@ -34,7 +33,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareline.operators.sizing import materialize
+from fareline.operators.sizing import broadcast_if_small, materialize
 
 
 # Most parts a bucket is cut into; cells are numbered bucket * _MAX_PARTS + part.
@@ -57,6 +56,7 @@ def asof_join(
     rows_per_task: int = 1_000_000,
     broadcast_rows: int = 500_000,
     drop_left_copies: bool = True,
+    left_times: DataFrame | None = None,
 ) -> DataFrame:
     """Left rows with a non-null key, plus ``match_col``: a struct of the matched right
     row (``seq``, ``ts`` and its other columns), or null when no right row of the key
@@ -64,6 +64,9 @@ def asof_join(
 
     Left rows with a null key are not returned. With ``drop_left_copies``, left rows
     equal in ``(key, ts, seq)`` are returned once.
+
+    ``left_times`` may give the key and time of every left row, and of more rows, from a
+    cheaper plan than ``left`` (say, without its filters); it is only counted.
     """
     if bucket_seconds <= 0 or rows_per_task <= 0:
         raise ValueError("bucket_seconds and rows_per_task must be positive")
@@ -82,76 +85,52 @@ def asof_join(
         ),
     )
 
-    def cells(width: int):
-        lb = keyed_left.withColumn("_bucket", _bucket(F.col(ts), width))
-        rb = keyed_right.withColumn("_bucket", _bucket(F.col(ts), width))
-        # A bucket holding many right rows is cut into equal time parts, each with at
-        # most about ``rows_per_task`` of them.
-        parts = materialize(
-            rb.groupBy(key, "_bucket")
-            .agg(F.count(F.lit(1)).alias("_nr"))
-            .select(
-                key,
-                "_bucket",
-                F.least(F.lit(_MAX_PARTS), F.greatest(F.lit(1), F.ceil(F.col("_nr") / F.lit(rows_per_task))))
-                .cast("long")
-                .alias("_parts"),
-            ),
-            "asof_parts",
-        )
-        if parts.count() <= broadcast_rows:
-            parts = F.broadcast(parts)
-
-        def with_cell(df: DataFrame) -> DataFrame:
-            sub_width = F.ceil(F.lit(width) / F.coalesce(F.col("_parts"), F.lit(1))).cast("long")
-            offset = F.unix_micros(F.col(ts)) - F.col("_bucket") * F.lit(width)
-            sub = F.floor(offset / sub_width).cast("long")
-            return (
-                df.join(parts, [key, "_bucket"], "left")
-                .withColumn("_cell", F.col("_bucket") * F.lit(_MAX_PARTS) + sub)
-                .withColumn("_start", F.col("_bucket") * F.lit(width) + sub * sub_width)
-                .drop("_bucket", "_parts")
-            )
-
-        lk = with_cell(lb)
-        rk = with_cell(rb)
-        # Per-cell statistics: left row counts and the last right row of each cell.
-        left_cells = lk.groupBy(key, "_cell", "_start").agg(F.count(F.lit(1)).alias("_n"))
-        right_cells = rk.groupBy(key, "_cell", "_start").agg(
-            F.max_by("_w", F.struct(F.col(ts), F.col(seq))).alias("_last")
-        )
-        earlier = Window.partitionBy(key).orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
-        carry = (
-            left_cells.join(right_cells, [key, "_cell", "_start"], "full")
-            .withColumn("_prev", F.last("_last", ignorenulls=True).over(earlier))
-            .where(F.col("_n").isNotNull())
-            .select(
-                key,
-                "_cell",
-                "_start",
-                F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_task)))
-                .cast("int")
-                .alias("_salts"),
-                "_prev",
-            )
+    if left_times is None:
+        left_times = left
+    # Buckets holding many right rows are cut into equal time parts, each with at most
+    # about ``rows_per_task`` of them.
+    per_bucket = keyed_right.groupBy(key, _bucket(F.col(ts), width_us).alias("_bucket")).agg(F.count("*").alias("_nr"))
+    cut = F.least(F.lit(_MAX_PARTS), F.ceil(F.col("_nr") / rows_per_task)).cast("long")
+    parts = per_bucket.where(F.col("_nr") > rows_per_task).select(key, "_bucket", cut.alias("_parts"))
+    parts = broadcast_if_small(materialize(parts, "asof_parts"), broadcast_rows)
+
+    def with_cell(df: DataFrame) -> DataFrame:
+        sub_width = F.ceil(F.lit(width_us) / F.coalesce(F.col("_parts"), F.lit(1))).cast("long")
+        offset = F.unix_micros(F.col(ts)) - F.col("_bucket") * F.lit(width_us)
+        sub = F.floor(offset / sub_width).cast("long")
+        return (
+            df.withColumn("_bucket", _bucket(F.col(ts), width_us))
+            .join(parts, [key, "_bucket"], "left")
+            .withColumn("_cell", F.col("_bucket") * F.lit(_MAX_PARTS) + sub)
+            .withColumn("_start", F.col("_bucket") * F.lit(width_us) + sub * sub_width)
+            .drop("_bucket", "_parts")
         )
-        carry = materialize(carry, "asof_cells")
-        return lk, rk, carry, carry.count()
-
-    lk, rk, carry, n_cells = cells(width_us)
-    if n_cells > broadcast_rows:
-        # Too many cells to broadcast: widen the buckets by the overflow factor. Any width
-        # gives the same result, and salting still bounds the rows of each task.
-        width_us *= -(-n_cells // max(broadcast_rows, 1))
-        lk, rk, carry, n_cells = cells(width_us)
-    salts = carry.select(key, "_cell", "_salts")
-    if n_cells <= broadcast_rows:
-        salts = F.broadcast(salts)
+
+    lk = with_cell(keyed_left)
+    rk = with_cell(keyed_right)
+    # Per-cell statistics: left row counts and the last right row of each cell.
+    counted = with_cell(left_times.where(F.col(key).isNotNull()).select(key, ts))
+    left_cells = counted.groupBy(key, "_cell", "_start").agg(F.count("*").alias("_n"))
+    right_cells = rk.groupBy(key, "_cell", "_start").agg(
+        F.max_by("_w", F.struct(F.col(ts), F.col(seq))).alias("_last")
+    )
+    earlier = Window.partitionBy(key).orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (
+        left_cells.join(right_cells, [key, "_cell", "_start"], "full")
+        .withColumn("_prev", F.last("_last", ignorenulls=True).over(earlier))
+        .where(F.col("_n").isNotNull())
+        .select(key, "_cell", "_start", F.ceil(F.col("_n") / rows_per_task).cast("int").alias("_salts"), "_prev")
+    )
+    carry = materialize(carry, "asof_cells")
+    spread = broadcast_if_small(carry.where("_salts > 1").select(key, "_cell", "_salts"), broadcast_rows)
+
+    def with_salts(df: DataFrame) -> DataFrame:
+        return df.join(spread, [key, "_cell"], "left").withColumn("_salts", F.coalesce("_salts", F.lit(1)))
 
     w_type = rk.schema["_w"].dataType
     l_type = lk.select(F.struct(*[F.col(c) for c in left_cols]).alias("_l")).schema["_l"].dataType
 
-    left_u = lk.join(salts, [key, "_cell"]).select(
+    left_u = with_salts(lk).select(
         F.col(key),
         "_cell",
         F.pmod(F.xxhash64(F.col(seq)), F.col("_salts")).cast("int").alias("_salt"),
@@ -161,7 +140,7 @@ def asof_join(
         F.lit(None).cast(w_type).alias("_w"),
         F.struct(*[F.col(c) for c in left_cols]).alias("_l"),
     )
-    right_u = rk.join(salts, [key, "_cell"]).select(
+    right_u = with_salts(rk).select(
         F.col(key),
         "_cell",
         F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt"),

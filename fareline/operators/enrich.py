@@ -26,7 +26,8 @@ def weather_at_ride(rides: DataFrame, weather: DataFrame, **asof_options) -> Dat
 def joined_rides(rides: DataFrame, weather: DataFrame, **asof_options) -> DataFrame:
     """Rides with a value that meet a live (non-deleted) weather record:
     ``seq, key, ts, ride_value, weather_seq, weather_ts, weather_value``."""
-    pairs = weather_at_ride(rides.where(F.col("value").isNotNull()), weather, **asof_options)
+    valued = rides.where(F.col("value").isNotNull())
+    pairs = weather_at_ride(valued, weather, left_times=rides, **asof_options)
     return pairs.where(F.col("weather.value").isNotNull()).select(
         "seq",
         "key",
@@ -57,13 +58,13 @@ def score_rides(
     weather is missing, deleted or unusable gives no row. Returns
     ``seq, key, ride_id, ts, fare, weather_seq``.
     """
-    decoded = decode_rides(rides.where(good_ride(F.col("value"))))
     if city is not None:
-        decoded = decoded.withColumn("key", F.lit(city))
+        rides = rides.withColumn("key", F.lit(city))
         weather = weather.where(F.col("key") == F.lit(city))
+    decoded = decode_rides(rides.where(good_ride(F.col("value"))))
     left = decoded.select("seq", "key", "ts", "ride_id", *RIDE_NUMERIC)
     right = weather.select("seq", "key", "ts", "value")
-    pairs = asof_join(left, right, match_col="weather", **asof_options)
+    pairs = asof_join(left, right, match_col="weather", left_times=rides, **asof_options)
     wf = split_fields(F.col("weather.value"))
     temp_k = as_double(field(wf, 2))
     humidity = as_double(field(wf, 4))

@@ -3,7 +3,8 @@
 Each job reads a landed topic, counts landed copies once (rows equal in ``seq``), and
 applies column expressions from ``fareline.functions``; all of it runs in generated
 JVM code. Jobs with a rejects step append rejected records with their reason to
-``rejects_dir``, by default a fresh folder of the job under the checkpoint root.
+``rejects_dir``, by default a fresh folder of the job under the checkpoint root; they
+write the decoded records once and take both outputs from there.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from fareline.operators.decode import (
     enriched_score,
 )
 from fareline.operators.running import running_max_before
+from fareline.operators.sizing import materialize
 from fareline.schemas import DEFAULT_CITY, FEATURES
 from fareline.session import job_folder
 from fareline.sources.tables import once_per, read_table
@@ -54,7 +56,7 @@ def decode_ride_records(
 ) -> DataFrame:
     """Typed rides with a reason for every rejected record (``null_value``,
     ``field_count``, ``not_number``); rejected records are appended to ``rejects_dir``."""
-    all_rides = decode_rides(_distinct(spark, tables_dir, "ride_topic"))
+    all_rides = materialize(decode_rides(_distinct(spark, tables_dir, "ride_topic")), "decoded")
     decoded = all_rides.select("seq", "key", "ts", "reason", "ride_id", *RIDE_NUMERIC)
     _write_rejects(
         all_rides.where(F.col("reason").isNotNull())
@@ -69,7 +71,7 @@ def decode_weather_records(
     spark: SparkSession, tables_dir: str, rejects_dir: str | None = None
 ) -> DataFrame:
     """Typed weather observations; ``kind`` is ``ok``, ``deletion`` or ``bad``."""
-    decoded = decode_weather(_distinct(spark, tables_dir, "weather_topic"))
+    decoded = materialize(decode_weather(_distinct(spark, tables_dir, "weather_topic")), "decoded")
     _write_rejects(
         decoded.where(F.col("kind") == "bad").select("seq", "partition", "ts", "key", "value", "kind"),
         rejects_dir,
@@ -82,7 +84,7 @@ def decode_enriched(
     spark: SparkSession, tables_dir: str, rejects_dir: str | None = None
 ) -> DataFrame:
     """Enriched records read by position as doubles, with ``ok`` marking scorable ones."""
-    decoded = decode_enriched_columns(_distinct(spark, tables_dir, "enriched_topic"))
+    decoded = materialize(decode_enriched_columns(_distinct(spark, tables_dir, "enriched_topic")), "decoded")
     _write_rejects(
         decoded.where(~F.col("ok")).select("seq", "partition", "ts", "key", "value", "reason"),
         rejects_dir,

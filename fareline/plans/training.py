@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import logging
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,21 +16,41 @@ from fareline.schemas import FARE_TRAINING, FEATURES, LABEL, TRAINING_RENAMES
 from fareline.session import job_folder
 from fareline.sources.tables import table_path
 
-log = logging.getLogger(__name__)
+
+def _read_csv_exports(spark: SparkSession, path: str) -> DataFrame:
+    """All CSV files of ``path`` in the declared schema, each read by its own header."""
+    reader = spark.read.option("header", "true")
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    # Only names are listed here, and a file's header costs a read of its first line.
+    for file in spark.read.format("binaryFile").load(path).select("path").collect():
+        header = tuple(reader.csv(file.path).columns)
+        for column in FARE_TRAINING.names:
+            if column not in header:
+                raise AnalysisException(f"{file.path} has no column {column}")
+        by_header.setdefault(header, []).append(file.path)
+    typed = [F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in FARE_TRAINING.fields]
+    tables = [reader.csv(files).select(*typed) for files in by_header.values()]
+    return reduce(DataFrame.unionAll, tables, spark.createDataFrame([], FARE_TRAINING))
 
 
 def read_training(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The training export with its declared schema, names as exported.
 
-    ``fmt`` is ``parquet`` or ``csv``, whose columns are found by the names in the header
-    line, in any order; a missing one is an error, and text that is no number is null.
+    ``fmt`` is ``parquet`` or ``csv``. The columns of every CSV file are found by the names
+    in its own header line, in any order, and others are left out; a file without one of
+    them is an error, and text that is no number is null.
     """
     if fmt == "csv":
-        table = spark.read.option("header", "true").csv(path)
-        return table.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in FARE_TRAINING.fields])
+        return _read_csv_exports(spark, path)
     return spark.read.schema(FARE_TRAINING).format(fmt).load(path)
 
 
+def training_csv_import(spark: SparkSession, path: str) -> DataFrame:
+    """CSV exports with differing column orders as one typed training table, the misspelt
+    columns renamed."""
+    return read_training(spark, path, "csv").withColumnsRenamed(TRAINING_RENAMES)
+
+
 def _training(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_training(spark, table_path(tables_dir, "fare_training"))
 
@@ -49,18 +70,24 @@ def training_schema_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def complete_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Training rows with label and features all present, cached for repeated fits; the
-    number set aside is logged."""
-    training = _training(spark, tables_dir)
-    log.info("training rows set aside for nulls: %d", M.count_set_aside(training))
-    return M.complete_rows(training).cache()
+    """Training rows with label and features all present, cached for repeated fits."""
+    return M.complete_rows(_training(spark, tables_dir)).cache()
+
+
+def write_input_report(training: DataFrame, path: str) -> None:
+    """Write what a model is fitted on as one JSON line: ``columns`` (name and type) and
+    ``set_aside``, the number of rows left out because a value is missing."""
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in training.schema.fields)
+    report = [(columns, M.count_set_aside(training))]
+    training.sparkSession.createDataFrame(report, "columns string, set_aside long").write.json(path)
 
 
-def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+def assemble_features(spark: SparkSession, tables_dir: str, report_dir: str | None = None) -> DataFrame:
     """Complete training rows with the seven features packed in order:
-    ``fare_amount, features array<double>``."""
+    ``fare_amount, features array<double>``. The columns and the number of rows set aside
+    are written to ``report_dir``, by default in a fresh folder of the job."""
     training = _training(spark, tables_dir)
-    log.info("training rows set aside for nulls: %d", M.count_set_aside(training))
+    write_input_report(training, report_dir or f"{job_folder(spark, 'assemble_features')}/input")
     assembled = M.assembler().transform(M.complete_rows(training))
     return M.predictions_array(assembled).select(LABEL, "features")
 
@@ -127,21 +154,21 @@ def evaluate_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fare_model_training(
     spark: SparkSession, tables_dir: str, model_dir: str | None = None, seed: int = 42
 ) -> DataFrame:
-    """The whole training job: read the export with its schema, report its columns, set
-    aside incomplete rows, search the grid, refit the winner on all rows and save it.
+    """The whole training job: read the export with its schema, set aside incomplete rows,
+    search the grid, refit the winner on all rows and save it to ``model_dir``. The columns
+    and the number of rows set aside are written beside it, to ``<model_dir>-input``.
 
     Returns the chosen model as ``term, weight`` rows, each with the chosen cell's
     ``reg_param, elastic_net, fit_intercept, validation_rmse``.
     """
     training = _training(spark, tables_dir)
-    for f in training.schema.fields:
-        log.info("training column %s: %s", f.name, f.dataType.simpleString())
-    log.info("training rows set aside for nulls: %d", M.count_set_aside(training))
     complete = M.complete_rows(training).cache()
     tuned = M.tune(complete, seed=seed)
     params, rmse = M.best_cell(tuned)
     path = model_dir or f"{job_folder(spark, 'fare_model_training')}/model"
     M.save_model(tuned.bestModel, path)
+    write_input_report(training, f"{path}-input")
+    complete.unpersist()
     weights = M.term_weights(spark, M.final_stage(tuned.bestModel))
     return weights.select(
         "term",

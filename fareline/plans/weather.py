@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.operators import weather as W
+from fareline.operators.sizing import materialize
 from fareline.plans.records import weather_wire_text
 from fareline.session import job_folder
 from fareline.sources.tables import once_per, read_table
@@ -58,7 +59,7 @@ def filter_failed_weather(
 ) -> DataFrame:
     """``response_id, accepted, reason`` for every response; rejected responses with
     their reason are appended to ``rejects_dir`` (a fresh folder by default)."""
-    parsed = W.with_observation(_responses(spark, tables_dir))
+    parsed = materialize(W.with_observation(_responses(spark, tables_dir)), "parsed")
     rejects_dir = rejects_dir or f"{job_folder(spark, 'filter_failed_weather')}/rejects"
     parsed.where(F.col("reason").isNotNull()).drop("temp_k", "pressure", "humidity").write.mode(
         "append"

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import re
+import time
 import uuid
 from collections.abc import Callable
 
@@ -133,6 +134,29 @@ class BatchFolderSink:
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).format(self.fmt).option("basePath", self.path).load(folders).select(*columns)
 
+    def follow(self, spark: SparkSession) -> DataFrame:
+        """The written records as a stream for another job, while batches are being added.
+
+        An attempt that failed while its files were moved into place may show rows that
+        its retry shows again: pass them on once by id (``distinct_records``).
+        """
+        return spark.readStream.schema(self.schema).format(self.fmt).load(f"{self.path}/batch_id=*/attempt=*")
+
+
+class KafkaTopicSink:
+    """A Kafka topic that takes the ``key`` and ``value`` of each batch.
+
+    Kafka has no transactions for Spark, so a retried batch may publish records twice;
+    readers tell them apart by their content. Needs the Spark Kafka connector.
+    """
+
+    def __init__(self, servers: str, topic: str):
+        self.servers = servers
+        self.topic = topic
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        write_kafka_topic(df, self.servers, self.topic)
+
 
 class TextLogSink(BatchFolderSink):
     """Per-batch text log files, one line per record."""
@@ -185,3 +209,12 @@ def run_to_end(query: StreamingQuery) -> None:
     exc = query.exception()
     if exc is not None:
         raise exc
+
+
+def stop_cleanly(query: StreamingQuery, patience_seconds: float = 60) -> None:
+    """Stop a live query between two micro-batches. A batch that runs longer than
+    ``patience_seconds`` is interrupted and done again at the next start."""
+    end = time.monotonic() + patience_seconds
+    while query.isActive and query.status["isTriggerActive"] and time.monotonic() < end:
+        time.sleep(0.05)
+    query.stop()

@@ -2,9 +2,9 @@
 
 The ride and weather tables are landed into stream folders in consecutive time
 chunks, as a live topic would deliver them. After each chunk the enrichment job is
-started on the same checkpoint, processes what is available and stops, so every chunk
-after the first is a restart from saved progress with the weather state intact. With
-the default of one micro-batch per chunk, batches arrive in time order across both
+started live on the same checkpoint, takes up what has landed and is stopped, so every
+chunk after the first is a restart from saved progress with the weather state intact.
+With the default of one micro-batch per chunk, batches arrive in time order across both
 topics, and the result equals the batch as-of join.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from fareline.session import job_folder
 from fareline.sources.tables import read_table
-from fareline.streaming.io import BatchFolderSink, TextLogSink, read_topic_stream, run_to_end
+from fareline.streaming.io import BatchFolderSink, TextLogSink, read_topic_stream, stop_cleanly
 from fareline.streaming.jobs import ENRICHED_SINK_SCHEMA, enrichment_job
 
 
@@ -61,6 +61,8 @@ def stream_resume(
             sink,
             log_sink,
             f"{folder}/checkpoint",
+            available_now=False,
         )
-        run_to_end(query)
+        query.processAllAvailable()
+        stop_cleanly(query)
     return sink.read(spark).select("seq", "ts", "weather_seq", "value")

@@ -46,9 +46,9 @@ def test_command_line_runner_writes_the_job_result(spark, data_root):
     assert find_job("fare_predictions") is enrichment.fare_predictions
 
 
-def test_asof_join_with_widened_buckets_equals_default(spark, data_root):
+def test_asof_join_with_many_cells_equals_default(spark, data_root):
     tables = os.path.join(data_root, "sf0.01")
-    widened = enrichment.asof_weather_join(spark, tables, bucket_seconds=600, broadcast_rows=200)
+    narrow = enrichment.asof_weather_join(spark, tables, bucket_seconds=600, broadcast_rows=200, rows_per_task=3)
     default = enrichment.asof_weather_join(spark, tables)
-    assert widened.count() == default.count()
-    assert widened.exceptAll(default).count() == 0
+    assert narrow.count() == default.count()
+    assert narrow.exceptAll(default).count() == 0

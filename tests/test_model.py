@@ -7,12 +7,14 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from fareline.functions.scoring import clip_fare, linear_score
 from fareline.operators import model as M
 from fareline.plans import records, training
-from fareline.schemas import FEATURES, LABEL
+from fareline.schemas import FARE_TRAINING, FEATURES, LABEL, TRAINING_RENAMES
+from fareline.session import job_folder
 
 
 @pytest.fixture(scope="module")
@@ -160,3 +162,28 @@ def test_training_export_reads_the_same_from_csv(spark, tables_dir):
     assert from_csv.columns == parquet.columns
     assert from_csv.count() == parquet.count()
     assert from_csv.exceptAll(parquet).count() == 0
+
+
+def test_csv_exports_are_read_by_their_own_headers(spark):
+    # Two trips made up for the test, in files with differing columns.
+    root = f"{job_folder(spark, 'tests')}/exports"
+    names = FARE_TRAINING.names
+    rows = [tuple(float(10 * k + i) for i in range(len(names))) for k in range(2)]
+    first, second = (spark.createDataFrame([row], names) for row in rows)
+    first.write.option("header", "true").csv(f"{root}/a")
+    second.select(F.lit("x").alias("note"), *reversed(names)).write.option("header", "true").csv(f"{root}/b")
+    table = training.training_csv_import(spark, f"{root}/*")
+    assert table.columns == [TRAINING_RENAMES.get(n, n) for n in names]
+    assert sorted(map(tuple, table.collect())) == rows
+    first.drop("humidity").write.option("header", "true").csv(f"{root}/c")
+    with pytest.raises(AnalysisException, match="humidity"):
+        training.training_csv_import(spark, f"{root}/*")
+
+
+def test_training_reports_its_input(spark, tables_dir):
+    path = f"{job_folder(spark, 'tests')}/input"
+    complete = training.assemble_features(spark, tables_dir, path).count()
+    table = training.read_training(spark, os.path.join(tables_dir, "fare_training.parquet"))
+    report = spark.read.json(path).first()
+    assert report.set_aside == table.count() - complete
+    assert report.columns.startswith("fare_amount double, ")
