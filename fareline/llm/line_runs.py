@@ -8,6 +8,10 @@ extended to both sides by comparing the windows that start and those that end at
 line around it. A line is deleted exactly if it lies in a run of at least ``MIN_WORDS``
 words in consecutive lines that also occurs earlier. Lines without words are skipped.
 
+So a repeated line goes by itself if it has ``MIN_WORDS`` words, and a shorter one only
+together with its neighbours. Of a repeated passage that begins and ends inside lines,
+the whole lines go.
+
 Only Spark expressions are used.
 """
 
@@ -19,7 +23,8 @@ from pyspark.sql import functions as F
 from fareline.llm.texts import word_count
 from fareline.operators.sizing import materialize
 
-MIN_WORDS = 50
+# Shorter lines, such as "Yes." or "Chapter 2", also recur where nothing was copied.
+MIN_WORDS = 3
 
 KEY = ["_id", "_text"]
 
@@ -52,7 +57,8 @@ def _windows(docs: DataFrame, min_words: int) -> DataFrame:
         )
 
     found = rows.select(*KEY, window(onward).alias("onward"), window(back).alias("back"))
-    windows = found.select(*KEY, F.inline(F.array("onward", "back"))).where(F.col("words") >= min_words)
+    # A line with enough words is both of its windows.
+    windows = found.select(*KEY, F.inline(F.array_distinct(F.array("onward", "back")))).where(F.col("words") >= min_words)
     place = F.struct(F.col("_id").isNull().alias("no_id"), *KEY, "first")
     return windows.select(place.alias("place"), "last", "mark", "content")
 

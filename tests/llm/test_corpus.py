@@ -222,8 +222,9 @@ def test_tokens_equal_the_library(docs, texts):
         assert encoder.encode(text) == " ".join(map(str, library.encode(text, add_eos=True)))
 
 
-def test_line_runs_equal_a_plain_search(docs, texts):
-    got, seen = {r.doc.doc_id: r for r in line_runs.delete_repeated_runs(docs).collect()}, set()
+@pytest.mark.parametrize("min_words", [line_runs.MIN_WORDS, 50])
+def test_line_runs_equal_a_plain_search(docs, texts, min_words):
+    got, seen = {r.doc.doc_id: r for r in line_runs.delete_repeated_runs(docs, min_words).collect()}, set()
     for i, text in texts.items():
         lines = (text or "").split("\n")
         used, removed = [k for k, line in enumerate(lines) if words(line)], set()
@@ -231,7 +232,7 @@ def test_line_runs_equal_a_plain_search(docs, texts):
             size = 0
             for b in range(a, len(used)):
                 size += len(words(lines[used[b]]))
-                if size >= 50:
+                if size >= min_words:
                     run = tuple(lines[k] for k in used[a : b + 1])
                     removed |= set(used[a : b + 1]) if run in seen else set()
                     seen.add(run)
@@ -240,6 +241,18 @@ def test_line_runs_equal_a_plain_search(docs, texts):
         assert removed or got[i].text == text
 
 
+def test_short_repeated_lines_are_deleted(spark):
+    common, passage = "Share this page with friends", ["the end of it", "a whole line here", "and another whole one", "the start of"]
+    own = lambda i: f"only text {i} says this {i}"
+    rows = [(i, f"{own(i)}\n{common}\n{own(-i - 1)}\nYes.") for i in range(40)]
+    # The passage begins and ends inside lines of both texts.
+    rows += [(i, "\n".join([f"{i} before {passage[0]}", *passage[1:3], f"{passage[3]} {i} after"])) for i in (50, 51)]
+    got = {r.doc.doc_id: r.text for r in line_runs.delete_repeated_runs(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[0] == rows[0][1] and got[50] == rows[40][1]
+    assert all(got[i] == f"{own(i)}\n{own(-i - 1)}\nYes." for i in range(1, 40))
+    assert got[51] == "51 before the end of it\nthe start of 51 after"
+
+
 def test_near_duplicates_equal_all_pairs(docs, texts):
     got = by_id(simhash.near_duplicates(docs))
     prints = {i: simhash.fingerprint(t) for i, t in texts.items()}
