@@ -28,7 +28,7 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Probability of every document under a bigram model trained on nine in ten."""
+    """Probability of every document under a trigram model trained on nine in ten."""
     return language_model.held_out_scores(read(spark, tables_dir, "documents"))
 
 

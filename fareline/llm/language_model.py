@@ -1,8 +1,11 @@
-"""Scoring texts with an interpolated modified Kneser-Ney bigram model.
-
-Words and word pairs are counted in Spark: tasks send their distinct keys, sorted and
-packed by hash range, and one task per range merges them and writes a sorted array of
-keys beside its counts. The arrays lie in the shared checkpoint folder, which must be a
+"""Scoring texts with an interpolated modified Kneser-Ney model of any order from 2.
+
+Grams of one word, two words and so on up to the order are counted in Spark: tasks send
+their distinct keys, sorted and packed by hash range, and one task per range merges them
+and writes a sorted array of keys. A gram's key holds the positions, in the arrays of the
+next shorter grams, of all its words but the last and of all but the first. The longest
+grams are weighed by their counts, shorter ones by how many different words come before
+them; these numbers are handed down from each length to the next. The arrays lie in the shared checkpoint folder, which must be a
 mounted path; workers map them into memory and look keys up by binary search, so a
 worker holds only the pages that it touches.
 """
@@ -26,9 +29,15 @@ from fareline.session import job_folder
 # Two tokens that no word's hash stands for: the start of a text (only a context) and
 # its end (scored like a word).
 START, END = np.uint64(1), np.uint64(2)
+# Words in the longest grams: each word is scored by the two before it.
+ORDER = 3
 # Keys that a task gathers before it merges and sends them, and that a range holds.
 GATHERED = 4_000_000
 PACKED = "range int, keys binary, counts binary"
+PASSED_DOWN = f"{PACKED}, facts array<long>"
+# What is kept of a gram as the beginning of longer ones: their weights in all, and how
+# many of them weigh 1, 2 and more.
+FOLLOWS = ("total", "ones", "twos", "more")
 FOLDS = 10
 
 
@@ -75,14 +84,23 @@ def tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(low.hashes(starts, ends), upto, END), first
 
 
-def contexts(found: np.ndarray, first: np.ndarray, start: int | np.uint64) -> np.ndarray:
-    """The token before each token."""
-    before = np.empty_like(found)
-    before[1:] = found[:-1]
-    before[first[:-1]] = start
+def contexts(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each token the value of the one before it. The last of ``values`` belongs to
+    the start of a text, which comes before first tokens and before itself."""
+    before = np.empty_like(values)
+    before[1:] = values[:-1]
+    before[first] = values[-1]
     return before
 
 
+def longer(ids: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Keys of the grams one word longer than those at positions ``ids``, which end at
+    each token and, last, at the start of a text. A position of -1 (unknown) gives a key
+    that no known gram has."""
+    ids = ids.astype(np.uint64)
+    return mixed((contexts(ids, first) << np.uint64(32)) | ids)
+
+
 @dataclass(frozen=True)
 class Arrays:
     """Sorted keys in files by range of their top bits, with columns of values."""
@@ -104,7 +122,7 @@ class Arrays:
         def look_up(keys: np.ndarray) -> list[np.ndarray]:
             order = np.argsort(keys)
             keys = keys[order]
-            out = [np.full(len(keys), -1, np.int64), *[np.zeros((len(keys), *files[parts[0]][k + 1].shape[1:]), np.int64) if parts else np.zeros(len(keys), np.int64) for k in range(len(names))]]
+            out = [np.full(len(keys), -1, np.int64), *[np.zeros(len(keys), np.int64) for _ in names]]
             cuts = [*np.searchsorted(keys, limits), len(keys)]
             for p, a, b in zip(parts, cuts, cuts[1:]):
                 if a == b:
@@ -121,10 +139,36 @@ class Arrays:
         return look_up
 
 
+def squeezed(values: np.ndarray) -> bytes:
+    """The numbers compressed, with equal bytes of all of them side by side."""
+    flat = compact(values.reshape(-1))
+    planes = np.ascontiguousarray(flat.view(np.uint8).reshape(-1, flat.itemsize).T)
+    return np.array([flat.size, flat.itemsize], np.int64).tobytes() + pa.compress(planes, "zstd", asbytes=True)
+
+
+def restored(blob: pa.Scalar) -> np.ndarray:
+    """The numbers of ``squeezed``, as 64-bit ones."""
+    raw = blob.as_buffer()
+    size, width = map(int, np.frombuffer(raw[:16], np.int64))
+    planes = np.frombuffer(pa.decompress(raw[16:], size * width, "zstd"), np.uint8).reshape(width, size)
+    return np.ascontiguousarray(planes.T).view(f"u{width}").reshape(-1).astype(np.uint64)
+
+
+def steps(ordered: np.ndarray) -> np.ndarray:
+    """What each number adds to the one before it; ``np.cumsum`` undoes this."""
+    return np.diff(ordered, prepend=np.uint64(0))
+
+
 def _packed(keys: np.ndarray, counts: np.ndarray, bits: int) -> Iterator[pa.RecordBatch]:
-    """Sorted keys with counts, a row for each range."""
+    """Sorted keys with counts, a row for each range. In a row they are in the order of
+    the values that were mixed, whose steps take about half the room."""
     cuts = [0, *np.searchsorted(keys, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)), len(keys)] if bits else [0, len(keys)]
-    rows = [(p, keys[a:b].tobytes(), compact(counts).astype(np.uint32)[a:b].tobytes()) for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+    rows = []
+    for p, (a, b) in enumerate(zip(cuts, cuts[1:])):
+        if a < b:
+            plain = unmixed(keys[a:b])
+            order = np.argsort(plain)
+            rows.append((p, squeezed(steps(plain[order])), squeezed(counts[a:b][order])))
     if rows:
         ranges, blobs, numbers = zip(*rows)
         yield pa.RecordBatch.from_arrays([pa.array(ranges, pa.int32()), pa.array(blobs, pa.binary()), pa.array(numbers, pa.binary())], names=["range", "keys", "counts"])
@@ -149,8 +193,8 @@ def _counted(docs: DataFrame, keys_of: Callable[[], Callable[[Texts], np.ndarray
 
 
 def _merged(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    keys = np.concatenate([np.frombuffer(k.as_buffer(), np.uint64) for k in table.column("keys")])
-    counts = np.concatenate([np.frombuffer(k.as_buffer(), np.uint32) for k in table.column("counts")])
+    keys = np.concatenate([mixed(np.cumsum(restored(k))) for k in table.column("keys")])
+    counts = np.concatenate([restored(k) for k in table.column("counts")])
     return summed(keys, counts.astype(np.int64))
 
 
@@ -166,50 +210,92 @@ def discounts(ones: int, twos: int, threes: int, fours: int) -> tuple[float, flo
     return 0.0, *[min(max(d, 0.1), k - 0.05) for k, d in enumerate(found, 1)]
 
 
+def _gram_finder(levels: list[Arrays]) -> Callable[[Texts], np.ndarray]:
+    """Finds the keys of grams one word longer than those of the last level, at each
+    token and, last, at the start of a text."""
+    words, *others = [level.opened() for level in levels]
+
+    def find(texts: Texts) -> np.ndarray:
+        found, first = tokens(texts)
+        distinct, inverse = np.unique(np.append(found, START), return_inverse=True)
+        ids = words(distinct)[0][inverse]
+        for look_up in others:
+            ids = look_up(longer(ids, first))[0]
+        return longer(ids, first)
+
+    return find
+
+
+def _facts(size: int, part: int, weights: np.ndarray) -> tuple:
+    """A row on the grams of one range: their length, range and number, how many weigh 1,
+    2, 3 and 4, how many weigh 3 or more, and all weights."""
+    of = [int((weights == k).sum()) for k in (1, 2, 3, 4)]
+    return -1, b"", b"", [size, part, len(weights), *of, int((weights > 2).sum()), int(weights.sum())]
+
+
+def _handed_down(keys: np.ndarray, weights: np.ndarray, below: Arrays) -> Iterator[tuple]:
+    """Rows for the ranges of the next shorter grams: for each gram how many of these it
+    ends, and its ``FOLLOWS`` among them."""
+    real = weights > 0  # grams of nothing but starts are only contexts
+    gram, weights = unmixed(keys[real]), weights[real]
+    before, after = gram >> np.uint64(32), gram & np.uint64(2**32 - 1)
+    none = np.zeros(len(gram), np.uint8)
+    kinds = [np.concatenate([none, np.minimum(weights, 3) == k]) for k in (1, 2, 3)]
+    ids, *columns = summed(np.concatenate([after, before]), np.concatenate([none + 1, none]), np.concatenate([none, weights]), *kinds)
+    cuts = [0, *np.searchsorted(ids, np.array(below.offsets[1:-1], np.uint64)), len(ids)]
+    for p, (a, b) in enumerate(zip(cuts, cuts[1:])):
+        if a < b:
+            yield p, squeezed(steps(ids[a:b])), squeezed(np.stack([c[a:b] for c in columns])), None
+
+
+def _table(rows: list[tuple]) -> pa.Table:
+    ranges, keys, counts, facts = zip(*rows)
+    return pa.table({"range": pa.array(ranges, pa.int32()), "keys": pa.array(keys, pa.binary()), "counts": pa.array(counts, pa.binary()), "facts": pa.array(facts, pa.list_(pa.int64()))})
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    words: Arrays
-    pairs: Arrays
+    """``levels`` and ``discounts`` are those of grams of one word, two words and so on."""
+
+    levels: tuple[Arrays, ...]
+    discounts: tuple[tuple[float, ...], ...]
     tokens: int
     distinct: int
-    pair_discounts: tuple[float, ...]
-    word_discounts: tuple[float, ...]
     contexts: int
     lower_mass: float
 
     def scorer(self) -> Callable[[Texts], dict[str, np.ndarray]]:
         """Opens the model's files and returns a function that scores texts."""
-        words, pairs = self.words.opened("counts", "follows"), self.pairs.opened("counts")
-        of_pairs, of_words = np.array(self.pair_discounts), np.array(self.word_discounts)
+        shortest, *inner, longest = self.levels
+        words = shortest.opened("counts", "ends", *FOLLOWS)
+        others = [*[level.opened("ends", *FOLLOWS) for level in inner], longest.opened("counts")]
+        of_words, *of_others = map(np.array, self.discounts)
 
         def score(texts: Texts) -> dict[str, np.ndarray]:
             found, first = tokens(texts)
             distinct, inverse = np.unique(np.append(found, START), return_inverse=True)
-            ids, counts, follows = words(distinct)
-            follows = follows.reshape(len(ids), -1)
-            ends = follows[:, 0]
-            lower = (ends - of_words[np.minimum(ends, 3)]) / max(self.contexts, 1) + self.lower_mass / (self.distinct + 1)
-            spared = follows[:, 1:] @ of_pairs[1:] / np.maximum(counts, 1) if follows.shape[1] > 1 else np.ones(len(ids))
-            spared = np.where((counts > 0) & (spared > 0), spared, 1.0)
-            at = inverse[:-1]
-            before = contexts(at, first, inverse[-1])
-            known = np.flatnonzero((ids[at] >= 0) & (ids[before] >= 0))
-            keys = mixed((ids[before[known]].astype(np.uint64) << np.uint64(32)) | ids[at[known]].astype(np.uint64))
-            seen = np.zeros(len(at), np.int64)
-            seen[known] = pairs(keys)[1]
-            chance = (seen - of_pairs[np.minimum(seen, 3)]) / np.maximum(counts[before], 1) + spared[before] * lower[at]
-            base = np.log10((counts[at] + 0.1) / (self.tokens + 0.1 * (self.distinct + 1)))
+            ids, counts, ends, *follows = [values[inverse] for values in words(distinct)]
+            chance = (ends - of_words[np.minimum(ends, 3)]) / max(self.contexts, 1) + self.lower_mass / (self.distinct + 1)
+            for look_up, taken in zip(others, of_others):
+                total, *kinds = [contexts(values, first) for values in follows]
+                spared = np.where(total > 0, sum(d * k for d, k in zip(taken[1:], kinds)) / np.maximum(total, 1), 1.0)
+                ids, weights, *follows = look_up(longer(ids, first))
+                chance = (weights - taken[np.minimum(weights, 3)]) / np.maximum(total, 1) + spared * chance
+            counts = counts[:-1]
+            base = np.log10((counts + 0.1) / (self.tokens + 0.1 * (self.distinct + 1)))
             add = lambda values: np.add.reduceat(values, first[:-1])
             return {
-                "n_tokens": np.diff(first), "n_known": add((counts[at] > 0).astype(np.int64)),
-                "base_score": add(base), "score": add(np.log10(chance)),
+                "n_tokens": np.diff(first), "n_known": add((counts > 0).astype(np.int64)),
+                "base_score": add(base), "score": add(np.log10(chance[:-1])),
             }
 
         return score
 
 
-def train(docs: DataFrame) -> LanguageModel:
+def train(docs: DataFrame, order: int = ORDER) -> LanguageModel:
     """Count all ``text`` of ``docs`` (null: empty) and write the model's arrays."""
+    if order < 2:
+        raise ValueError("the order must be at least 2")
     folder = mounted_folder(job_folder(docs.sparkSession, "language-model"))
     os.makedirs(folder)
     parts = docs.select("text").rdd.getNumPartitions()
@@ -225,89 +311,84 @@ def train(docs: DataFrame) -> LanguageModel:
     def write_words(table: pa.Table) -> pa.Table:
         part = table.column("range")[0].as_py()
         keys, counts = _merged(table)
-        save(f"{folder}/words-keys-{part}", keys)
-        save(f"{folder}/words-counts-{part}", compact(counts))
+        save(f"{folder}/1-keys-{part}", keys)
+        save(f"{folder}/1-counts-{part}", compact(counts))
         return pa.table({"range": pa.array([part], pa.int32()), "keys": [len(keys)], "total": [int(counts.sum())], "starts": [int(counts[keys == START].sum())]})
 
     sizes = _counted(docs, words_of, bits).groupBy("range").applyInArrow(write_words, "range int, keys long, total long, starts long").collect()
-    words = Arrays(folder, "words", bits, _offsets(sizes, bits))
-    texts = sum(r.starts for r in sizes)
-    n_tokens = sum(r.total for r in sizes) - texts
-    if words.offsets[-1] >= 2**32:
-        raise ValueError("a pair of words is stored in 64 bits, which allows 4 billion distinct words")
-
-    pair_bits = max(0, (n_tokens // GATHERED).bit_length())
-
-    def pairs_of() -> Callable[[Texts], np.ndarray]:
-        look_up = words.opened()
-
-        def find(texts: Texts) -> np.ndarray:
-            found, first = tokens(texts)
-            distinct, inverse = np.unique(np.append(found, START), return_inverse=True)
-            ids = look_up(distinct)[0][inverse].astype(np.uint64)
-            return mixed((contexts(ids[:-1], first, ids[-1]) << np.uint64(32)) | ids[:-1])
-
-        return find
-
-    edges = np.array(words.offsets[1:-1], np.uint64)
-
-    def write_pairs(table: pa.Table) -> pa.Table:
-        """Writes a range of pairs and sends, for each word in it, how many words it
-        follows, and how many follow it once, twice and more often."""
+    levels = [Arrays(folder, "1", bits, _offsets(sizes, bits))]
+    n_tokens = sum(r.total for r in sizes) - sum(r.starts for r in sizes)
+    gram_bits = max(0, (n_tokens // GATHERED).bit_length())
+
+    def write_inner(size: int) -> Callable[[pa.Table], pa.Table]:
+        def write(table: pa.Table) -> pa.Table:
+            part = table.column("range")[0].as_py()
+            keys, _ = _merged(table)
+            save(f"{folder}/{size}-keys-{part}", keys)
+            return pa.table({"range": pa.array([part], pa.int32()), "keys": [len(keys)]})
+
+        return write
+
+    for size in range(2, order):
+        _check_positions(levels[-1])
+        shorter = tuple(levels)
+        counted = _counted(docs, lambda shorter=shorter: _gram_finder(shorter), gram_bits)
+        sizes = counted.groupBy("range").applyInArrow(write_inner(size), "range int, keys long").collect()
+        levels.append(Arrays(folder, str(size), gram_bits, _offsets(sizes, gram_bits)))
+    _check_positions(levels[-1])
+
+    def longest_of() -> Callable[[Texts], np.ndarray]:
+        find = _gram_finder(levels)
+        return lambda texts: find(texts)[:-1]
+
+    def write_longest(table: pa.Table) -> pa.Table:
         part = table.column("range")[0].as_py()
         keys, counts = _merged(table)
-        save(f"{folder}/pairs-keys-{part}", keys)
-        save(f"{folder}/pairs-counts-{part}", compact(counts))
-        pair = unmixed(keys)
-        before, after = pair >> np.uint64(32), pair & np.uint64(2**32 - 1)
-        ids, *values = summed(
-            np.concatenate([after, before]),
-            *[np.concatenate([np.full(len(keys), k == 0), np.minimum(counts, 3) == k]).astype(np.uint32) for k in range(4)],
-        )
-        values = np.stack(values, axis=1).astype(np.uint32)
-        cuts = [0, *np.searchsorted(ids, edges), len(ids)]
-        rows = [(p, ids[a:b].tobytes(), values[a:b].tobytes(), None) for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
-        rows.append((-1, b"", b"", [part, len(keys), *[int((counts == k).sum()) for k in (1, 2, 3, 4)]]))
-        ranges, ids, values, facts = zip(*rows)
-        return pa.table({"range": pa.array(ranges, pa.int32()), "keys": pa.array(ids, pa.binary()), "counts": pa.array(values, pa.binary()), "facts": pa.array(facts, pa.list_(pa.int64()))})
-
-    def write_follows(table: pa.Table) -> pa.Table:
-        part = table.column("range")[0].as_py()
-        if part < 0:
-            return pa.table({"range": pa.array([-1] * len(table), pa.int32()), "facts": table.column("facts")})
-        total = np.zeros((words.offsets[part + 1] - words.offsets[part], 4), np.int64)
-        for ids, values in zip(table.column("keys"), table.column("counts")):
-            at = np.frombuffer(ids.as_buffer(), np.uint64).astype(np.int64) - words.offsets[part]
-            total[at] += np.frombuffer(values.as_buffer(), np.uint32).reshape(-1, 4)
-        save(f"{folder}/words-follows-{part}", compact(total))
-        ends = total[:, 0]
-        facts = [part, int(ends.sum()), *[int((ends == k).sum()) for k in (1, 2, 3, 4)], int((ends > 2).sum())]
-        return pa.table({"range": pa.array([part], pa.int32()), "facts": pa.array([facts], pa.list_(pa.int64()))})
-
-    facts = (
-        _counted(docs, pairs_of, pair_bits)
-        .groupBy("range").applyInArrow(write_pairs, f"{PACKED}, facts array<long>")
-        .groupBy("range").applyInArrow(write_follows, "range int, facts array<long>")
-        .collect()
-    )
-    pairs = [r.facts for r in facts if r.range < 0]
-    follows = [r.facts for r in facts if r.range >= 0]
-    column = lambda rows, k: sum(r[k] for r in rows)
-    of_words = discounts(*[column(follows, k) for k in (2, 3, 4, 5)])
-    total = column(follows, 1)
-    taken = of_words[1] * column(follows, 2) + of_words[2] * column(follows, 3) + of_words[3] * column(follows, 6)
-    counts = {r[0]: r[1] for r in pairs}
-    offsets = np.concatenate([[0], np.cumsum([counts.get(p, 0) for p in range(1 << pair_bits)])])
+        save(f"{folder}/{order}-keys-{part}", keys)
+        save(f"{folder}/{order}-counts-{part}", compact(counts))
+        return _table([*_handed_down(keys, counts, levels[-1]), _facts(order, part, counts)])
+
+    def write_weights(size: int) -> Callable[[pa.Table], pa.Table]:
+        level = levels[size - 1]
+
+        def write(table: pa.Table) -> pa.Table:
+            part = table.column("range")[0].as_py()
+            if part < 0:
+                return table
+            total = np.zeros((1 + len(FOLLOWS), level.offsets[part + 1] - level.offsets[part]), np.int64)
+            for ids, values in zip(table.column("keys"), table.column("counts")):
+                at = np.cumsum(restored(ids)).astype(np.int64) - level.offsets[part]
+                total[:, at] += restored(values).reshape(-1, len(at)).astype(np.int64)
+            for name, column in zip(("ends", *FOLLOWS), total):
+                save(f"{folder}/{size}-{name}-{part}", compact(column))
+            down = _handed_down(level.column("keys", part), total[0], levels[size - 2]) if size > 1 else []
+            return _table([*down, _facts(size, part, total[0])])
+
+        return write
+
+    passed = _counted(docs, longest_of, gram_bits).groupBy("range").applyInArrow(write_longest, PASSED_DOWN)
+    for size in range(order - 1, 0, -1):
+        passed = passed.groupBy("range").applyInArrow(write_weights(size), PASSED_DOWN)
+    facts = [r.facts for r in passed.select("facts").collect()]
+    sums = [[sum(r[k] for r in facts if r[0] == size) for k in range(3, 9)] for size in range(1, order + 1)]
+    taken = [discounts(*found[:4]) for found in sums]
+    longest = [{"range": r[1], "keys": r[2]} for r in facts if r[0] == order]
+    levels.append(Arrays(folder, str(order), gram_bits, _offsets(longest, gram_bits)))
+    ones, twos, _, _, more, total = sums[0]
+    spared = taken[0][1] * ones + taken[0][2] * twos + taken[0][3] * more
     return LanguageModel(
-        words, Arrays(folder, "pairs", pair_bits, tuple(map(int, offsets))), n_tokens,
-        max(words.offsets[-1] - 1, 0), discounts(*[column(pairs, k) for k in (2, 3, 4, 5)]), of_words, total,
-        taken / total if total else 1.0,
+        tuple(levels), tuple(taken), n_tokens, max(levels[0].offsets[-1] - 1, 0), total, spared / total if total else 1.0
     )
 
 
+def _check_positions(level: Arrays) -> None:
+    if level.offsets[-1] >= 2**32 - 1:
+        raise ValueError("a gram is stored as two positions of 32 bits, which allows 4 billion distinct shorter grams")
+
+
 def _offsets(sizes: list, bits: int) -> tuple[int, ...]:
     """First position of each range in the order of all keys, and their number."""
-    counts = {r.range: r["keys"] for r in sizes}
+    counts = {r["range"]: r["keys"] for r in sizes}
     return tuple(map(int, np.concatenate([[0], np.cumsum([counts.get(p, 0) for p in range(1 << bits)])])))
 
 
@@ -346,6 +427,6 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def held_out_scores(docs: DataFrame) -> DataFrame:
+def held_out_scores(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """Train on the documents outside fold 0 and score all; see ``score_documents``."""
-    return score_documents(docs, train(docs.where(fold(F.col("doc_id")) != 0)))
+    return score_documents(docs, train(docs.where(fold(F.col("doc_id")) != 0), order))

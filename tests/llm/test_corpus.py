@@ -75,35 +75,46 @@ def by_id(frame) -> dict:
     return {r.doc_id: r for r in frame.collect()}
 
 
-def test_language_model_equals_a_plain_one(docs, texts):
-    got = by_id(language_model.held_out_scores(docs))
+@pytest.mark.parametrize("order", [None, 2, 4])
+def test_language_model_equals_a_plain_one(docs, texts, order):
+    got = by_id(language_model.held_out_scores(docs, order) if order else language_model.held_out_scores(docs))
+    order = order or 3
     tokens = {i: [w.lower() if w.isascii() else re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in words(t)] + [None] for i, t in texts.items()}
     training = [i for i in texts if zlib.crc32(str(i).encode()) % 10]
     counts = Counter(w for i in training for w in tokens[i])
-    pairs = Counter(p for i in training for p in zip([0, *tokens[i]], tokens[i]))
-    ends, starts, kinds = Counter(w for _, w in pairs), Counter(), defaultdict(Counter)
-    for (before, _), n in pairs.items():
-        starts[before] += n
-        kinds[before][min(n, 3)] += 1
-    of = lambda c: language_model.discounts(*[sum(n == k for n in c.values()) for k in (1, 2, 3, 4)])
-    of_pairs, of_words, total, distinct = of(pairs), of(ends), len(pairs), len(counts)
-    spared = sum(of_words[min(n, 3)] for n in ends.values()) / total
-
-    def chance(before, word):
-        lower = (ends[word] - of_words[min(ends[word], 3)]) / total + spared / (distinct + 1)
-        if not starts[before]:
-            return lower
-        n, rest = pairs[before, word], sum(of_pairs[k] * m for k, m in kinds[before].items())
-        return (n - of_pairs[min(n, 3)] + rest * lower) / starts[before]
-
-    assert math.isclose(sum(chance(0, w) for w in counts) + chance(0, "unseen"), 1)
+
+    def grams(found):
+        padded = [0] * (order - 1) + found
+        return [tuple(padded[k : k + order]) for k in range(len(found))]
+
+    # Weights of the grams of each length: counts of the longest, different words before the others.
+    weights = {order: Counter(g for i in training for g in grams(tokens[i]))}
+    for n in range(order - 1, 0, -1):
+        weights[n] = Counter(g[1:] for g in weights[n + 1])
+    taken = {n: language_model.discounts(*[sum(v == k for v in found.values()) for k in (1, 2, 3, 4)]) for n, found in weights.items()}
+    starts, spared, distinct = Counter(), Counter(), len(counts)
+    for n, found in weights.items():
+        for g, v in found.items():
+            starts[n, g[:-1]] += v
+            spared[n, g[:-1]] += taken[n][min(v, 3)]
+
+    def chance(gram):
+        n = len(gram)
+        if not n:
+            return 1 / (distinct + 1)
+        total, v = starts[n, gram[:-1]], weights[n][gram]
+        rest = chance(gram[1:])
+        return (v - taken[n][min(v, 3)] + spared[n, gram[:-1]] * rest) / total if total else rest
+
+    opening = (0,) * (order - 1)
+    assert math.isclose(sum(chance((*opening, w)) for w in [*counts, "unseen"]), 1)
     size = sum(counts.values())
     for i, found in tokens.items():
         row = got[i]
         base = sum(math.log10((counts[w] + 0.1) / (size + 0.1 * (distinct + 1))) for w in found)
         assert (row.held_out, row.n_tokens, row.n_known) == (i not in training, len(found), sum(counts[w] > 0 for w in found))
         assert row.train_tokens == size and math.isclose(row.base_score, base, rel_tol=1e-9)
-        assert math.isclose(row.score, sum(math.log10(chance(*p)) for p in zip([0, *found], found)), rel_tol=1e-9)
+        assert math.isclose(row.score, sum(math.log10(chance(g)) for g in grams(found)), rel_tol=1e-9)
 
 
 def test_mix_meets_its_targets(docs, texts):
