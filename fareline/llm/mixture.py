@@ -1,10 +1,10 @@
 """Mixing sources to target weights by apportioning equal blocks of words.
 
-The words of each source, in a seeded order of its documents, are cut into blocks of
-equal size. The blocks of the mix are dealt to the sources by highest quotients
-(Sainte-Laguë), then each source's blocks to its shards in the same way, which gives
-every shard a whole number of blocks to take. A shard takes all its blocks as often as
-its quota allows and for the rest those with the smallest seeded hashes.
+The blocks of the mix are dealt to the sources by highest quotients (Sainte-Laguë), then
+each source's blocks to its shards in the same way, which gives every shard a whole
+number of blocks to take. A shard takes all its documents as often as its quota allows
+and fills the remaining blocks with whole documents in a seeded order. Only the document
+at which they are full may be cut: if it is longer than a block, its beginning is taken.
 
 Only Spark expressions are used.
 """
@@ -103,8 +103,8 @@ def plan_mix(
 
     ``docs`` has ``doc_id, source, text`` and may have more columns, which are kept in
     ``doc``. Adds ``size`` (words), ``source_size``, ``target``, ``taken`` (words taken,
-    repeats counted), ``passes`` (times the whole text is taken) and ``blocks`` (the
-    word ranges taken once more, each ``start`` from 0 and ``length``).
+    repeats counted), ``passes`` (times the whole text is taken) and ``more`` (words
+    from its beginning taken once more, all or none for nearly every document).
 
     A null text has no words; a null source is a source of its own. Rows repeated with
     the same id lie side by side and are taken like two documents.
@@ -146,33 +146,24 @@ def _planned(rows: DataFrame, seed: int, weights: tuple[int, ...], max_repeats:
     blocks = F.ceil(F.col("words") / BLOCK_WORDS)
     quota = F.least(F.col("quota"), blocks * max_repeats)
     rest = F.when(blocks > 0, quota % blocks).otherwise(0)
-    pick = lambda b: F.xxhash64(F.lit(seed + 2), F.col("source"), F.col("shard"), b)
-    ranked = F.array_sort(F.transform(F.sequence(F.lit(0).cast("long"), F.greatest(blocks - 1, F.lit(0))), pick))
     quotas = shards.select(
         "source", "shard",
         F.when(blocks > 0, F.floor(quota / blocks)).otherwise(0).alias("passes"),
-        F.when(rest > 0, F.element_at(ranked, rest.cast("int"))).alias("last"),
+        (rest * BLOCK_WORDS).alias("room"),
     )
     start = F.sum("size").over(
         Window.partitionBy("source", "shard").orderBy(order, "_id", "size").rowsBetween(Window.unboundedPreceding, 0)
     ) - F.col("size")
     laid = placed(rows).withColumn("start", start)
     same_shard = same_source & (F.col("a.shard") == F.col("b.shard"))
-    laid = laid.alias("a").join(quotas.alias("b"), same_shard).select("a.*", "passes", "last")
-    first, end = F.col("start"), F.col("start") + F.col("size")
-    spanned = F.sequence(F.floor(first / BLOCK_WORDS), F.floor((end - 1) / BLOCK_WORDS))
-    chosen = F.filter(spanned, lambda b: pick(b) <= F.col("last"))
-
-    def part(b: Column) -> Column:
-        begin = F.greatest(b * BLOCK_WORDS, first)
-        return F.struct((begin - first).alias("start"), (F.least((b + 1) * BLOCK_WORDS, end) - begin).alias("length"))
-
-    parts = F.when((F.col("size") > 0) & F.col("last").isNotNull(), F.transform(chosen, part))
-    planned = laid.withColumn("blocks", F.coalesce(parts, F.array().cast("array<struct<start:bigint,length:bigint>>")))
-    more = F.aggregate("blocks", F.lit(0).cast("long"), lambda n, b: n + b["length"])
-    taken = F.col("passes") * F.col("size") + more
+    laid = laid.alias("a").join(quotas.alias("b"), same_shard).select("a.*", "passes", "room")
+    size, left = F.col("size"), F.col("room") - F.col("start")
+    cut = F.when(size > BLOCK_WORDS, left).when(2 * left >= size, size).otherwise(0)
+    more = F.when(left >= size, size).when(left <= 0, 0).otherwise(cut).cast("long")
+    planned = laid.withColumn("more", more)
+    taken = F.col("passes") * F.col("size") + F.col("more")
     kept = [c for c in rows.columns if c != "source"]
-    return planned.select(*kept, "source", "source_size", "target", taken.cast("long").alias("taken"), "passes", "blocks")
+    return planned.select(*kept, "source", "source_size", "target", taken.cast("long").alias("taken"), "passes", "more")
 
 
 def mix_report(docs: DataFrame, seed: int = 7) -> DataFrame:
@@ -185,15 +176,16 @@ def mix_report(docs: DataFrame, seed: int = 7) -> DataFrame:
 def mixed_documents(docs: DataFrame, seed: int = 7) -> DataFrame:
     """The mix itself, with the columns of ``docs``.
 
-    A document taken whole more than once is repeated; words taken beyond that are one
-    more row, which holds only those words, each with the white space after it.
+    A document taken more than once is repeated. Where only its beginning is taken, that
+    is a row of its own, which ends with the last word taken.
     """
     planned = plan_mix(docs, seed)
-    words = F.regexp_extract_all(F.coalesce(F.col("doc.text"), F.lit("")), F.lit(f"{WORD}[\\x20\\x09-\\x0D]*"), F.lit(0))
-    pieces = F.flatten(
-        F.transform("blocks", lambda b: F.slice(words, (b["start"] + 1).cast("int"), b["length"].cast("int")))
-    )
-    whole = F.when(F.col("size") > 0, F.array_repeat(F.col("doc.text"), F.col("passes").cast("int"))).otherwise(F.array().cast("array<string>"))
-    part = F.when(F.size("blocks") > 0, F.array(F.array_join(pieces, ""))).otherwise(F.array().cast("array<string>"))
+    text, size, more = F.col("doc.text"), F.col("size"), F.col("more")
+    words = F.regexp_extract_all(text, F.lit(f"[\\x20\\x09-\\x0D]*{WORD}"), F.lit(0))
+    beginning = F.array_join(F.slice(words, 1, more.cast("int")), "")
+    times = F.col("passes") + F.when(more == size, 1).otherwise(0)
+    none = F.array().cast("array<string>")
+    whole = F.when(size > 0, F.array_repeat(text, times.cast("int"))).otherwise(none)
+    part = F.when((more > 0) & (more < size), F.array(beginning)).otherwise(none)
     rows = planned.select("doc", F.explode(F.concat(whole, part)).alias("_mixed"))
     return rows.select(*[F.col("_mixed").alias(c) if c == "text" else F.col(f"doc.`{c}`").alias(c) for c in docs.columns])

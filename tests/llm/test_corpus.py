@@ -147,6 +147,18 @@ def test_mix_meets_its_targets(docs, texts):
     assert taken == Counter({i: r.taken for i, r in report.items() if r.taken})
 
 
+def test_mix_takes_whole_documents(spark):
+    text = lambda i: "\n ".join(f"w{i}-{k}" for k in range(50 + i % 200))
+    # "a" is taken more than once, "b" and "c" only in part.
+    rows = [(i, text(i), "abbbccccc"[i % 9]) for i in range(900)]
+    mixed = mixture.mixed_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    cut = [r for r in mixed if r.text != text(r.doc_id)]
+    assert all(text(r.doc_id).startswith(r.text) and len(words(text(r.doc_id))) > mixture.BLOCK_WORDS for r in cut)
+    assert max(Counter(r.source for r in cut).values(), default=0) <= 1
+    found = {s: {r.doc_id for r in mixed if r.source == s} for s in "abc"}
+    assert len(found["a"]) == 100 and 0 < len(found["c"]) < 500
+
+
 def test_seats_follow_the_highest_quotients(spark):
     shares = {"a": 53.0, "b": 24.0, "c": 23.0, "d": 0.0, "e": 1.0}
     for seats in (0, 1, 2, 7, 50):
