@@ -35,10 +35,15 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near duplicates."""
-    groups = simhash.near_duplicates(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_first")).distinct()
-    return docs.join(first, docs.doc_id.eqNullSafe(first._first), "left_semi")
+    """One document of every group of near duplicates: that with the smallest id (null
+    last), and only one row of it where rows have the same id."""
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.monotonically_increasing_id().alias("row"))
+    # Written, since rows are numbered anew whenever they are computed.
+    rows = materialize(rows, "rows")
+    key = F.struct(F.col("doc.doc_id").isNull().alias("no_id"), F.col("doc.doc_id").alias("id"), "row")
+    groups = simhash.near_duplicates(rows.select(key.alias("doc_id"), F.col("doc.text").alias("text")))
+    first = groups.where("doc_id.row = component_id.row").select("doc_id.row")
+    return rows.join(first, "row", "left_semi").select("doc.*")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -287,6 +287,14 @@ def test_near_duplicates_equal_all_pairs(docs, texts):
     assert {i: r.component_id for i, r in got.items()} == root
 
 
+def test_one_row_of_each_group_is_kept(spark):
+    one, other, third = ("some words of a text " * 5, "quite different content here " * 5, "a third thing to read " * 5)
+    rows = [(1, one), (1, one), (2, one), (None, one), (None, other), (None, other), (None, third), (3, third), (3, third)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, one), (None, other), (3, third)])
+
+
 def test_crowded_fingerprints_are_linked_whole(spark, monkeypatch):
     rng = random.Random(4)
     centre, far = rng.getrandbits(63), rng.getrandbits(63)
