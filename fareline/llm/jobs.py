@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.llm import (
+    divergence,
     grades,
     hash_tree,
     language_model,
@@ -80,3 +81,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of every document's text and whether the quality rules keep it."""
     return outliers.check_documents(read(spark, tables_dir, "documents"))
+
+
+def source_divergences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that set each apart."""
+    return divergence.source_divergences(read(spark, tables_dir, "documents"))
