@@ -10,6 +10,9 @@ by one. Everything runs inside the JVM; no Python runs per row.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +21,12 @@ from pyspark.sql import functions as F
 _MAX_PLACES = 20
 
 
+def is_finite(*numbers: Column) -> Column:
+    """True where all ``numbers`` are finite; false or null otherwise. Filters use this, never
+    a number's text: a filter is evaluated apart from the columns that it is made of."""
+    return reduce(and_, [F.abs(x) < float("inf") for x in numbers])
+
+
 def _fixed(places: Column, x: Column) -> Column:
     """``x`` with ``places`` decimal places."""
     return F.printf(F.concat(F.lit("%."), places.cast("string"), F.lit("f")), x)
@@ -51,8 +60,10 @@ def decimal_text(x: Column) -> Column:
 
 def integer_text(x: Column) -> Column:
     """The whole part of ``x`` as text, any fraction cut off (``1012.7`` gives ``1012``);
-    null where it does not fit 64 bits."""
-    return F.when(F.abs(x) < 2.0**63, x).cast("long").cast("string")
+    null for null and for what has none (not a number, infinite)."""
+    short = F.when(F.abs(x) < 2.0**63, x).cast("long").cast("string")
+    # A double from 2^63 on has no fraction.
+    return F.coalesce(short, F.when(is_finite(x), F.printf(F.lit("%.0f"), x)))
 
 
 def join_fields(parts: list[Column], leading_separator: bool = False) -> Column:

@@ -84,6 +84,15 @@ def parse_fields(df: DataFrame, value_col: str, positions) -> DataFrame:
     )
 
 
+def select_where(df: DataFrame, condition: Column, *columns: Column) -> DataFrame:
+    """``columns`` of the rows that meet ``condition``, both computed in one step.
+
+    A filter on numbers read from a record would be moved below the steps that split the
+    record, and would repeat them for every number.
+    """
+    return df.select(F.inline(F.when(condition, F.array(F.struct(*columns)))))
+
+
 def _drop_parsed(df: DataFrame, positions) -> DataFrame:
     return df.drop("_fields", "_n", *[f"_t{p}" for p in positions], *[f"_x{p}" for p in positions])
 

@@ -16,14 +16,13 @@ from fareline.functions.fields import (
     as_double,
     drop_first_field,
     field,
-    is_number,
     is_whole_number,
     split_fields,
     trim_space,
 )
 from fareline.functions import scoring
 from fareline.functions.scoring import kelvin_to_celsius
-from fareline.functions.text import decimal_text, integer_text, join_fields
+from fareline.functions.text import decimal_text, integer_text, is_finite, join_fields
 from fareline.operators.decode import (
     ENRICHED_COLUMNS,
     RIDE_NUMERIC,
@@ -31,6 +30,8 @@ from fareline.operators.decode import (
     decode_rides,
     decode_weather,
     enriched_score,
+    good_ride,
+    select_where,
 )
 from fareline.operators.running import running_max_before
 from fareline.operators.sizing import materialize
@@ -160,18 +161,17 @@ def topic_lateness_report(
 
 def _typed_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rides whose record has six fields, four coordinates and a whole passenger count."""
-    rides = _distinct(spark, tables_dir, "ride_topic").withColumn("_f", split_fields(F.col("value")))
-    ok = (F.size("_f") == 6) & is_whole_number(field(F.col("_f"), 6))
-    for pos in range(2, 6):
-        ok = ok & is_number(field(F.col("_f"), pos))
-    typed = rides.where(ok).select(
+    rides = _distinct(spark, tables_dir, "ride_topic").where(good_ride(F.col("value")))
+    fields = rides.select("seq", split_fields(F.col("value")).alias("_f"))
+    typed = fields.select(
         "seq",
         field(F.col("_f"), 1).alias("ride_id"),
-        *[as_double(field(F.col("_f"), pos)).alias(RIDE_NUMERIC[pos - 2]) for pos in range(2, 6)],
-        trim_space(field(F.col("_f"), 6)).try_cast("long").alias("passenger_count"),
+        *[trim_space(field(F.col("_f"), pos)).try_cast("double").alias(RIDE_NUMERIC[pos - 2]) for pos in range(2, 6)],
+        F.when(is_whole_number(field(F.col("_f"), 6)), trim_space(field(F.col("_f"), 6)).try_cast("long")).alias("passenger_count"),
     )
     # Numbers too large to hold have no wire text, so such rides are no typed rides.
-    return typed.where(ride_wire_text().isNotNull())
+    held = is_finite(*[F.col(c) for c in RIDE_NUMERIC[:4]]) & F.col("passenger_count").isNotNull()
+    return select_where(typed, held, *[F.col(c) for c in typed.columns])
 
 
 def ride_wire_text() -> F.Column:
@@ -217,14 +217,14 @@ def keyed_topic_write(spark: SparkSession, tables_dir: str, topic_dir: str | Non
     ``source_seq, key, ts, value``."""
     topic_dir = topic_dir or f"{job_folder(spark, 'keyed_topic_write')}/topic"
     observations = decode_weather(_distinct(spark, tables_dir, "weather_topic")).where(
-        F.col("key").isNotNull() & (F.col("kind") == "ok")
+        F.col("key").isNotNull() & (F.col("kind") == "ok") & is_finite(F.col("temp_k"), F.col("pressure"), F.col("humidity"))
     )
     records = observations.select(
         F.col("seq").alias("source_seq"),
         "key",
         "ts",
         weather_wire_text(F.col("temp_k"), F.col("pressure"), F.col("humidity")).alias("value"),
-    ).where(F.col("value").isNotNull())
+    )
     (
         records.repartition("key")
         .sortWithinPartitions("key", "ts", "source_seq")
@@ -278,7 +278,8 @@ def fare_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fare records for scorable enriched records, keeping the key: ``seq, key, value,
     fare`` with the fare also as exact decimal text."""
     decoded = _scorable(spark, tables_dir).where("ok")
-    fare = scoring.clip_fare(enriched_score(decoded))
-    return decoded.select("seq", "key", fare.alias("fare")).select(
-        "seq", "key", decimal_text(F.col("fare")).alias("value"), "fare"
-    ).where(F.col("value").isNotNull())
+    scored = decoded.select("seq", "key", enriched_score(decoded).alias("score"))
+    # Only a score that is no number or above all numbers has no text; below them it is 0.0.
+    fare = scoring.clip_fare(F.col("score")).alias("fare")
+    priced = select_where(scored, F.col("score") < float("inf"), F.col("seq"), F.col("key"), fare)
+    return priced.select("seq", "key", decimal_text(F.col("fare")).alias("value"), "fare")

@@ -5,10 +5,12 @@ Responses are counted once per ``response_id`` (rows sharing it are landed copie
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareline.functions.text import is_finite
 from fareline.operators import weather as W
+from fareline.operators.decode import select_where
 from fareline.operators.sizing import materialize
 from fareline.plans.records import weather_wire_text
 from fareline.session import job_folder
@@ -67,18 +69,18 @@ def filter_failed_weather(
     return parsed.select("response_id", F.col("reason").isNull().alias("accepted"), "reason")
 
 
+def _finite() -> Column:
+    """False for numbers such as 1e999, which are read as infinite and have no wire text."""
+    return is_finite(F.col("temp_k"), F.col("pressure"), F.col("humidity"))
+
+
 def observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usable responses as keyed observations with their wire text."""
-    parsed = W.with_observation(_responses(spark, tables_dir)).where(F.col("reason").isNull())
-    return parsed.select(
-        "response_id",
-        "ts",
-        F.col("city").alias("key"),
-        "temp_k",
-        "pressure",
-        "humidity",
-        weather_wire_text(F.col("temp_k"), F.col("pressure"), F.col("humidity")).alias("value"),
-    ).where(F.col("value").isNotNull())
+    parsed = W.with_observation(_responses(spark, tables_dir))
+    numbers = [F.col(c) for c in ("temp_k", "pressure", "humidity")]
+    columns = [F.col("response_id"), F.col("ts"), F.col("city").alias("key"), *numbers]
+    usable = select_where(parsed, F.col("reason").isNull() & _finite(), *columns)
+    return usable.withColumn("value", weather_wire_text(*numbers))
 
 
 def encode_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,13 +97,16 @@ def weather_provider_ingest(
 ) -> DataFrame:
     """Publish usable responses as weather records keyed by city.
 
-    Rejected responses go to ``rejects_dir`` with their reason; observations are
+    Rejected responses go to ``rejects_dir`` with their reason (``not_finite`` for numbers too
+    large to read), so that every response is either published or rejected; observations are
     appended to ``topic_dir`` with every city in one partition, in ``ts`` order (both
     default to fresh folders under the checkpoint root). Returns
     ``response_id, ts, key, temp_k, pressure, humidity, value``.
     """
     folder = job_folder(spark, "weather_provider_ingest")
-    parsed = W.with_observation(_responses(spark, tables_dir)).persist()
+    read = W.with_observation(_responses(spark, tables_dir))
+    reason = F.when(F.col("reason").isNull() & ~_finite(), F.lit("not_finite")).otherwise(F.col("reason"))
+    parsed = read.withColumn("reason", reason).persist()
     parsed.where(F.col("reason").isNotNull()).drop("temp_k", "pressure", "humidity").write.mode(
         "append"
     ).parquet(rejects_dir or f"{folder}/rejects")
@@ -113,7 +118,7 @@ def weather_provider_ingest(
         "pressure",
         "humidity",
         weather_wire_text(F.col("temp_k"), F.col("pressure"), F.col("humidity")).alias("value"),
-    ).where(F.col("value").isNotNull())
+    )
     target = topic_dir or f"{folder}/topic"
     (
         published.repartition("key")

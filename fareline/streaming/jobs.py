@@ -17,9 +17,10 @@ from pyspark.sql import types as T
 
 from fareline.functions.fields import as_double, field, split_fields
 from fareline.functions.scoring import clip_fare, kelvin_to_celsius, linear_score
-from fareline.functions.text import decimal_text
+from fareline.functions.text import decimal_text, is_finite
 from fareline.operators import model as M
 from fareline.operators.decode import (
+    ENRICHED_COLUMNS,
     decode_enriched,
     decode_rides,
     enriched_score,
@@ -257,12 +258,20 @@ def fare_scoring_job(
     log_sink: TextLogSink,
     checkpoint: str,
     available_now: bool = True,
+    finite_inputs: bool = False,
 ):
     """Score each enriched record with the fixed model: fares (with their exact text) to
     the fares topic under the input key, unscorable records with a reason to rejects,
-    and one audit line per fare."""
+    and one audit line per fare. With ``finite_inputs``, records that hold a number too large
+    to read are rejected as ``not_finite`` even if their fare would be floored at zero."""
     decoded = decode_enriched(distinct_records(stream.where(F.col("value").isNotNull())))
     fare = clip_fare(enriched_score(decoded))
+    inputs = is_finite(*[F.col(c) for c in ENRICHED_COLUMNS if c != "pressure"])
+    reason = (
+        F.when(F.col("reason").isNotNull(), F.col("reason"))
+        .when(F.lit(finite_inputs) & ~inputs, F.lit("not_finite"))
+        .when(~is_finite(fare), F.lit("no_fare"))
+    )
     out = decoded.select(
         "seq",
         "key",
@@ -270,7 +279,7 @@ def fare_scoring_job(
         fare.alias("fare"),
         decimal_text(fare).alias("fare_text"),
         F.col("value").alias("record"),
-        F.when(F.col("reason").isNull() & decimal_text(fare).isNull(), "no_fare").otherwise(F.col("reason")).alias("reason"),
+        reason.alias("reason"),
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -59,6 +59,7 @@ def start_fare_services(
         TextLogSink(f"{folder}/fares-log"),
         f"{folder}/progress/scoring",
         available_now=False,
+        finite_inputs=True,
     )
     return [enrichment, scoring]
 

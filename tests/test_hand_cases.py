@@ -16,9 +16,9 @@ from fareline.operators.changelog import latest_per_key, newest_per_key
 from fareline.operators.decode import decode_enriched, decode_rides, decode_weather, enriched_fare
 from fareline.operators import weather as W
 from fareline.operators.lifecycle import check_ride_ids
-from fareline.plans import records
+from fareline.plans import records, weather
 from fareline.plans.training import read_training
-from fareline.schemas import ENVELOPE, FARE_TRAINING
+from fareline.schemas import ENVELOPE, FARE_TRAINING, WEATHER_RESPONSES
 from fareline.streaming import jobs
 
 FARE_CASES = [
@@ -324,7 +324,7 @@ def test_numbers_without_wire_text_are_null(spark):
     row = spark.range(1).select(
         decimal_text(F.lit(float("inf"))), decimal_text(F.lit(float("nan"))), integer_text(F.lit(1e30)), integer_text(F.lit(1012.7))
     ).first()
-    assert list(row) == [None, None, None, "1012"]
+    assert list(row) == [None, None, "1" + "0" * 30, "1012"]
 
 
 def test_a_record_with_huge_numbers_stops_no_job(spark, tmp_path):
@@ -342,12 +342,39 @@ def test_a_record_with_huge_numbers_stops_no_job(spark, tmp_path):
     unkeyed = records.unkeyed_topic_write(spark, folder).collect()
     assert [(r.source_seq, r.key, r.value) for r in unkeyed] == [(1, None, "r|1.0|2.0|3.0|4.0|5")]
     keyed = records.keyed_topic_write(spark, folder).collect()
-    assert [(r.source_seq, r.key, r.value) for r in keyed] == [(1, "NY", "|280.0|1000|50")]
+    whole = "|280.0|1" + "0" * 30 + "|50"
+    assert [(r.source_seq, r.key, r.value) for r in keyed] == [(1, "NY", "|280.0|1000|50"), (2, "NY", whole)]
     finite = {r.seq for r in records.fare_records(spark, folder).collect()}
     assert finite == {r.seq for r in jobs.fare_scoring_stream(spark, folder).collect()}
     assert 1 in finite
 
 
+def test_every_response_is_published_or_rejected(spark, tmp_path):
+    # Responses made up for the test: ordinary, huge and infinite pressures, and an error.
+    body = '{"main": {"temp": 280.5, "pressure": %s, "humidity": 50}}'
+    bodies = [body % "1012.7", body % "1e30", body % "1e999", "<html>"]
+    rows = [(i, dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc), "NY", 200, "application/json", b) for i, b in enumerate(bodies)]
+    spark.createDataFrame(rows, WEATHER_RESPONSES).write.parquet(f"{tmp_path}/weather_responses.parquet")
+    published = weather.weather_provider_ingest(spark, str(tmp_path), rejects_dir=f"{tmp_path}/rejects")
+    expected = {0: "|280.5|1012|50", 1: "|280.5|1" + "0" * 30 + "|50"}
+    assert {r.response_id: r.value for r in published.collect()} == expected
+    assert {r.response_id: r.value for r in weather.encode_weather(spark, str(tmp_path)).collect()} == expected
+    rejects = spark.read.parquet(f"{tmp_path}/rejects").collect()
+    assert {r.response_id: r.reason for r in rejects} == {2: "not_finite", 3: "bad_body"}
+
+
+def test_keyed_topic_keeps_each_city_together_in_time_order(spark, tmp_path):
+    # Records made up for the test, landed in no order.
+    rows = [(s, (s * 7) % 40, "abc"[s % 3], f"|{s}.5|1000|50") for s in range(60)]
+    _envelope(spark, rows).repartition(6).write.parquet(f"{tmp_path}/weather_topic.parquet")
+    written = records.keyed_topic_write(spark, str(tmp_path)).withColumn("file", F.input_file_name()).collect()
+    assert sorted(r.source_seq for r in written) == list(range(60))
+    for key in "abc":
+        own = [r for r in written if r.key == key]
+        assert len({r.file for r in own}) == 1
+        assert [(r.ts, r.source_seq) for r in own] == sorted((r.ts, r.source_seq) for r in own)
+
+
 def test_ride_id_parts_are_plain_digits(spark):
     log = spark.createDataFrame([("Ann", "ann-5-7"), ("Ann", "ann-5\n-7"), ("Ann", "ann-5-7\n")], "driver string, ride_id string")
     assert [r.conforms for r in check_ride_ids(log).collect()] == [True, False, False]

@@ -54,3 +54,13 @@ def test_asof_join_shuffles_rides_once(spark, data_root):
     plan = _plan(enrichment.fare_predictions(spark, os.path.join(data_root, "sf0.001")))
     assert len(re.findall(r"\(\d+\) Exchange\n", plan)) == 1
     assert "_salt" in plan
+
+
+@pytest.mark.parametrize(
+    "job, most", [(records.fare_records, 9), (records.encode_rides, 2), (weather.encode_weather, 4)], ids=lambda j: getattr(j, "__name__", "")
+)
+def test_records_are_not_read_again_for_a_filter(spark, data_root, job, most):
+    """Each pattern is matched once per field, and JSON is read once per use."""
+    plan = job(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") <= most
+    assert plan.count("from_json") <= 11
