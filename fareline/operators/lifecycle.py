@@ -9,10 +9,11 @@ combine keeps even a hot pair to one row per input partition in the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.functions.fields import trim_space
+from fareline.operators.running import running_sums
 
 # Lifecycle actions that count, after trimming and lower-casing.
 REGISTER = "register"
@@ -73,3 +74,28 @@ def check_ride_ids(log: DataFrame) -> DataFrame:
         composed.alias("composed"),
         F.coalesce(composed == F.col("ride_id"), F.lit(False)).alias("conforms"),
     )
+
+
+def peaks(log: DataFrame, block_size: int = 1_000_000) -> DataFrame:
+    """``driver, most_rides, peak_seq, peak_ts``: the greatest number of a driver's rides active
+    at once and the entry that first brought it. Entries take effect in the order of ``seq``.
+
+    Only entries that start or end a ride change the number, which is decided ride by ride.
+    The changes of a driver are then added up in blocks of ``seq``.
+    """
+    entries = log.select("driver", "ride_id", "seq", "ts", normalized_action(F.col("action")).alias("a"))
+    entries = entries.where(F.col("ride_id").isNotNull() & F.col("a").isin(REGISTER, END))
+    before = F.coalesce(F.lag("a").over(Window.partitionBy("driver", "ride_id").orderBy("seq")), F.lit(END))
+    changes = entries.withColumn("before", before).where("a <> before")
+    step = F.when(F.col("a") == REGISTER, 1).otherwise(-1)
+    active_now = running_sums(
+        changes.select("driver", "seq", "ts", step.alias("step")),
+        ["driver"],
+        F.floor(F.col("seq") / block_size),
+        ["seq"],
+        {"rides": F.col("step")},
+    )
+    best = F.max(F.struct("rides", -F.col("seq"), "ts")).alias("best")
+    return active_now.groupBy("driver").agg(best).select(
+        "driver", F.col("best.rides").alias("most_rides"), (-F.col("best.col2")).alias("peak_seq"), F.col("best.ts").alias("peak_ts")
+    )

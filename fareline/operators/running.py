@@ -1,4 +1,4 @@
-"""Running maximum along a sequence without a window over a whole group.
+"""Running maximum and sums along a sequence without a window over a whole group.
 
 ``running_max_before`` gives every row the greatest value among rows of its group with
 a smaller order key. A window partitioned by the group alone would put a large group
@@ -10,7 +10,7 @@ and the running maximum inside each block is a window over the block only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -51,3 +51,21 @@ def running_max_before(
         )
         .drop("_block", "_inner", "_carry")
     )
+
+
+def running_sums(df: DataFrame, groups: list[str], block: Column, order: list[str], sums: dict[str, Column]) -> DataFrame:
+    """``df`` plus, for each name in ``sums``, the sum of its column over the rows of the same
+    ``groups`` up to and including each row, in the order of ``order``.
+
+    ``block`` cuts a group into stretches of that order (it never falls along it), each of which
+    a task of its own adds up; ``order`` has no ties.
+    """
+    blocked = df.select("*", block.alias("_block"), *[c.alias(f"_{name}") for name, c in sums.items()])
+    totals = blocked.groupBy(*groups, "_block").agg(*[F.sum(f"_{name}").alias(f"_{name}") for name in sums])
+    earlier = Window.partitionBy(*groups).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(*groups, "_block", *[F.sum(f"_{name}").over(earlier).alias(f"_before_{name}") for name in sums])
+    inside = Window.partitionBy(*groups, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = blocked.select("*", *[F.sum(f"_{name}").over(inside).alias(name) for name in sums])
+    joined = summed.join(carry, [*groups, "_block"])
+    zero = F.lit(0)
+    return joined.select(*df.columns, *[(F.col(name) + F.coalesce(f"_before_{name}", zero)).alias(name) for name in sums])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.operators.lifecycle import active, check_ride_ids, first_registrations
+from fareline.operators.lifecycle import active, check_ride_ids, first_registrations, peaks
 from fareline.sources.tables import once_per, read_table
 
 
@@ -26,3 +26,9 @@ def compose_ride_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("ride_id").isNotNull()
     )
     return check_ride_ids(log).select("seq", "slot", "n", "composed", "conforms")
+
+
+def driver_peak_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each driver had the most rides active at once, and how many:
+    ``driver, most_rides, peak_seq, peak_ts``."""
+    return peaks(once_per(read_table(spark, tables_dir, "ride_lifecycle"), "seq"))

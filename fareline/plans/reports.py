@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.operators.decode import good_weather
 from fareline.operators.lifecycle import active, normalized_action
 from fareline.operators.running import running_max_before
 from fareline.plans.enrichment import city_fare_predictions
+from fareline.session import job_folder
 from fareline.sources.tables import once_per, read_table
 
 
@@ -85,3 +86,39 @@ def weather_gaps_by_city(spark: SparkSession, tables_dir: str, block_days: int =
         F.coalesce(F.max((F.col("_us") - F.col("_prior")) / F.lit(1_000_000.0)), F.lit(0.0)).alias("max_gap_s")
     )
     return per_key.join(gaps, "key").select("key", "records", "first_ts", "last_ts", "max_gap_s")
+
+
+# Size of a daily summary of fares: about 25 KB at most, and ranks within 0.4% of the right ones.
+SKETCH_K = 1000
+QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+
+
+def daily_fare_summaries(fares: DataFrame) -> DataFrame:
+    """``key, day, rides, summary``: the fares of every key and UTC day as a quantile sketch,
+    whose size doesn't grow with their number. Combined before the shuffle."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("ts") / 86400).cast("int"))
+    return fares.groupBy("key", day.alias("day")).agg(
+        F.count("fare").alias("rides"), F.kll_sketch_agg_double("fare", SKETCH_K).alias("summary")
+    )
+
+
+def quantiles_by(summaries: DataFrame, *period: Column) -> DataFrame:
+    """``key``, the columns of ``period``, ``rides`` and the fare's ``p50, p90, p99`` of any
+    periods made of whole days, from the stored daily summaries alone."""
+    merged = summaries.groupBy("key", *period).agg(
+        F.sum("rides").alias("rides"), F.kll_merge_agg_double("summary", SKETCH_K).alias("_all")
+    )
+    found = [F.kll_sketch_get_quantile_double("_all", F.lit(q)).alias(name) for name, q in QUANTILES.items()]
+    return merged.select("*", *found).drop("_all")
+
+
+def fare_quantiles(spark: SparkSession, tables_dir: str, summary_dir: str | None = None) -> DataFrame:
+    """Fare quantiles per city and week (from Monday): ``key, week_start, rides, p50, p90, p99``.
+
+    The daily summaries they are merged from are written to ``summary_dir``, by default a fresh
+    folder of the job, and serve any other period as well.
+    """
+    path = summary_dir or f"{job_folder(spark, 'fare_quantiles')}/days"
+    daily_fare_summaries(city_fare_predictions(spark, tables_dir)).write.parquet(path)
+    week = F.date_trunc("week", F.col("day")).cast("date").alias("week_start")
+    return quantiles_by(spark.read.parquet(path), week)

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from fareline.functions.scoring import clip_fare, linear_score
 from fareline.operators import model as M
+from fareline.operators.moments import FareModelStore
 from fareline.plans.records import feature_frame
 from fareline.schemas import FARE_TRAINING, FEATURES, LABEL, TRAINING_RENAMES
 from fareline.session import job_folder
@@ -178,3 +179,18 @@ def fare_model_training(
         F.lit(bool(params["fitIntercept"])).alias("fit_intercept"),
         F.lit(rmse).cast(T.DoubleType()).alias("validation_rmse"),
     )
+
+
+def fare_model_refresh(spark: SparkSession, folder: str, changes: list[tuple[str, DataFrame | None]]) -> DataFrame:
+    """The fare model after each of ``changes`` to the exports stored in ``folder``:
+    ``step, term, weight``. A change names an export and gives its rows to add it, or None to
+    withdraw it; the other exports aren't read."""
+    store = FareModelStore(spark, folder)
+    found = []
+    for step, (export, rows) in enumerate(changes, 1):
+        if rows is None:
+            store.withdraw(export)
+        else:
+            store.add(export, rows)
+        found += [(step, term, weight) for term, weight in store.weights().items()]
+    return spark.createDataFrame(found, "step int, term string, weight double")

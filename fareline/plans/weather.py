@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from fareline.functions.text import is_finite
 from fareline.operators import weather as W
-from fareline.operators.decode import select_where
+from fareline.operators.decode import decode_weather, select_where
+from fareline.operators.shifts import level_shifts
 from fareline.operators.sizing import materialize
 from fareline.plans.records import weather_wire_text
 from fareline.session import job_folder
@@ -155,3 +156,18 @@ def weather_coverage_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("rejected", F.lit(0)).cast("long").alias("rejected"),
         "last_usable_ts",
     )
+
+
+def weather_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each city's temperature, pressure and humidity most clearly moved to another level:
+    ``key, reading, observations, shift_seq, shift_ts, mean_before, mean_after, strength``.
+    Readings too large to hold are left out."""
+    topic = once_per(read_table(spark, tables_dir, "weather_topic"), "seq")
+    observed = decode_weather(topic).where((F.col("kind") == "ok") & F.col("key").isNotNull())
+    names = ("temp_k", "pressure", "humidity")
+    each = F.inline(F.array(*[F.struct(F.lit(n).alias("reading"), F.col(n).alias("x")) for n in names]))
+    readings = observed.select("key", "seq", "ts", each).where(is_finite(F.col("x")))
+    found = level_shifts(readings, ["key", "reading"], ["ts", "seq"], F.to_date("ts"))
+    return found.withColumnsRenamed({"seq": "shift_seq", "ts": "shift_ts"}).select(
+        "key", "reading", "observations", "shift_seq", "shift_ts", "mean_before", "mean_after", "strength"
+    )

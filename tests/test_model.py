@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fareline.functions.scoring import clip_fare, linear_score
 from fareline.operators import model as M
+from fareline.operators.moments import FareModelStore
 from fareline.plans import records, training
 from fareline.schemas import FARE_TRAINING, FEATURES, LABEL, TRAINING_RENAMES
 from fareline.session import job_folder
@@ -187,3 +188,30 @@ def test_training_reports_its_input(spark, tables_dir):
     report = spark.read.json(path).first()
     assert report.set_aside == table.count() - complete
     assert report.columns.startswith("fare_amount double, ")
+
+
+def test_refreshed_model_equals_one_fitted_from_scratch(spark, tables_dir, tmp_path):
+    rows = spark.read.schema(FARE_TRAINING).parquet(os.path.join(tables_dir, "fare_training.parquet"))
+    pdf, store = _complete_pandas(tables_dir), FareModelStore(spark, str(tmp_path / "store"))
+
+    def check(part):
+        w, b = ridge_closed_form(part)
+        np.testing.assert_allclose(list(store.weights().values()), [*w, b], rtol=1e-9, atol=1e-11)
+
+    with pytest.raises(ValueError):
+        store.weights()
+    store.add("cold", rows.where("temp < 10"))
+    check(pdf[pdf.temp < 10])
+    before = store.weights()
+    store.add("warm", rows.where("temp >= 10"))
+    check(pdf)
+    fitted = {r.term: r.weight for r in training.model_coefficients(spark, tables_dir).collect()}
+    assert store.weights() == pytest.approx(fitted, rel=1e-6)
+    with pytest.raises(ValueError):
+        store.add("warm", rows)
+    store.withdraw("warm")
+    assert FareModelStore(spark, str(tmp_path / "store")).weights() == before
+    with pytest.raises(ValueError):
+        store.withdraw("warm")
+    store.add("none", rows.limit(0))
+    assert store.weights() == before
