@@ -39,62 +39,66 @@ _LETTERS = bytes(b | 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 el
 _STRIPES = "lang string, term string, counts array<struct<source:string,n:bigint>>"
 
 
-def term_counts(text: bytes) -> Counter:
+def term_counts(text: bytes, piece_bytes: int = PIECE_BYTES) -> Counter:
     """How often each term occurs in a UTF-8 text."""
     found, start = Counter(), 0
     plain = text.translate(_LETTERS)
     while start < len(plain):
-        end = plain.find(b" ", start + PIECE_BYTES)
+        end = plain.find(b" ", start + piece_bytes)
         end = len(plain) if end < 0 else end
         found.update(plain[start:end].split())
         start = end
     return found
 
 
-def _stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _stripes(most_entries: int):
     """Stripes of a task's documents. The entry without a source counts documents, and the
     empty term stands for the documents themselves."""
-    held: defaultdict = defaultdict(Counter)
-    entries = 0
-
-    def sent() -> Iterator[pa.RecordBatch]:
-        stripes = list(held.items())
-        for k in range(0, len(stripes), 20_000):
-            part = stripes[k : k + 20_000]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([lang for (lang, _), _ in part], pa.string()),
-                    pa.array([term.decode() for (_, term), _ in part], pa.string()),
-                    pa.array(
-                        [[{"source": s, "n": n} for s, n in counts.items()] for _, counts in part],
-                        pa.list_(pa.struct([("source", pa.string()), ("n", pa.int64())])),
-                    ),
-                ],
-                names=["lang", "term", "counts"],
-            )
-
-    for batch in batches:
-        for text, lang, source in zip(*batch.columns):
-            lang, source = lang.as_py(), source.as_py()
-            found = term_counts(text.as_py().encode())
-            found[b""] = 1
-            for term, n in found.items():
-                stripe = held[lang, term]
-                entries -= len(stripe)
-                stripe[None] += 1
-                stripe[source] += n
-                entries += len(stripe)
-            if entries > HELD:
-                yield from sent()
-                held.clear()
-                entries = 0
-    yield from sent()
-
-
-def merged_stripes(docs: DataFrame) -> DataFrame:
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: defaultdict = defaultdict(Counter)
+        entries = 0
+
+        def sent() -> Iterator[pa.RecordBatch]:
+            stripes = list(held.items())
+            for k in range(0, len(stripes), 20_000):
+                part = stripes[k : k + 20_000]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array([lang for (lang, _), _ in part], pa.string()),
+                        pa.array([term.decode() for (_, term), _ in part], pa.string()),
+                        pa.array(
+                            [[{"source": s, "n": n} for s, n in counts.items()] for _, counts in part],
+                            pa.list_(pa.struct([("source", pa.string()), ("n", pa.int64())])),
+                        ),
+                    ],
+                    names=["lang", "term", "counts"],
+                )
+
+        for batch in batches:
+            for text, lang, source in zip(*batch.columns):
+                lang, source = lang.as_py(), source.as_py()
+                found = term_counts(text.as_py().encode())
+                found[b""] = 1
+                for term, n in found.items():
+                    stripe = held[lang, term]
+                    entries -= len(stripe)
+                    stripe[None] += 1
+                    stripe[source] += n
+                    entries += len(stripe)
+                if entries > most_entries:
+                    yield from sent()
+                    held.clear()
+                    entries = 0
+        yield from sent()
+
+    return fold
+
+
+def merged_stripes(docs: DataFrame, held: int = HELD) -> DataFrame:
     """``lang, term, n_docs, counts``: one stripe for every language and term."""
     text = [F.coalesce(c, F.lit("")).alias(c) for c in ("text", "lang", "source")]
-    parts = docs.select(*text).mapInArrow(_stripes, _STRIPES).repartition("lang", "term")
+    parts = docs.select(*text).mapInArrow(_stripes(held), _STRIPES).repartition("lang", "term")
     single = parts.select("lang", "term", F.inline("counts")).groupBy("lang", "term", "source").agg(F.sum("n").alias("n"))
     return single.groupBy("lang", "term").agg(
         F.max(F.when(F.col("source").isNull(), F.col("n"))).alias("n_docs"),
@@ -152,7 +156,9 @@ def _block_divergences(top: int):
     return compute
 
 
-def source_divergences(docs: DataFrame, min_docs: int = MIN_DOCS, top: int = TOP_TERMS) -> DataFrame:
+def source_divergences(
+    docs: DataFrame, min_docs: int = MIN_DOCS, top: int = TOP_TERMS, held: int = HELD
+) -> DataFrame:
     """``lang, source, part, item, value, rank`` for every language and source of ``docs``.
 
     Part ``pair``: every other source of the language and how far the two are apart, over all
@@ -163,10 +169,10 @@ def source_divergences(docs: DataFrame, min_docs: int = MIN_DOCS, top: int = TOP
     A null text, language or source counts as an empty one. Repeated rows count as often as
     they occur. Sources without any term take part; a language with a single source has no
     pairs. An empty table gives no rows. The sources of one language must fit a task: the
-    result has a row for every two of them.
+    result has a row for every two of them. ``held`` bounds the entries in a task's memory.
     """
     stripes = materialize(
-        merged_stripes(docs).where((F.col("n_docs") >= min_docs) | (F.col("term") == "")), "stripes"
+        merged_stripes(docs, held).where((F.col("n_docs") >= min_docs) | (F.col("term") == "")), "stripes"
     )
     kept = stripes.where("term <> ''")
     totals = kept.select("lang", F.inline("counts")).groupBy("lang", "source").agg(F.sum("n").alias("total"))
