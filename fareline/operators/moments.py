@@ -64,7 +64,7 @@ class FareModelStore:
         return self.table.newest(self.spark).where("held")
 
     def _change(self, export: str, stored: DataFrame, held: bool) -> None:
-        number = max(self.table.changes.batches(self.spark), default=-1) + 1
+        number = self.table.batches(self.spark)
         self.table.apply(stored.withColumns({"export": F.lit(export), "seq": F.lit(number).cast("long"), "held": F.lit(held)}), number)
 
     def add(self, export: str, rows: DataFrame) -> None:

@@ -8,8 +8,6 @@ and records count at their own place however late they arrive.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,39 +25,7 @@ from fareline.streaming.io import (
     run_to_end,
     start_foreach_batch,
 )
-
-# After so many batches the stored pieces are merged into one snapshot.
-COMPACT_EVERY = 50
-
-
-class MergedTable:
-    """Pieces of ``schema`` stored under ``path`` and put together by ``merge`` on reading.
-
-    ``merge`` takes and gives rows of ``schema``, in any number of steps and any order. Every
-    ``COMPACT_EVERY`` batches all pieces so far are merged and written as a snapshot, from
-    which later reads start.
-    """
-
-    def __init__(self, path: str, schema: str, merge: Callable[[DataFrame], DataFrame]):
-        fields = T._parse_datatype_string(schema)
-        self.merge = merge
-        self.pieces = BatchFolderSink(f"{path.rstrip('/')}/pieces", fields)
-        self.snapshots = BatchFolderSink(f"{path.rstrip('/')}/snapshots", fields)
-
-    def add(self, pieces: DataFrame, batch_id: int) -> None:
-        """Store the pieces of a batch; again with the same number, nothing changes."""
-        self.pieces.write(self.merge(pieces).select(*self.pieces.schema.names), batch_id)
-        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
-            self.snapshots.write(self.read(pieces.sparkSession, batch_id), batch_id)
-
-    def read(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
-        """All rows after batch ``upto``, by default the last one."""
-        done = [b for b in self.snapshots.batches(spark) if upto is None or b < upto]
-        start = max(done, default=-1)
-        new = self.pieces.read(spark, lambda b: b > start and (upto is None or b <= upto))
-        stored = new.unionByName(self.snapshots.read_batch(spark, start)).drop("batch_id")
-        return self.merge(stored).select(*self.pieces.schema.names)
-
+from fareline.streaming.tables import MergedTable
 
 # --- log positions that never landed ---------------------------------------------------
 

@@ -115,16 +115,17 @@ class BatchFolderSink:
         self.schema = schema
         self.fmt = fmt
 
-    def batches(self, spark: SparkSession, batch_id: int | str = "*") -> dict[int, str]:
-        """The folder of a finished attempt for every batch that has one, or for one batch only,
-        which looks into that batch's folder alone."""
-        marker = spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/batch_id={batch_id}/attempt=*/_SUCCESS")
+    def batches(self, spark: SparkSession, wanted: list[int] | None = None) -> dict[int, str]:
+        """The folder of a finished attempt for every batch that has one, or for those ``wanted``,
+        which looks into their folders alone."""
+        which = "*" if wanted is None else "{" + ",".join(map(str, wanted)) + "}"
+        marker = spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/batch_id={which}/attempt=*/_SUCCESS")
         files = marker.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marker)
         folders = sorted((str(f.getPath().getParent()) for f in files or []), reverse=True)
         return {int(re.search(r"/batch_id=(-?\d+)/attempt=[^/]+$", f)[1]): f for f in folders}
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        if not self.batches(df.sparkSession, batch_id):
+        if not self.batches(df.sparkSession, [batch_id]):
             df.write.format(self.fmt).save(f"{self.path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
     def read(self, spark: SparkSession, wanted: Callable[[int], bool] = lambda batch_id: True) -> DataFrame:
@@ -132,7 +133,11 @@ class BatchFolderSink:
 
     def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """The rows of one batch, none if it isn't written."""
-        return self._load(spark, list(self.batches(spark, batch_id).values()))
+        return self._load(spark, list(self.batches(spark, [batch_id]).values()))
+
+    def read_batches(self, spark: SparkSession, wanted: list[int]) -> DataFrame:
+        """The rows of the batches ``wanted``, as far as they are written."""
+        return self._load(spark, list(self.batches(spark, wanted).values())).drop("batch_id")
 
     def _load(self, spark: SparkSession, folders: list[str]) -> DataFrame:
         columns = [*self.schema.names, "batch_id"]

@@ -42,7 +42,7 @@ from fareline.streaming.io import (
     run_to_end,
     start_foreach_batch,
 )
-from fareline.streaming.tables import KeyedTable
+from fareline.streaming.tables import History, KeyedTable
 
 
 def _topic(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -355,19 +355,6 @@ JOINED_SINK_SCHEMA = (
 )
 
 
-def weather_for(rides: DataFrame, history: DataFrame) -> DataFrame:
-    """The part of a weather history that can matter to these rides: records between the
-    first and the last ride, and the last record of each key before that."""
-    first, last = rides.agg(F.min("ts"), F.max("ts")).first()
-    if first is None:
-        return history.limit(0)
-    before = history.where(F.col("ts") < F.lit(first)).groupBy("key").agg(
-        F.max_by(F.struct("seq", "ts", "value"), F.struct("ts", "seq")).alias("_w")
-    )
-    between = history.where((F.col("ts") >= F.lit(first)) & (F.col("ts") <= F.lit(last)))
-    return between.select("seq", "key", "ts", "value").unionByName(before.select("_w.seq", "key", "_w.ts", "_w.value"))
-
-
 def weather_join_job(
     rides: DataFrame,
     weather: DataFrame,
@@ -378,23 +365,22 @@ def weather_join_job(
     """Hand each micro-batch's rides, joined with the weather of their key current at their
     time, to ``handle``.
 
-    Both streams have ``seq, key, ts, value``. Weather is appended to a history folder
-    beside the checkpoint and never expires, so a ride meets the weather of its own time
-    however late it lands. The join is the batch as-of join, which splits a hot key over
+    Both streams have ``seq, key, ts, value``. Weather is appended to a history beside the
+    checkpoint and never expires, so a ride meets the weather of its own time however late it
+    lands. A batch reads the days of its rides and the last record of each key before them. The join is the batch as-of join, which splits a hot key over
     tasks. Weather that lands after a ride was joined does not revise it.
     """
     side = lambda stream, name: stream.where(F.col("key").isNotNull()).select(
         F.lit(name).alias("side"), "seq", "key", "ts", "value"
     )
     both = side(rides.where(F.col("value").isNotNull()), "ride").unionByName(side(weather, "weather"))
-    history = BatchFolderSink(f"{checkpoint}-weather", both.drop("side").schema)
+    history = History(f"{checkpoint}-weather", both.drop("side").schema)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        history.write(batch.where("side = 'weather'").drop("side"), batch_id)
+        history.add(batch.where("side = 'weather'").drop("side"), batch_id)
         new = batch.where("side = 'ride'").drop("side")
-        known = history.read(batch.sparkSession, lambda b: b <= batch_id)
-        joined = joined_rides(new, weather_for(new, known)).drop("weather_ts").persist()
+        joined = joined_rides(new, history.around(new, batch_id)).drop("weather_ts").persist()
         handle(joined, batch_id)
         joined.unpersist()
         batch.unpersist()

@@ -62,8 +62,7 @@ def plain_shifts(entries, pause=8):
     return out
 
 
-def test_late_entries_join_shifts_across_restarts(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(intervals, "COMPACT_EVERY", 2)
+def test_late_entries_join_shifts_across_restarts(spark, tmp_path):
     rng = random.Random(5)
     hours = [0, 8, 16.001, 30, 37, 46, 46, 54.0, 100]
     entries = [
@@ -72,6 +71,7 @@ def test_late_entries_join_shifts_across_restarts(spark, tmp_path, monkeypatch):
     ]
     rng.shuffle(entries)
     table = intervals.shift_table(str(tmp_path / "shifts"))
+    table.block = 2
     for k in range(5):
         land(spark, [*entries[k::5], *entries[:3]], RIDE_LIFECYCLE, tmp_path / "log")
         stream = read_topic_stream(spark, str(tmp_path / "log"), RIDE_LIFECYCLE)

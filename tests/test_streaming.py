@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import uuid
 
 import pytest
@@ -19,7 +20,7 @@ from fareline.session import checkpoint_root
 from fareline.sources.tables import read_table
 from fareline.streaming import jobs
 from fareline.streaming.io import BatchFolderSink, TextLogSink, read_topic_stream, run_to_end
-from fareline.streaming.tables import KeyedTable
+from fareline.streaming.tables import History, KeyedTable, MergedTable
 
 
 def _folder(spark, name):
@@ -122,10 +123,10 @@ def test_old_batches_applied_again_and_deletions_hold(spark):
     table.apply(_envelope(spark, [(2, 2, "NY", None)]), 1)
     table.apply(old, 2)
     assert [(r.key, r.seq, r.value) for r in table.newest(spark).collect()] == [("NY", 2, None)]
-    # A snapshot is written with batch 49 and read from then on.
+    # Batches 0 to 49 are merged into one block and read from there.
     table.apply(_envelope(spark, [(3, 3, "LA", "|281.0|1000|50")]), 49)
     table.apply(_envelope(spark, [(4, 4, "SF", "|282.0|1000|50")]), 50)
-    assert list(table.snapshots.batches(spark)) == [49]
+    assert list(table.tier(50).batches(spark)) == [0] and table.blocks(51) == [(50, 0), (1, 50)]
     assert sorted((r.key, r.seq) for r in table.newest(spark).collect()) == [("LA", 3), ("NY", 2), ("SF", 4)]
 
 
@@ -227,3 +228,31 @@ def test_kafka_records_map_to_the_envelope(spark):
     assert envelope.schema == ENVELOPE
     got = sorted(envelope.collect())
     assert [(r.seq, r.partition, r.key, r.value) for r in got] == [(7, 0, None, None), (41, 1, "NY", "|280.32|1012|81")]
+
+
+def test_reads_do_not_grow_with_the_number_of_batches():
+    table = MergedTable("unused", "id long", lambda rows: rows)
+    assert table.blocks(10_000) == [(2500, k) for k in range(4)]
+    for batches in (0, 1, 49, 50, 7_777, 999_999):
+        blocks = table.blocks(batches)
+        held = sorted((size * k, size * (k + 1)) for size, k in blocks)
+        assert [a for a, _ in held] == [0, *[b for _, b in held]][: len(held)] and sum(b - a for a, b in held) == batches
+        assert len(blocks) <= 4 * 49
+
+
+def test_rides_of_any_day_meet_the_weather_of_their_time(spark):
+    # Records made up for the test: eight days of weather in nine batches, some of it late.
+    rng = random.Random(7)
+    weather = [(s, "ABC"[s % 3], dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc) + dt.timedelta(hours=rng.choice([2, 30, 31, 100, 150, 190]) + s / 50), str(s)) for s in range(90)]
+    schema = "seq long, key string, ts timestamp, value string"
+    history = History(_folder(spark, "history"), T._parse_datatype_string(schema), block=3)
+    for k in range(9):
+        history.add(spark.createDataFrame(weather[k::9], schema), k)
+    for hours in ([101], [1], [33, 191.5], [60, 61, 120], []):
+        times = [dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc) + dt.timedelta(hours=h) for h in hours]
+        found = history.around(spark.createDataFrame([(t,) for t in times], "ts timestamp"), 8).collect()
+        assert len({r.seq for r in found}) == len(found) < len(weather)
+        for t in times:
+            for key in "ABC":
+                latest = lambda rows: max(((w[2], w[0]) for w in rows if w[1] == key and w[2] <= t), default=None)
+                assert latest([(r.seq, r.key, r.ts.astimezone(dt.timezone.utc), r.value) for r in found]) == latest(weather)
