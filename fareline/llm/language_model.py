@@ -62,6 +62,11 @@ def save(path: str, array: np.ndarray) -> None:
     os.replace(part, f"{path}.npy")
 
 
+def opened(path: str) -> np.ndarray:
+    """A saved array, mapped into memory."""
+    return np.load(f"{path}.npy", mmap_mode="r")
+
+
 def compact(counts: np.ndarray) -> np.ndarray:
     return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
 
@@ -101,6 +106,70 @@ def longer(ids: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mixed((contexts(ids, first) << np.uint64(32)) | ids)
 
 
+class Numbers:
+    """Small numbers in one byte each; the few greater ones are in a table of their own."""
+
+    def __init__(self, path: str):
+        self.small, self.places, self.great = (opened(f"{path}-{part}") for part in ("small", "places", "great"))
+
+    @staticmethod
+    def save(path: str, numbers: np.ndarray) -> None:
+        places = np.flatnonzero(numbers >= 255)
+        save(f"{path}-small", np.minimum(numbers, 255).astype(np.uint8))
+        save(f"{path}-places", places.astype(np.uint32))
+        save(f"{path}-great", compact(numbers[places]))
+
+    def __getitem__(self, at: np.ndarray) -> np.ndarray:
+        found = self.small[at].astype(np.int64)
+        great = np.flatnonzero(found == 255)
+        if len(great):
+            found[great] = self.great[np.searchsorted(self.places, at[great])]
+        return found
+
+
+class Keys:
+    """Sorted keys that share their first ``bits`` bits, in about six bytes each.
+
+    The next bits of a key choose a bucket of few keys. They follow from where the bucket
+    starts, so only the rest of each key, at most 48 bits, is stored.
+    """
+
+    def __init__(self, path: str, part: int, bits: int):
+        self.starts, self.low, self.high = (opened(f"{path}-keys-{part}-{kind}") for kind in ("starts", "low", "high"))
+        self.part, self.bits = part, bits
+        self.spread = (len(self.starts) - 1).bit_length() - 1
+        self.rest = 64 - bits - self.spread
+        self.steps = int(np.diff(self.starts.astype(np.int64)).max(initial=0)).bit_length()
+
+    @staticmethod
+    def save(path: str, part: int, bits: int, keys: np.ndarray) -> None:
+        spread = max(1, 16 - bits, len(keys).bit_length() - 4)
+        buckets = (keys << np.uint64(bits)) >> np.uint64(64 - spread)
+        starts = np.searchsorted(buckets, np.arange((1 << spread) + 1, dtype=np.uint64))
+        high = (keys & np.uint64((1 << 64 - bits - spread) - 1)) >> np.uint64(32)
+        for kind, values in (("starts", starts.astype(np.uint32)), ("low", keys.astype(np.uint32)), ("high", high.astype(np.uint16))):
+            save(f"{path}-keys-{part}-{kind}", values)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each key stands if it is there, and whether it is."""
+        bucket = ((keys << np.uint64(self.bits)) >> np.uint64(64 - self.spread)).astype(np.int64)
+        at, end = self.starts[bucket].astype(np.int64), self.starts[bucket + 1].astype(np.int64)
+        rest, last = keys & np.uint64((1 << self.rest) - 1), len(self.low) - 1
+        stored = lambda k: (self.high[k].astype(np.uint64) << np.uint64(32)) | self.low[k]
+        limit = end.copy()
+        for _ in range(self.steps):
+            middle = (at + limit) >> 1
+            less = (at < limit) & (stored(np.minimum(middle, last)) < rest)
+            at, limit = np.where(less, middle + 1, at), np.where(less, limit, np.minimum(middle, limit))
+        found = np.minimum(at, last)
+        return found, (at < end) & (stored(found) == rest)
+
+    def all(self) -> np.ndarray:
+        buckets = np.repeat(np.arange(1 << self.spread, dtype=np.uint64), np.diff(self.starts))
+        keys = (buckets << np.uint64(self.rest)) | (self.high[:].astype(np.uint64) << np.uint64(32)) | self.low
+        return keys | np.uint64(self.part << (64 - self.bits) if self.bits else 0)
+
+
 @dataclass(frozen=True)
 class Arrays:
     """Sorted keys in files by range of their top bits, with columns of values."""
@@ -110,13 +179,13 @@ class Arrays:
     bits: int
     offsets: tuple[int, ...]
 
-    def column(self, name: str, part: int) -> np.ndarray:
-        return np.load(f"{self.folder}/{self.name}-{name}-{part}.npy", mmap_mode="r")
+    def keys(self, part: int) -> Keys:
+        return Keys(f"{self.folder}/{self.name}", part, self.bits)
 
     def opened(self, *names: str) -> Callable[[np.ndarray], list[np.ndarray]]:
         """A look-up of keys: the position of each (-1 if missing) and its values (0)."""
         parts = [p for p, (a, b) in enumerate(zip(self.offsets, self.offsets[1:])) if a < b]
-        files = {p: [self.column(n, p) for n in ("keys", *names)] for p in parts}
+        files = {p: [self.keys(p), *[Numbers(f"{self.folder}/{self.name}-{n}-{p}") for n in names]] for p in parts}
         limits = np.array(parts, np.uint64) << np.uint64(64 - self.bits) if self.bits else np.zeros(len(parts), np.uint64)
 
         def look_up(keys: np.ndarray) -> list[np.ndarray]:
@@ -128,8 +197,7 @@ class Arrays:
                 if a == b:
                     continue
                 held, *columns = files[p]
-                at = np.minimum(np.searchsorted(held, keys[a:b]), len(held) - 1)
-                hit = held[at] == keys[a:b]
+                at, hit = held.find(keys[a:b])
                 to, at = order[a:b][hit], at[hit]
                 out[0][to] = at + self.offsets[p]
                 for values, column in zip(out[1:], columns):
@@ -201,13 +269,15 @@ def _merged(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 def discounts(ones: int, twos: int, threes: int, fours: int) -> tuple[float, float, float, float]:
     """What modified Kneser-Ney takes from counts of 0, 1, 2, and 3 or more.
 
-    Where a small corpus lacks some of these counts, the usual discounts stand in.
+    A discount that a small corpus doesn't give, because no gram has one of the counts it is
+    made of, is replaced by the usual one.
     """
-    if not (ones and twos and threes and fours):
-        return 0.0, 0.7, 1.0, 1.3
-    y = ones / (ones + 2 * twos)
-    found = 1 - 2 * y * twos / ones, 2 - 3 * y * threes / twos, 3 - 4 * y * fours / threes
-    return 0.0, *[min(max(d, 0.1), k - 0.05) for k, d in enumerate(found, 1)]
+    found, usual = [0.0], (0.7, 1.0, 1.3)
+    y = ones / (ones + 2 * twos) if ones else 0.0
+    for k, (count, above) in enumerate([(ones, twos), (twos, threes), (threes, fours)], 1):
+        known = k - (k + 1) * y * above / count if ones and twos and count and above else usual[k - 1]
+        found.append(min(max(known, 0.1), k - 0.05))
+    return tuple(found)
 
 
 def _gram_finder(levels: list[Arrays]) -> Callable[[Texts], np.ndarray]:
@@ -311,8 +381,8 @@ def train(docs: DataFrame, order: int = ORDER) -> LanguageModel:
     def write_words(table: pa.Table) -> pa.Table:
         part = table.column("range")[0].as_py()
         keys, counts = _merged(table)
-        save(f"{folder}/1-keys-{part}", keys)
-        save(f"{folder}/1-counts-{part}", compact(counts))
+        Keys.save(f"{folder}/1", part, bits, keys)
+        Numbers.save(f"{folder}/1-counts-{part}", counts)
         return pa.table({"range": pa.array([part], pa.int32()), "keys": [len(keys)], "total": [int(counts.sum())], "starts": [int(counts[keys == START].sum())]})
 
     sizes = _counted(docs, words_of, bits).groupBy("range").applyInArrow(write_words, "range int, keys long, total long, starts long").collect()
@@ -324,7 +394,7 @@ def train(docs: DataFrame, order: int = ORDER) -> LanguageModel:
         def write(table: pa.Table) -> pa.Table:
             part = table.column("range")[0].as_py()
             keys, _ = _merged(table)
-            save(f"{folder}/{size}-keys-{part}", keys)
+            Keys.save(f"{folder}/{size}", part, gram_bits, keys)
             return pa.table({"range": pa.array([part], pa.int32()), "keys": [len(keys)]})
 
         return write
@@ -344,8 +414,8 @@ def train(docs: DataFrame, order: int = ORDER) -> LanguageModel:
     def write_longest(table: pa.Table) -> pa.Table:
         part = table.column("range")[0].as_py()
         keys, counts = _merged(table)
-        save(f"{folder}/{order}-keys-{part}", keys)
-        save(f"{folder}/{order}-counts-{part}", compact(counts))
+        Keys.save(f"{folder}/{order}", part, gram_bits, keys)
+        Numbers.save(f"{folder}/{order}-counts-{part}", counts)
         return _table([*_handed_down(keys, counts, levels[-1]), _facts(order, part, counts)])
 
     def write_weights(size: int) -> Callable[[pa.Table], pa.Table]:
@@ -360,8 +430,8 @@ def train(docs: DataFrame, order: int = ORDER) -> LanguageModel:
                 at = np.cumsum(restored(ids)).astype(np.int64) - level.offsets[part]
                 total[:, at] += restored(values).reshape(-1, len(at)).astype(np.int64)
             for name, column in zip(("ends", *FOLLOWS), total):
-                save(f"{folder}/{size}-{name}-{part}", compact(column))
-            down = _handed_down(level.column("keys", part), total[0], levels[size - 2]) if size > 1 else []
+                Numbers.save(f"{folder}/{size}-{name}-{part}", column)
+            down = _handed_down(level.keys(part).all(), total[0], levels[size - 2]) if size > 1 else []
             return _table([*down, _facts(size, part, total[0])])
 
         return write
