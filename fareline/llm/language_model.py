@@ -31,8 +31,10 @@ from fareline.session import job_folder
 START, END = np.uint64(1), np.uint64(2)
 # Words in the longest grams: each word is scored by the two before it.
 ORDER = 3
-# Keys that a task gathers before it merges and sends them, and that a range holds.
+# Keys that a task gathers before it merges and sends them.
 GATHERED = 4_000_000
+# Grams of one range at most, repeated ones too: bounds the memory of the task that merges it.
+RANGE_GRAMS = 2_000_000
 PACKED = "range int, keys binary, counts binary"
 PASSED_DOWN = f"{PACKED}, facts array<long>"
 # What is kept of a gram as the beginning of longer ones: their weights in all, and how
@@ -107,21 +109,23 @@ def longer(ids: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 class Numbers:
-    """Small numbers in one byte each; the few greater ones are in a table of their own."""
+    """Numbers below 15 in half a byte each; the few greater ones are in a table of their own."""
 
     def __init__(self, path: str):
         self.small, self.places, self.great = (opened(f"{path}-{part}") for part in ("small", "places", "great"))
 
     @staticmethod
     def save(path: str, numbers: np.ndarray) -> None:
-        places = np.flatnonzero(numbers >= 255)
-        save(f"{path}-small", np.minimum(numbers, 255).astype(np.uint8))
+        places = np.flatnonzero(numbers >= 15)
+        halves = np.zeros((len(numbers) + 1) // 2 * 2, np.uint8)
+        halves[: len(numbers)] = np.minimum(numbers, 15)
+        save(f"{path}-small", halves[::2] | halves[1::2] << 4)
         save(f"{path}-places", places.astype(np.uint32))
         save(f"{path}-great", compact(numbers[places]))
 
     def __getitem__(self, at: np.ndarray) -> np.ndarray:
-        found = self.small[at].astype(np.int64)
-        great = np.flatnonzero(found == 255)
+        found = (self.small[at >> 1].astype(np.int64) >> ((at & 1) << 2)) & 15
+        great = np.flatnonzero(found == 15)
         if len(great):
             found[great] = self.great[np.searchsorted(self.places, at[great])]
         return found
@@ -388,7 +392,7 @@ def train(docs: DataFrame, order: int = ORDER) -> LanguageModel:
     sizes = _counted(docs, words_of, bits).groupBy("range").applyInArrow(write_words, "range int, keys long, total long, starts long").collect()
     levels = [Arrays(folder, "1", bits, _offsets(sizes, bits))]
     n_tokens = sum(r.total for r in sizes) - sum(r.starts for r in sizes)
-    gram_bits = max(0, (n_tokens // GATHERED).bit_length())
+    gram_bits = max(0, (n_tokens // RANGE_GRAMS).bit_length())
 
     def write_inner(size: int) -> Callable[[pa.Table], pa.Table]:
         def write(table: pa.Table) -> pa.Table:

@@ -376,3 +376,20 @@ def test_pipeline_stages_hand_on_the_same_columns(spark, data_root, docs):
         assert found.count() <= 3 * docs.count()
     ids = corpus_pipeline.run(spark, tables)
     assert ids.columns == ["doc_id", "ids"] and ids.count() > 0
+
+
+@pytest.mark.parametrize("bits, size", [(0, 1), (0, 5000), (3, 70_000), (20, 40)])
+def test_model_arrays_keep_every_key_and_number(tmp_path, bits, size):
+    rng = np.random.default_rng(size)
+    part = (1 << bits) - 1
+    keys = np.unique(rng.integers(0, 2**64, size, dtype=np.uint64) >> np.uint64(bits) | np.uint64(part << (64 - bits) if bits else 0))
+    language_model.Keys.save(f"{tmp_path}/k", part, bits, keys)
+    held = language_model.Keys(f"{tmp_path}/k", part, bits)
+    assert (held.all() == keys).all()
+    asked = np.sort(np.concatenate([keys[::3], keys[::5] ^ np.uint64(1)]))
+    at, hit = held.find(asked)
+    assert (hit == np.isin(asked, keys)).all() and (keys[at[hit]] == asked[hit]).all()
+    numbers = rng.choice([0, 1, 14, 15, 255, 10**6], size)
+    language_model.Numbers.save(f"{tmp_path}/n", numbers)
+    places = rng.permutation(size)
+    assert (language_model.Numbers(f"{tmp_path}/n")[places] == numbers[places]).all()
