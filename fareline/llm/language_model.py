@@ -15,12 +15,13 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.llm.texts import LOWER, Texts, chunks, mixed
@@ -48,6 +49,19 @@ def fold(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % FOLDS
 
 
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Within it, what a query has shuffled is deleted as soon as the query ends, instead of
+    whenever the driver collects its garbage."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
+
 def mounted_folder(path: str) -> str:
     """The folder as a path that Python can open."""
     parts = urlparse(path)
@@ -370,6 +384,12 @@ def train(docs: DataFrame, order: int = ORDER) -> LanguageModel:
     """Count all ``text`` of ``docs`` (null: empty) and write the model's arrays."""
     if order < 2:
         raise ValueError("the order must be at least 2")
+    # Grams of each length are shuffled once and then only read from the arrays.
+    with shuffles_freed(docs.sparkSession):
+        return _train(docs, order)
+
+
+def _train(docs: DataFrame, order: int) -> LanguageModel:
     folder = mounted_folder(job_folder(docs.sparkSession, "language-model"))
     os.makedirs(folder)
     parts = docs.select("text").rdd.getNumPartitions()
