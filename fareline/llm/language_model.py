@@ -188,6 +188,18 @@ class Keys:
         return keys | np.uint64(self.part << (64 - self.bits) if self.bits else 0)
 
 
+class SortedKeys:
+    """Sorted keys as they are."""
+
+    def __init__(self, keys: np.ndarray):
+        self.held = keys
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each key stands if it is there, and whether it is."""
+        at = np.minimum(np.searchsorted(self.held, keys), len(self.held) - 1)
+        return at, self.held[at] == keys
+
+
 @dataclass(frozen=True)
 class Arrays:
     """Sorted keys in files by range of their top bits, with columns of values."""
@@ -197,13 +209,16 @@ class Arrays:
     bits: int
     offsets: tuple[int, ...]
 
-    def keys(self, part: int) -> Keys:
-        return Keys(f"{self.folder}/{self.name}", part, self.bits)
+    def numbers(self, name: str, part: int) -> np.ndarray:
+        return opened(f"{self.folder}/{self.name}-{name}-{part}")
+
+    def keys(self, part: int) -> SortedKeys:
+        return SortedKeys(self.numbers("keys", part))
 
     def opened(self, *names: str) -> Callable[[np.ndarray], list[np.ndarray]]:
         """A look-up of keys: the position of each (-1 if missing) and its values (0)."""
         parts = [p for p, (a, b) in enumerate(zip(self.offsets, self.offsets[1:])) if a < b]
-        files = {p: [self.keys(p), *[Numbers(f"{self.folder}/{self.name}-{n}-{p}") for n in names]] for p in parts}
+        files = {p: [self.keys(p), *[self.numbers(n, p) for n in names]] for p in parts}
         limits = np.array(parts, np.uint64) << np.uint64(64 - self.bits) if self.bits else np.zeros(len(parts), np.uint64)
 
         def look_up(keys: np.ndarray) -> list[np.ndarray]:
@@ -225,6 +240,16 @@ class Arrays:
         return look_up
 
 
+class PackedArrays(Arrays):
+    """The same with keys and small numbers packed."""
+
+    def numbers(self, name: str, part: int) -> Numbers:
+        return Numbers(f"{self.folder}/{self.name}-{name}-{part}")
+
+    def keys(self, part: int) -> Keys:
+        return Keys(f"{self.folder}/{self.name}", part, self.bits)
+
+
 def squeezed(values: np.ndarray) -> bytes:
     """The numbers compressed, with equal bytes of all of them side by side."""
     flat = compact(values.reshape(-1))
@@ -410,7 +435,7 @@ def _train(docs: DataFrame, order: int) -> LanguageModel:
         return pa.table({"range": pa.array([part], pa.int32()), "keys": [len(keys)], "total": [int(counts.sum())], "starts": [int(counts[keys == START].sum())]})
 
     sizes = _counted(docs, words_of, bits).groupBy("range").applyInArrow(write_words, "range int, keys long, total long, starts long").collect()
-    levels = [Arrays(folder, "1", bits, _offsets(sizes, bits))]
+    levels = [PackedArrays(folder, "1", bits, _offsets(sizes, bits))]
     n_tokens = sum(r.total for r in sizes) - sum(r.starts for r in sizes)
     gram_bits = max(0, (n_tokens // RANGE_GRAMS).bit_length())
 
@@ -428,7 +453,7 @@ def _train(docs: DataFrame, order: int) -> LanguageModel:
         shorter = tuple(levels)
         counted = _counted(docs, lambda shorter=shorter: _gram_finder(shorter), gram_bits)
         sizes = counted.groupBy("range").applyInArrow(write_inner(size), "range int, keys long").collect()
-        levels.append(Arrays(folder, str(size), gram_bits, _offsets(sizes, gram_bits)))
+        levels.append(PackedArrays(folder, str(size), gram_bits, _offsets(sizes, gram_bits)))
     _check_positions(levels[-1])
 
     def longest_of() -> Callable[[Texts], np.ndarray]:
@@ -467,7 +492,7 @@ def _train(docs: DataFrame, order: int) -> LanguageModel:
     sums = [[sum(r[k] for r in facts if r[0] == size) for k in range(3, 9)] for size in range(1, order + 1)]
     taken = [discounts(*found[:4]) for found in sums]
     longest = [{"range": r[1], "keys": r[2]} for r in facts if r[0] == order]
-    levels.append(Arrays(folder, str(order), gram_bits, _offsets(longest, gram_bits)))
+    levels.append(PackedArrays(folder, str(order), gram_bits, _offsets(longest, gram_bits)))
     ones, twos, _, _, more, total = sums[0]
     spared = taken[0][1] * ones + taken[0][2] * twos + taken[0][3] * more
     return LanguageModel(
