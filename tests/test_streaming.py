@@ -256,3 +256,18 @@ def test_rides_of_any_day_meet_the_weather_of_their_time(spark):
             for key in "ABC":
                 latest = lambda rows: max(((w[2], w[0]) for w in rows if w[1] == key and w[2] <= t), default=None)
                 assert latest([(r.seq, r.key, r.ts.astimezone(dt.timezone.utc), r.value) for r in found]) == latest(weather)
+
+
+@pytest.mark.parametrize("finite_inputs", [True, False])
+def test_numbers_too_large_to_read_can_be_rejected(spark, finite_inputs):
+    # Records made up for the test: the second one scores minus infinity, a fare of 0.0.
+    root = _folder(spark, "finite")
+    rows = [(1, 1, "NY", "1|2|3|4|1|280.0|1000|50"), (2, 2, "NY", "1|1e999|3|4|1|280.0|1000|50"), (3, 3, "NY", "1|2|3|4|1|280.0|1e999|50")]
+    _envelope(spark, rows).write.parquet(f"{root}/topic")
+    fares = BatchFolderSink(f"{root}/fares", T._parse_datatype_string(jobs.FARES_SCHEMA))
+    rejects = BatchFolderSink(f"{root}/rejects", T._parse_datatype_string(jobs.REJECTS_SCHEMA))
+    stream = read_topic_stream(spark, f"{root}/topic")
+    run_to_end(jobs.fare_scoring_job(stream, fares, rejects, TextLogSink(f"{root}/log"), f"{root}/checkpoint", finite_inputs=finite_inputs))
+    rejected = {r.seq: r.reason for r in rejects.read(spark).collect()}
+    assert rejected == ({2: "not_finite"} if finite_inputs else {})
+    assert {r.seq for r in fares.read(spark).collect()} == {1, 2, 3} - set(rejected)
