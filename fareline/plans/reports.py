@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.operators.decode import good_weather
+from fareline.functions.fields import field, split_fields, trim_space
+from fareline.operators.decode import good_ride, good_weather
 from fareline.operators.lifecycle import active, normalized_action
 from fareline.operators.running import running_max_before
+from fareline.operators.sizing import materialize
 from fareline.plans.enrichment import city_fare_predictions
 from fareline.session import job_folder
 from fareline.sources.tables import once_per, read_table
@@ -122,3 +124,43 @@ def fare_quantiles(spark: SparkSession, tables_dir: str, summary_dir: str | None
     daily_fare_summaries(city_fare_predictions(spark, tables_dir)).write.parquet(path)
     week = F.date_trunc("week", F.col("day")).cast("date").alias("week_start")
     return quantiles_by(spark.read.parquet(path), week)
+
+
+# The grid of pickups: hundredths of a degree from the first to the last, both included.
+CELLS_X, CELLS_Y = (-7425, -7299), (4056, 4170)
+
+
+def pickup_hot_spots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the pickups of each area and day, and of those next to it, exceed chance (the
+    Getis-Ord statistic): ``cell_x, cell_y, day, pickups, score``.
+
+    An area is a hundredth of a degree wide and high. Rides are first counted per cell, so a
+    dense area costs one row per task; only these counts meet those of the cells around.
+    """
+    rides = once_per(read_table(spark, tables_dir, "ride_topic"), "seq").where(good_ride(F.col("value")))
+    fields = split_fields(F.col("value"))
+    # Cut in decimal: as doubles, some coordinates would fall into the next cell.
+    cell = lambda k: F.floor(trim_space(field(fields, k)).try_cast("decimal(38,33)") * 100).cast("int")
+    day = F.date_from_unix_date(F.floor(F.unix_micros("ts") / 86_400_000_000).cast("int"))
+    cells = rides.select(cell(2).alias("cell_x"), cell(3).alias("cell_y"), day.alias("day"))
+    cells = cells.where(F.col("cell_x").between(*CELLS_X) & F.col("cell_y").between(*CELLS_Y))
+    counts = materialize(cells.groupBy("cell_x", "cell_y", "day").agg(F.count("*").alias("pickups")), "cells")
+    total, squares, first, last = counts.agg(
+        F.sum("pickups"), F.sum(F.col("pickups") * F.col("pickups")), F.min("day"), F.max("day")
+    ).first()
+    if total is None:
+        return counts.withColumn("score", F.lit(None).cast("double"))
+    size = (CELLS_X[1] - CELLS_X[0] + 1) * (CELLS_Y[1] - CELLS_Y[0] + 1) * ((last - first).days + 1)
+    mean = total / size
+    spread = (squares / size - mean * mean) ** 0.5
+    # Each cell's count is handed to the cells around it and to itself.
+    beside = lambda c: F.explode(F.array(*[F.col(c) + k for k in (-1, 0, 1)])).alias(c)
+    around = counts.select(beside("cell_x"), "cell_y", "day", F.col("pickups").alias("near"))
+    around = around.select("cell_x", beside("cell_y"), "day", "near")
+    days = F.explode(F.array(*[F.date_add("day", k) for k in (-1, 0, 1)])).alias("day")
+    around = around.select("cell_x", "cell_y", days, "near")
+    sums = around.groupBy("cell_x", "cell_y", "day").agg(F.sum("near").alias("near"))
+    inside = lambda c, low, high: 3 - (F.col(c) == F.lit(low)).cast("int") - (F.col(c) == F.lit(high)).cast("int")
+    k = inside("cell_x", *CELLS_X) * inside("cell_y", *CELLS_Y) * inside("day", first, last)
+    score = F.try_divide(F.col("near") - mean * k, spread * F.sqrt((size * k - k * k) / (size - 1)))
+    return counts.join(sums, ["cell_x", "cell_y", "day"]).select("cell_x", "cell_y", "day", "pickups", score.alias("score"))
