@@ -68,10 +68,13 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     ordered array of ``first, last`` (from 0, both included)."""
     windows = materialize(_windows(docs, min_words), "windows")
     ends = lambda by: windows.groupBy(by).agg(F.min("place").alias("earliest"), F.max("place").alias("latest"))
-    marks = ends("mark").where("earliest <> latest").select("mark")
+    # Both are written before they are joined: a join with a table that is grouped in the same
+    # stage keeps all windows of a very common line in one task.
+    marks = materialize(ends("mark").where("earliest <> latest").select("mark"), "marks")
     matched = windows.join(marks, "mark", "left_semi")
     contents = matched.groupBy("content").agg(F.min("place").alias("earliest"), F.max("place").alias("latest"))
-    later = matched.join(contents.where("earliest <> latest"), "content").where("place > earliest")
+    contents = materialize(contents.where("earliest <> latest").select("content", "earliest"), "contents")
+    later = matched.join(contents, "content").where("place > earliest")
     spans = later.select("place._id", "place._text", "place.first", "last").distinct()
     before = Window.partitionBy(*KEY).orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
     fresh = (F.col("first") > F.coalesce(F.max("last").over(before), F.lit(-2)) + 1).cast("int")

@@ -3,9 +3,13 @@
 Each document gets a vector of transformed statistics. Per language and source, the
 minimum covariance determinant estimate finds the three quarters of documents that lie
 closest together, by repeated concentration: measure every document's Mahalanobis
-distance, keep the nearest, estimate mean and covariance again from those. Distances and
-sums are taken over all documents in Spark; only the sums per distance bin of a group
+distance, keep the nearest, estimate mean and covariance again from those. This is done
+from three starts at once, and the result with the smallest determinant counts. Distances
+and sums are taken over all documents in Spark; only the sums per distance bin of a group
 meet in one task.
+
+The estimate of a source is drawn towards that of its language, and this one towards that
+of all documents, the more so the fewer documents it rests on.
 """
 
 from __future__ import annotations
@@ -27,8 +31,8 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 # Share of the documents of a group that the estimate must cover.
 COVERED = 0.75
-# Groups with fewer documents use the estimate of their language, or of all documents.
-MIN_GROUP = 200
+# Number of documents for which a group's own estimate counts as much as the wider one.
+WIDER_ROWS = 200
 STEPS = 8
 # Largest Mahalanobis distance of a kept document, in standard deviations. Statistics of
 # ordinary texts have far heavier tails than a normal distribution, so this is wide.
@@ -43,6 +47,8 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 # Smallest standard deviation of each coordinate of ``vector``.
 FLOORS = np.array([0.04, 0.02, 0.01, 0.04, 0.01])
 DIMS = len(FLOORS)
+# Spread towards which the estimate of all documents is drawn.
+USUAL = np.diag((5 * FLOORS) ** 2)
 
 
 def text_counts(texts: Texts) -> dict[str, np.ndarray]:
@@ -137,55 +143,69 @@ def _distance(x: list[Column]) -> Column:
 
 
 def _estimate(bins: pd.DataFrame) -> pd.DataFrame:
-    """Mean and inverse covariance from the nearest bins that hold the covered share."""
+    """Mean and covariance of the nearest documents that make up the covered share, from
+    sums per distance bin; of the last bin only the part needed counts."""
     bins = bins.sort_values("bin")
-    upto = bins["n"].cumsum().to_numpy()
-    last = int(np.searchsorted(upto, COVERED * upto[-1]))
-    near = bins.iloc[: last + 1]
-    n = near["n"].sum()
-    mean = np.sum(np.stack(near["sums"]), axis=0) / n
-    square = np.sum(np.stack(near["squares"]), axis=0).reshape(DIMS, DIMS) / n
-    covariance = square - np.outer(mean, mean)
-    inverse = np.linalg.inv(covariance + np.diag(FLOORS**2))
-    edge = 2.0 ** ((near["bin"].iloc[-1] + 1) / 8)
+    n = bins["n"].to_numpy(float)
+    covered = COVERED * n.sum()
+    part = np.clip((covered - np.cumsum(n) + n) / n, 0, 1)
+    mean = part @ np.stack(bins["sums"]) / covered
+    square = (part @ np.stack(bins["squares"]) / covered).reshape(DIMS, DIMS)
+    covariance = square - np.outer(mean, mean) + np.diag(FLOORS**2)
+    last = np.flatnonzero(part)[-1]
     return pd.DataFrame(
         {
-            "group": [bins["group"].iloc[0]], "rows": [int(upto[-1])], "mean": [mean],
-            "inverse": [inverse.ravel()], "edge": [float(edge)],
+            "group": [bins["group"].iloc[0]], "start": [bins["start"].iloc[0]], "rows": [int(n.sum())], "mean": [mean],
+            "inverse": [np.linalg.inv(covariance).ravel()], "covariance": [covariance.ravel()],
+            "size": [np.linalg.slogdet(covariance)[1]], "edge": [2.0 ** ((bins["bin"].iloc[last] + part[last]) / 8)],
         }
     )
 
 
 def fit_groups(vectors: DataFrame) -> DataFrame:
-    """Estimate of every group that is large enough.
+    """Minimum covariance determinant estimate of every group.
 
     ``vectors`` has ``group`` and ``x`` (array of doubles). Returns ``group, rows, mean,
-    inverse`` with the covariance scaled so that the covered share of documents has the
-    distances that it would have under a normal distribution.
+    covariance``, scaled so that the covered share of documents has the distances that it
+    would have under a normal distribution. The starts are the lower quartiles, medians and
+    upper quartiles of all coordinates.
     """
     x = [F.col("x")[i] for i in range(DIMS)]
     sums = F.array(*[F.sum(c) for c in x]).alias("sums")
     squares = F.array(*[F.sum(a * b) for a in x for b in x]).alias("squares")
-    schema = "group string, rows long, mean array<double>, inverse array<double>, edge double"
-    middle = vectors.groupBy("group").agg(
-        F.count("*").alias("rows"), *[F.percentile_approx(c, [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i, c in enumerate(x)]
-    ).where(F.col("rows") >= MIN_GROUP)
+    schema = (
+        "group string, start int, rows long, mean array<double>, inverse array<double>, covariance array<double>, "
+        "size double, edge double"
+    )
+    middle = vectors.groupBy("group").agg(*[F.percentile_approx(c, [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i, c in enumerate(x)])
     spread = [F.greatest((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.35, F.lit(float(FLOORS[i]))) for i in range(DIMS)]
     zero = F.lit(0.0)
     state = middle.select(
         "group",
-        F.array(*[F.col(f"q{i}")[1] for i in range(DIMS)]).alias("mean"),
+        F.posexplode(F.array(*[F.array(*[F.col(f"q{i}")[k] for i in range(DIMS)]) for k in range(3)])).alias("start", "mean"),
         F.array(*[1 / (spread[i] * spread[i]) if i == j else zero for i in range(DIMS) for j in range(DIMS)]).alias("inverse"),
     )
     for _ in range(STEPS):
-        near = vectors.join(materialize(state.select("group", "mean", "inverse"), "estimates"), "group")
-        d = _distance(x)
-        bins = near.groupBy("group", F.floor(8 * F.log2(d + 1e-6)).alias("bin")).agg(F.count("*").alias("n"), sums, squares)
-        state = bins.groupBy("group").applyInPandas(_estimate, schema)
-    expected = chi_square(COVERED, DIMS)
-    scaled = F.transform("inverse", lambda v: v * expected / F.col("edge"))
+        near = vectors.join(materialize(state.select("group", "start", "mean", "inverse"), "estimates"), "group")
+        nearness = F.floor(8 * F.log2(_distance(x) + 1e-6)).alias("bin")
+        bins = near.groupBy("group", "start", nearness).agg(F.count("*").alias("n"), sums, squares)
+        state = bins.groupBy("group", "start").applyInPandas(_estimate, schema)
     # The last edge belongs to the estimate before; both agree once the steps settle.
-    return materialize(state.select("group", "rows", "mean", scaled.alias("inverse")), "estimates")
+    scaled = F.transform("covariance", lambda v: v * F.col("edge") / chi_square(COVERED, DIMS))
+    fit = F.struct("rows", "mean", scaled.alias("covariance"))
+    smallest = state.groupBy("group").agg(F.min_by(fit, F.struct("size", "start")).alias("fit"))
+    return materialize(smallest.select("group", "fit.*"), "estimates")
+
+
+def _drawn_together(fits: pd.DataFrame) -> pd.DataFrame:
+    """One estimate from those of a source, its language and all documents."""
+    fits = fits.sort_values("group", ascending=False)
+    mean, covariance = np.array(fits["mean"].iloc[0]), USUAL
+    for rows, own, spread in zip(fits["rows"], fits["mean"], fits["covariance"]):
+        share = rows / (rows + WIDER_ROWS)
+        mean = share * own + (1 - share) * mean
+        covariance = share * spread.reshape(DIMS, DIMS) + (1 - share) * covariance
+    return fits[["lang", "source"]].head(1).assign(mean=[mean], inverse=[np.linalg.inv(covariance).ravel()])
 
 
 def check_documents(docs: DataFrame) -> DataFrame:
@@ -193,7 +213,7 @@ def check_documents(docs: DataFrame) -> DataFrame:
 
     Columns: ``doc_id``, the counts, ``base_failed`` (under 20 words, or over 30 % of
     them in eight-word windows that the text repeats), ``distance`` (squared Mahalanobis
-    distance, null where too few documents allow no estimate) and ``kept``. Null texts
+    distance, null if no document at all passes these rules) and ``kept``. Null texts
     are empty and fail; null languages and sources are groups of their own; repeated
     rows are judged alike.
     """
@@ -207,8 +227,7 @@ def check_documents(docs: DataFrame) -> DataFrame:
     best = (
         pairs.join(estimates, "group")
         .groupBy("lang", "source")
-        .agg(F.min_by(F.struct("mean", "inverse"), "group").alias("fit"))
-        .select("lang", "source", "fit.*")
+        .applyInPandas(_drawn_together, "lang string, source string, mean array<double>, inverse array<double>")
     )
     same = F.col("a.lang").eqNullSafe(F.col("b.lang")) & F.col("a.source").eqNullSafe(F.col("b.source"))
     judged = rows.alias("a").join(best.alias("b"), same, "left").select("a.*", "mean", "inverse")

@@ -12,8 +12,10 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 import sentencepiece
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -276,9 +278,24 @@ def test_short_repeated_lines_are_deleted(spark):
     assert got[51] == "51 before the end of it\nthe start of 51 after"
 
 
+def plain_fingerprint(text, size=3):
+    found = [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in words(text)]
+    shingles = [" ".join(found[k : k + size]) for k in range(max(1, len(found) - size + 1))] if found else []
+    hashes = [xxhash.xxh64(s.encode(), seed=42).intdigest() for s in shingles]
+    return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+
+@pytest.mark.parametrize("part", [1, 50, 1 << 20])
+def test_fingerprints_of_texts_read_in_parts(texts, part, monkeypatch):
+    monkeypatch.setattr(simhash, "PART_BYTES", part)
+    for text in [*list(texts.values())[-20:], "A b", " a B c ", "a b c d", "É a\x0bb\u00a0c d"]:
+        for size in (1, 3, 5):
+            assert simhash.fingerprint(text, size) == plain_fingerprint(text, size)
+
+
 def test_near_duplicates_equal_all_pairs(docs, texts):
     got = by_id(simhash.near_duplicates(docs))
-    prints = {i: simhash.fingerprint(t) for i, t in texts.items()}
+    prints = {i: plain_fingerprint(t) for i, t in texts.items()}
     assert {i: int(r.fingerprint, 16) for i, r in got.items()} == prints
     root = {i: i for i in texts}
     for _ in texts:
@@ -352,6 +369,44 @@ def test_outliers_of_a_group_are_rejected(spark):
     assert {i for i, r in by_id(outliers.check_documents(table)).items() if not r.kept} == set(range(0, 600, 10))
 
 
+def test_estimate_has_the_smallest_determinant(spark):
+    """Compared with the best of many random starts, each concentrated until it settles."""
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=(600, outliers.DIMS)) * [1, 2, 0.5, 1, 3]
+    x[:, 1] += x[:, 0]
+    x[:130] = rng.normal(size=(130, outliers.DIMS)) * 0.3 + 8
+    size = int(outliers.COVERED * len(x))
+    best = (np.inf, None, None)
+    for _ in range(40):
+        near = rng.choice(len(x), 20, replace=False)
+        for _ in range(30):
+            mean, covariance = x[near].mean(axis=0), np.cov(x[near].T, bias=True)
+            off = x - mean
+            near = np.argsort(np.einsum("ni,ij,nj->n", off, np.linalg.inv(covariance), off))[:size]
+        best = min(best, (np.linalg.slogdet(covariance)[1], mean.tolist(), covariance.tolist()))
+    fit = outliers.fit_groups(spark.createDataFrame([("g", r.tolist()) for r in x], "group string, x array<double>")).first()
+    found, plain = np.reshape(fit.covariance, (outliers.DIMS, -1)), np.array(best[2])
+    alike = lambda c: c / np.exp(np.linalg.slogdet(c)[1] / outliers.DIMS)
+    assert fit.rows == 600 and np.allclose(fit["mean"], best[1], atol=0.15)
+    assert np.allclose(alike(found), alike(plain), atol=0.4)
+
+
+def test_small_sources_lean_on_wider_ones(spark):
+    """One row more never changes a source's limits by much, and a source of one row has some."""
+    rng = np.random.default_rng(8)
+    spread = np.diag(outliers.FLOORS**2).ravel()
+    limits = []
+    for rows in (1, 199, 200, 201, 10**6):
+        fits = [("en", "a", "0", rows, np.full(outliers.DIMS, 1.0), spread), ("en", "a", "2", 10**6, np.zeros(outliers.DIMS), 4 * spread)]
+        limits.append(outliers._drawn_together(pd.DataFrame(fits, columns=["lang", "source", "group", "rows", "mean", "covariance"])).iloc[0])
+    means = [r["mean"][0] for r in limits]
+    assert means == sorted(means) and means[0] < 0.01 and means[3] - means[1] < 0.01 and means[4] > 0.99
+    text = lambda: " ".join("".join(rng.choice(list("abcdefgh"), rng.integers(2, 9))) for _ in range(60))
+    table = [(i, text(), "en", "large" if i else None) for i in range(300)] + [(300, "#### " * 2 + "$$$ %%% " * 3 + " ".join(f"|{k}|<>#" for k in range(60)), "en", "new")]
+    got = by_id(outliers.check_documents(spark.createDataFrame(table, "doc_id long, text string, lang string, source string")))
+    assert {i for i, r in got.items() if not r.kept} == {300} and got[0].distance is not None
+
+
 @pytest.mark.parametrize(
     "operator",
     [
