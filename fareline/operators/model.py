@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fareline.functions.text import is_finite
 from fareline.schemas import FEATURES, LABEL
 
 # The grid searched when tuning the fare model.
@@ -41,6 +42,11 @@ def complete_rows(training: DataFrame, features=FEATURES, label: str = LABEL) ->
     return training.where(cond)
 
 
+def finite_rows(training: DataFrame, features=FEATURES, label: str = LABEL) -> DataFrame:
+    """Rows whose label and features are all finite numbers."""
+    return training.where(is_finite(*[F.col(c) for c in (label, *features)]))
+
+
 def count_set_aside(training: DataFrame, features=FEATURES, label: str = LABEL) -> int:
     """Number of rows left out of fitting because a label or feature is null."""
     incomplete = F.col(label).isNull()

@@ -34,9 +34,7 @@ def fare_model_release(
     saved in ``model_dir`` (a fresh folder by default), where scoring jobs can load it.
     Returns ``model`` (``current`` or ``candidate``), ``held_out_rows, rmse, released``.
     """
-    complete = M.complete_rows(read_training(spark, table_path(tables_dir, "fare_training")))
-    for name in (LABEL, *FEATURES):
-        complete = complete.where(F.abs(name) < F.lit(float("inf")))
+    complete = M.finite_rows(M.complete_rows(read_training(spark, table_path(tables_dir, "fare_training"))))
     # Written once, so that no row can change sides when a task runs again.
     rows = materialize(complete.withColumn("held_out", F.rand(seed) >= M.TRAIN_RATIO), "split")
     held_out = rows.where("held_out").drop("held_out")
