@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from fareline.operators import model as M
 from fareline.operators.sizing import materialize
 from fareline.plans.records import feature_frame
 from fareline.plans.training import read_training, score_with_model
-from fareline.schemas import LABEL
+from fareline.schemas import FEATURES, LABEL
 from fareline.session import job_folder
 from fareline.sources.tables import table_path
 
@@ -24,6 +25,14 @@ LEVEL_ROWS = 100
 ACCURACY = 10_000
 
 
+def located_fares() -> Pipeline:
+    """Regression of the fare that knows which trips have a position. The others have zeros for
+    coordinates, and these alone would else set the weights of all four."""
+    zero = " AND ".join(f"`{name}` = 0" for name in FEATURES[:4])
+    located = SQLTransformer(statement=f"SELECT *, IF({zero}, 0D, 1D) AS located FROM __THIS__")
+    return Pipeline(stages=[located, M.assembler([*FEATURES, "located"]), M.regression(0.0, 0.0)])
+
+
 @dataclass(frozen=True)
 class RangeModel:
     """A fare model with its usual errors: ``below`` and ``above`` each level of fares between
@@ -58,7 +67,7 @@ def fit_ranges(fitting: DataFrame, calibrating: DataFrame, covered: float = COVE
     """Fit fares and their usual errors on ``fitting``, then widen or narrow all ranges alike
     until they hold the share ``covered`` of the ``calibrating`` rows, which the model hasn't
     seen. So the share also holds for further rows, however well the model fits."""
-    model = M.fare_pipeline().fit(fitting)
+    model = located_fares().fit(fitting)
     priced = materialize(score_with_model(fitting, model).select(LABEL, "fare"), "priced")
     levels = max(1, min(LEVELS, priced.count() // LEVEL_ROWS))
     shares = [k / levels for k in range(1, levels)]
