@@ -21,16 +21,21 @@ from fareline.sources.tables import table_path
 def _read_csv_exports(spark: SparkSession, path: str) -> DataFrame:
     """All CSV files of ``path`` in the declared schema, each read by its own header."""
     reader = spark.read.option("header", "true")
-    by_header: dict[tuple[str, ...], list[str]] = {}
-    # Only names are listed here, and a file's header costs a read of its first line.
-    for file in spark.read.format("binaryFile").load(path).select("path").collect():
-        header = tuple(reader.csv(file.path).columns)
+    # The first line of every file, found in one job; a file's beginning is read by one task.
+    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start")
+    lines = lines.where((F.col("file_block_start") == 0) & (F.trim("value") != "")).withColumn("line", F.monotonically_increasing_id())
+    headers = lines.groupBy("file_path").agg(F.min_by("value", "line").alias("header"))
+    files = spark.read.format("binaryFile").load(path).select("path", "_metadata.file_path")
+    by_header: dict[str | None, list[str]] = {}
+    for file in files.join(headers, "file_path", "left").select("path", "header").collect():
+        by_header.setdefault(file.header, []).append(file.path)
+    for same in by_header.values():
+        columns = reader.csv(same[0]).columns
         for column in FARE_TRAINING.names:
-            if column not in header:
-                raise AnalysisException(f"{file.path} has no column {column}")
-        by_header.setdefault(header, []).append(file.path)
+            if column not in columns:
+                raise AnalysisException(f"{same[0]} has no column {column}")
     typed = [F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in FARE_TRAINING.fields]
-    tables = [reader.csv(files).select(*typed) for files in by_header.values()]
+    tables = [reader.csv(same).select(*typed) for same in by_header.values()]
     return reduce(DataFrame.unionAll, tables, spark.createDataFrame([], FARE_TRAINING))
 
 
