@@ -12,6 +12,8 @@ worker holds only the pages that it touches.
 
 from __future__ import annotations
 
+import json
+import mmap
 import os
 import uuid
 from collections.abc import Callable, Iterator
@@ -41,6 +43,8 @@ PASSED_DOWN = f"{PACKED}, facts array<long>"
 # What is kept of a gram as the beginning of longer ones: their weights in all, and how
 # many of them weigh 1, 2 and more.
 FOLLOWS = ("total", "ones", "twos", "more")
+# These and how many different longer grams it ends.
+WEIGHTS = ("ends", *FOLLOWS)
 FOLDS = 10
 
 
@@ -70,17 +74,30 @@ def mounted_folder(path: str) -> str:
     return parts.path
 
 
-def save(path: str, array: np.ndarray) -> None:
-    """Write an array so that others see all of it or nothing, also if a task runs twice."""
+def save(path: str, *arrays: np.ndarray) -> None:
+    """Write arrays to one file so that others see all of it or nothing, also if a task runs
+    twice. A first line names their types and lengths."""
     part = f"{path}.{uuid.uuid4().hex}"
+    head = json.dumps([(a.dtype.str, len(a)) for a in arrays]).encode()
     with open(part, "wb") as f:
-        np.save(f, array)
-    os.replace(part, f"{path}.npy")
-
-
-def opened(path: str) -> np.ndarray:
-    """A saved array, mapped into memory."""
-    return np.load(f"{path}.npy", mmap_mode="r")
+        f.write(head + b" " * (-(len(head) + 1) % 8) + b"\n")
+        for array in arrays:
+            f.write(np.ascontiguousarray(array).data)
+            f.write(bytes(-array.nbytes % 8))
+    os.replace(part, path)
+
+
+def opened(path: str) -> list[np.ndarray]:
+    """The saved arrays, mapped into memory at once. The file is closed again: a large model
+    has more files than a process may hold open."""
+    with open(path, "rb") as f:
+        head = f.readline()
+        held = mmap.mmap(f.fileno(), 0, access=mmap.ACCESS_READ, trackfd=False)
+    arrays, at = [], len(head)
+    for kind, size in json.loads(head):
+        arrays.append(np.ndarray(size, kind, held, at))
+        at += -(-arrays[-1].nbytes // 8) * 8
+    return arrays
 
 
 def compact(counts: np.ndarray) -> np.ndarray:
@@ -125,17 +142,24 @@ def longer(ids: np.ndarray, first: np.ndarray) -> np.ndarray:
 class Numbers:
     """Numbers below 15 in half a byte each; the few greater ones are in a table of their own."""
 
-    def __init__(self, path: str):
-        self.small, self.places, self.great = (opened(f"{path}-{part}") for part in ("small", "places", "great"))
+    def __init__(self, held: str | list[np.ndarray]):
+        self.small, self.places, self.great = opened(held) if isinstance(held, str) else held
+
+    @classmethod
+    def columns(cls, path: str) -> list[Numbers]:
+        """All columns saved in one file."""
+        held = opened(path)
+        return [cls(held[k : k + 3]) for k in range(0, len(held), 3)]
 
     @staticmethod
-    def save(path: str, numbers: np.ndarray) -> None:
-        places = np.flatnonzero(numbers >= 15)
-        halves = np.zeros((len(numbers) + 1) // 2 * 2, np.uint8)
-        halves[: len(numbers)] = np.minimum(numbers, 15)
-        save(f"{path}-small", halves[::2] | halves[1::2] << 4)
-        save(f"{path}-places", places.astype(np.uint32))
-        save(f"{path}-great", compact(numbers[places]))
+    def save(path: str, *columns: np.ndarray) -> None:
+        arrays = []
+        for numbers in columns:
+            places = np.flatnonzero(numbers >= 15)
+            halves = np.zeros((len(numbers) + 1) // 2 * 2, np.uint8)
+            halves[: len(numbers)] = np.minimum(numbers, 15)
+            arrays += [halves[::2] | halves[1::2] << 4, places.astype(np.uint32), compact(numbers[places])]
+        save(path, *arrays)
 
     def __getitem__(self, at: np.ndarray) -> np.ndarray:
         found = (self.small[at >> 1].astype(np.int64) >> ((at & 1) << 2)) & 15
@@ -153,7 +177,7 @@ class Keys:
     """
 
     def __init__(self, path: str, part: int, bits: int):
-        self.starts, self.low, self.high = (opened(f"{path}-keys-{part}-{kind}") for kind in ("starts", "low", "high"))
+        self.starts, self.low, self.high = opened(f"{path}-keys-{part}")
         self.part, self.bits = part, bits
         self.spread = (len(self.starts) - 1).bit_length() - 1
         self.rest = 64 - bits - self.spread
@@ -165,8 +189,7 @@ class Keys:
         buckets = (keys << np.uint64(bits)) >> np.uint64(64 - spread)
         starts = np.searchsorted(buckets, np.arange((1 << spread) + 1, dtype=np.uint64))
         high = (keys & np.uint64((1 << 64 - bits - spread) - 1)) >> np.uint64(32)
-        for kind, values in (("starts", starts.astype(np.uint32)), ("low", keys.astype(np.uint32)), ("high", high.astype(np.uint16))):
-            save(f"{path}-keys-{part}-{kind}", values)
+        save(f"{path}-keys-{part}", starts.astype(np.uint32), keys.astype(np.uint32), high.astype(np.uint16))
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each key stands if it is there, and whether it is."""
@@ -202,23 +225,23 @@ class SortedKeys:
 
 @dataclass(frozen=True)
 class Arrays:
-    """Sorted keys in files by range of their top bits, with columns of values."""
+    """Sorted keys with columns of values, in a file for each range of their top bits."""
 
     folder: str
     name: str
     bits: int
     offsets: tuple[int, ...]
+    columns: tuple[str, ...] = ()
 
-    def numbers(self, name: str, part: int) -> np.ndarray:
-        return opened(f"{self.folder}/{self.name}-{name}-{part}")
-
-    def keys(self, part: int) -> SortedKeys:
-        return SortedKeys(self.numbers("keys", part))
+    def held(self, part: int, names: tuple[str, ...]) -> list:
+        """The keys of a range and the columns of these names."""
+        keys, *values = opened(f"{self.folder}/{self.name}-{part}")
+        return [SortedKeys(keys), *[values[self.columns.index(n)] for n in names]]
 
     def opened(self, *names: str) -> Callable[[np.ndarray], list[np.ndarray]]:
         """A look-up of keys: the position of each (-1 if missing) and its values (0)."""
         parts = [p for p, (a, b) in enumerate(zip(self.offsets, self.offsets[1:])) if a < b]
-        files = {p: [self.keys(p), *[self.numbers(n, p) for n in names]] for p in parts}
+        files = {p: self.held(p, names) for p in parts}
         limits = np.array(parts, np.uint64) << np.uint64(64 - self.bits) if self.bits else np.zeros(len(parts), np.uint64)
 
         def look_up(keys: np.ndarray) -> list[np.ndarray]:
@@ -241,10 +264,15 @@ class Arrays:
 
 
 class PackedArrays(Arrays):
-    """The same with keys and small numbers packed."""
+    """The same with keys and small numbers packed. Keys, ``counts`` and ``WEIGHTS`` are found
+    one after the other, so each has a file for every range."""
 
-    def numbers(self, name: str, part: int) -> Numbers:
-        return Numbers(f"{self.folder}/{self.name}-{name}-{part}")
+    def held(self, part: int, names: tuple[str, ...]) -> list:
+        values = {}
+        for file, columns in (("counts", ("counts",)), ("weights", WEIGHTS)):
+            if set(columns) & set(names):
+                values |= zip(columns, Numbers.columns(f"{self.folder}/{self.name}-{file}-{part}"))
+        return [self.keys(part), *[values[n] for n in names]]
 
     def keys(self, part: int) -> Keys:
         return Keys(f"{self.folder}/{self.name}", part, self.bits)
@@ -380,8 +408,8 @@ class LanguageModel:
     def scorer(self) -> Callable[[Texts], dict[str, np.ndarray]]:
         """Opens the model's files and returns a function that scores texts."""
         shortest, *inner, longest = self.levels
-        words = shortest.opened("counts", "ends", *FOLLOWS)
-        others = [*[level.opened("ends", *FOLLOWS) for level in inner], longest.opened("counts")]
+        words = shortest.opened("counts", *WEIGHTS)
+        others = [*[level.opened(*WEIGHTS) for level in inner], longest.opened("counts")]
         of_words, *of_others = map(np.array, self.discounts)
 
         def score(texts: Texts) -> dict[str, np.ndarray]:
@@ -474,12 +502,11 @@ def _train(docs: DataFrame, order: int) -> LanguageModel:
             part = table.column("range")[0].as_py()
             if part < 0:
                 return table
-            total = np.zeros((1 + len(FOLLOWS), level.offsets[part + 1] - level.offsets[part]), np.int64)
+            total = np.zeros((len(WEIGHTS), level.offsets[part + 1] - level.offsets[part]), np.int64)
             for ids, values in zip(table.column("keys"), table.column("counts")):
                 at = np.cumsum(restored(ids)).astype(np.int64) - level.offsets[part]
                 total[:, at] += restored(values).reshape(-1, len(at)).astype(np.int64)
-            for name, column in zip(("ends", *FOLLOWS), total):
-                Numbers.save(f"{folder}/{size}-{name}-{part}", column)
+            Numbers.save(f"{folder}/{size}-weights-{part}", *total)
             down = _handed_down(level.keys(part).all(), total[0], levels[size - 2]) if size > 1 else []
             return _table([*down, _facts(size, part, total[0])])
 

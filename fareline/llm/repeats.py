@@ -147,15 +147,17 @@ def first_places(docs: DataFrame, folder: str, bits: int) -> Arrays:
         _, group = np.unique(grams, return_inverse=True)
         places, surroundings = np.bincount(group[other]), np.bincount(group[new])
         keep = np.flatnonzero(new & (places[group] > 1))
-        save(f"{folder}/first-keys-{part}", keys[keep])
-        save(f"{folder}/first-docs-{part}", compact(docs[keep]))
-        save(f"{folder}/first-offsets-{part}", compact(offsets[keep]))
-        save(f"{folder}/first-kinds-{part}", compact(surroundings[group[keep]]))
+        save(f"{folder}/first-{part}", keys[keep], compact(docs[keep]), compact(offsets[keep]), compact(surroundings[group[keep]]))
         return pa.table({"range": pa.array([part], pa.int32()), "size": [len(keep)]})
 
     packed = docs.select("doc_id", "text").mapInArrow(find, "range int, keys binary, grams binary, docs binary, offsets binary")
     sizes = {r.range: r["size"] for r in packed.groupBy("range").applyInArrow(write, "range int, size long").collect()}
-    return Arrays(folder, "first", bits, tuple(map(int, np.concatenate([[0], np.cumsum([sizes.get(p, 0) for p in range(1 << bits)])]))))
+    return Arrays(folder, "first", bits, _offsets(sizes, bits), ("docs", "offsets", "kinds"))
+
+
+def _offsets(sizes: dict[int, int], bits: int) -> tuple[int, ...]:
+    """First position of each range in the order of all keys, and their number."""
+    return tuple(map(int, np.concatenate([[0], np.cumsum([sizes.get(p, 0) for p in range(1 << bits)])])))
 
 
 def _common(a: bytes, b: bytes) -> int:
@@ -292,9 +294,8 @@ def partial_repeats(docs: DataFrame, first: Arrays, folder: str) -> Arrays:
         keys = np.asarray(table.column("key").combine_chunks()).view(np.uint64)
         order = np.argsort(keys)
         part = int(keys[0] >> np.uint64(64 - bits)) if bits else 0
-        save(f"{folder}/partial-keys-{part}", keys[order])
-        for name in ("left", "right"):
-            save(f"{folder}/partial-{name}-{part}", compact(np.asarray(table.column(name).combine_chunks())[order]))
+        sides = (compact(np.asarray(table.column(name).combine_chunks())[order]) for name in ("left", "right"))
+        save(f"{folder}/partial-{part}", keys[order], *sides)
         return pa.table({"range": pa.array([part], pa.int32()), "size": [len(keys)]})
 
     found = (
@@ -305,7 +306,7 @@ def partial_repeats(docs: DataFrame, first: Arrays, folder: str) -> Arrays:
     )
     by_range = F.shiftrightunsigned("key", 64 - bits) if bits else F.lit(0)
     sizes = {r.range: r["size"] for r in found.groupBy(by_range.alias("_range")).applyInArrow(write, "range int, size long").collect()}
-    return Arrays(folder, "partial", bits, tuple(map(int, np.concatenate([[0], np.cumsum([sizes.get(p, 0) for p in range(1 << bits)])]))))
+    return Arrays(folder, "partial", bits, _offsets(sizes, bits), ("left", "right"))
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import math
 import os
 import random
 import re
+import resource
 import zlib
 from collections import Counter, defaultdict
 
@@ -119,6 +120,18 @@ def test_language_model_equals_a_plain_one(docs, texts, order):
         assert math.isclose(row.score, sum(math.log10(chance(g)) for g in grams(found)), rel_tol=1e-9)
 
 
+def test_a_model_of_many_ranges_keeps_few_files_open(docs, monkeypatch):
+    monkeypatch.setattr(language_model, "RANGE_GRAMS", 200)
+    model = language_model.train(docs)
+    assert sum(len(level.offsets) - 1 for level in model.levels) > 100
+    allowed = resource.getrlimit(resource.RLIMIT_NOFILE)
+    resource.setrlimit(resource.RLIMIT_NOFILE, (len(os.listdir("/dev/fd")) + 50, allowed[1]))
+    try:
+        model.scorer()
+    finally:
+        resource.setrlimit(resource.RLIMIT_NOFILE, allowed)
+
+
 def test_mix_meets_its_targets(docs, texts):
     report = by_id(mixture.mix_report(docs))
     sizes, source = {i: len(words(t)) for i, t in texts.items()}, {r.doc_id: r.source for r in docs.select("doc_id", "source").collect()}
