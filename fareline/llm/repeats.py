@@ -39,6 +39,8 @@ SLICE = 10_000
 # Text handled at once, and anchors gathered before they are sent: both bound memory.
 CHUNK_BYTES = 500_000
 GATHERED = 400_000
+# Stretches of surroundings that are compared at once, which bounds memory as well.
+STRETCHES = 200_000
 LAST_ID = 2**63 - 1
 BYTE_VALUES = np.random.default_rng(256).integers(1, 2**64, 256, dtype=np.uint64)
 
@@ -197,60 +199,71 @@ def maximal_repeats(suffixes: list[bytes], before: list[int], least: int = LENGT
 def _compare(table: dict[str, np.ndarray], around: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """How many bytes before and after the start of its gram each anchor repeats."""
     sizes = np.array([len(a) for a in around])
-    first = np.cumsum(sizes) - sizes
-    data = np.frombuffer(b"".join(around), np.uint8)
     left, right = np.zeros(len(around), np.int64), np.zeros(len(around), np.int64)
-    counts = np.maximum(sizes - LENGTH + 1, 0)
-    owner = np.repeat(np.arange(len(around)), counts)
-    start = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-    if not len(owner):
+    counts, lead = np.maximum(sizes - LENGTH + 1, 0), table["lead"]
+    if not counts.any():
         return left, right
-    at = first[owner] + start
-    # Equal stretches at the same distance from equal grams.
-    place = (start - table["lead"][owner]).astype(np.uint64)
-    stretch = mixed(rolling_hashes(data, LENGTH)[at] + mixed(table["gram"][owner] + place))
-    order = np.argsort(stretch)
-    cuts = np.flatnonzero(np.concatenate([[True], stretch[order][1:] != stretch[order][:-1], [True]]))
-    previous = np.where(start > 0, data[np.maximum(at - 1, 0)].astype(np.int64), -1)[order]
-    low, high = np.minimum.reduceat(previous, cuts[:-1]), np.maximum.reduceat(previous, cuts[:-1])
-    times, diverse, lead = np.diff(cuts), (low < high) | (low < 0), table["lead"]
-
-    # Two occurrences are one interval, as long as their common prefix.
-    first_of, twin = (order[cuts[:-1][diverse & (times == 2)] + k] for k in (0, 1))
-    a, b = owner[first_of], owner[twin]
-    swap = (table["doc"][a] > table["doc"][b]) | ((table["doc"][a] == table["doc"][b]) & (table["offset"][a] > table["offset"][b]))
-    earlier, later = np.where(swap, twin, first_of), np.where(swap, first_of, twin)
-    a, b = owner[earlier], owner[later]
-    room = np.minimum(sizes[a] - start[earlier], sizes[b] - start[later]) - LENGTH
-    length, going = np.full(len(a), LENGTH), np.flatnonzero(room > 0)
-    while len(going):
-        going = going[data[at[earlier[going]] + length[going]] == data[at[later[going]] + length[going]]]
-        length[going] += 1
-        going = going[length[going] - LENGTH < room[going]]
-    np.maximum.at(left, b, lead[b] - start[later])
-    np.maximum.at(right, b, start[later] + length - lead[b])
-
+    first = np.cumsum(sizes) - sizes
+    data = np.frombuffer(b"".join(around), np.uint8)
+    hashes = rolling_hashes(data, LENGTH)
     # Members hold equal grams at the same distance, so the order of their anchors is theirs.
     by_place = np.lexsort((table["offset"], table["doc"]))
     moved = (np.diff(table["doc"][by_place]) != 0) | (np.diff(table["offset"][by_place]) != 0)
     place = np.empty(len(around), np.int64)
     place[by_place] = np.concatenate([[0], np.cumsum(moved)])
-    repeated, lengths = [], []
-    for k in np.flatnonzero(diverse & (times > 2)):
-        found = order[cuts[k] : cuts[k + 1]]
-        owners, members = owner[found].tolist(), found.tolist()
-        suffixes = [around[o][s:] for o, s in zip(owners, start[found].tolist())]
-        places = place[owners].tolist()
-        for length, interval in maximal_repeats(suffixes, previous[cuts[k] : cuts[k + 1]].tolist()):
-            earliest = min([places[m] for m in interval])
-            later = [members[m] for m in interval if places[m] != earliest]
-            repeated += later
-            lengths += [length] * len(later)
-    if repeated:
-        later, length = np.array(repeated), np.array(lengths)
-        b = owner[later]
+
+    # Equal stretches lie at the same distance from equal grams, so a few distances at a time
+    # are compared on their own.
+    step = max(1, STRETCHES // len(around))
+    for distance in range(-SIDE, 1, step):
+        begin = np.clip(lead + distance, 0, counts)
+        number = np.clip(lead + distance + step, 0, counts) - begin
+        owner = np.repeat(np.arange(len(around)), number)
+        if not len(owner):
+            continue
+        start = np.arange(len(owner)) + np.repeat(begin - np.cumsum(number) + number, number)
+        at = first[owner] + start
+        stretch = mixed(hashes[at] + mixed(table["gram"][owner] + (start - lead[owner]).astype(np.uint64)))
+        order = np.argsort(stretch)
+        stretch = stretch[order]
+        cuts = np.flatnonzero(np.concatenate([[True], stretch[1:] != stretch[:-1], [True]]))
+        previous = np.where(start > 0, data[np.maximum(at - 1, 0)].astype(np.int64), -1)[order]
+        low, high = np.minimum.reduceat(previous, cuts[:-1]), np.maximum.reduceat(previous, cuts[:-1])
+        times, diverse = np.diff(cuts), (low < high) | (low < 0)
+
+        # Two occurrences are one interval, as long as their common prefix.
+        first_of, twin = (order[cuts[:-1][diverse & (times == 2)] + k] for k in (0, 1))
+        swap = place[owner[first_of]] > place[owner[twin]]
+        earlier, later = np.where(swap, twin, first_of), np.where(swap, first_of, twin)
+        a, b = owner[earlier], owner[later]
+        room = np.minimum(sizes[a] - start[earlier], sizes[b] - start[later]) - LENGTH
+        length, going = np.full(len(a), LENGTH), np.flatnonzero(room > 0)
+        while len(going):
+            going = going[data[at[earlier[going]] + length[going]] == data[at[later[going]] + length[going]]]
+            length[going] += 1
+            going = going[length[going] - LENGTH < room[going]]
         np.maximum.at(left, b, lead[b] - start[later])
         np.maximum.at(right, b, start[later] + length - lead[b])
+
+        repeated, lengths = [], []
+        for k in np.flatnonzero(diverse & (times > 2)):
+            found = order[cuts[k] : cuts[k + 1]]
+            owners = owner[found]
+            suffixes = [around[o][s:] for o, s in zip(owners.tolist(), start[found].tolist())]
+            places, longest = place[owners].tolist(), {}
+            for length, interval in maximal_repeats(suffixes, previous[cuts[k] : cuts[k + 1]].tolist()):
+                earliest = min([places[m] for m in interval])
+                # Of the intervals that hold an occurrence, the longest comes first.
+                for m in interval:
+                    if places[m] != earliest:
+                        longest.setdefault(m, length)
+            repeated.append(found[np.array(list(longest), np.int64)])
+            lengths += longest.values()
+        if lengths:
+            later = np.concatenate(repeated)
+            b = owner[later]
+            np.maximum.at(left, b, lead[b] - start[later])
+            np.maximum.at(right, b, start[later] + np.array(lengths) - lead[b])
     return left, right
 
 

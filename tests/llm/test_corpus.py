@@ -9,6 +9,7 @@ import os
 import random
 import re
 import resource
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -220,6 +221,32 @@ def test_repeated_passages_equal_a_plain_search(docs, texts):
         assert row.kept_sha256 == hashlib.sha256(kept).hexdigest()
 
 
+def test_many_surroundings_are_compared_in_little_memory():
+    rng = np.random.default_rng(5)
+    n, gram = 9_000, b"g" * repeats.GRAM
+    sides = rng.integers(97, 123, (n // 3, 2 * repeats.SIDE), dtype=np.uint8)
+    around = []
+    for k in range(n):
+        side = sides[k % len(sides)].copy()
+        # The second and third of three equal surroundings differ in their first or last byte.
+        side[[0, -1][k % 2]] = k // len(sides)
+        around.append(side[: repeats.SIDE].tobytes() + gram + side[repeats.SIDE :].tobytes())
+    table = {"gram": np.full(n, 7, np.uint64), "doc": np.arange(n), "offset": np.zeros(n, np.int64), "lead": np.full(n, repeats.SIDE)}
+    tracemalloc.start()
+    left, right = repeats._compare(table, around)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60e6
+    for k in range(0, n, 97):
+        lefts, rights = [0], [0]
+        for other in range(k % len(sides), k, len(sides)):
+            same = np.frombuffer(around[k], np.uint8) == np.frombuffer(around[other], np.uint8)
+            start, end = int(not same[0]), len(same) - int(not same[-1])
+            lefts.append(repeats.SIDE - start)
+            rights.append(end - repeats.SIDE)
+        assert (left[k], right[k]) == (max(lefts), max(rights))
+
+
 def test_maximal_repeats_have_all_occurrences():
     text = b"xabcabcyabcabz"
     found = {(text[o[0] : o[0] + n], tuple(sorted(o))) for n, o in repeats.maximal_repeats([text[k:] for k in range(len(text))], [-1, *text[:-1]], 2)}
