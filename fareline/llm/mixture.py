@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.llm.texts import WORD, word_count
-from fareline.operators.sizing import materialize
+from fareline.operators.sizing import broadcast_if_small, materialize
 
 BLOCK_WORDS = 64
 # Documents of a source that are ordered by one task; a large source has many shards.
@@ -156,6 +156,8 @@ def _planned(rows: DataFrame, seed: int, weights: tuple[int, ...], max_repeats:
     ) - F.col("size")
     laid = placed(rows).withColumn("start", start)
     same_shard = same_source & (F.col("a.shard") == F.col("b.shard"))
+    # Rows hold whole texts here; a broadcast spares them a second shuffle.
+    quotas = broadcast_if_small(materialize(quotas, "quotas"), 100_000)
     laid = laid.alias("a").join(quotas.alias("b"), same_shard).select("a.*", "passes", "room")
     size, left = F.col("size"), F.col("room") - F.col("start")
     cut = F.when(size > BLOCK_WORDS, left).when(2 * left >= size, size).otherwise(0)

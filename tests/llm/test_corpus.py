@@ -175,6 +175,17 @@ def test_mix_takes_whole_documents(spark):
     assert len(found["a"]) == 100 and 0 < len(found["c"]) < 500
 
 
+def test_texts_of_a_mix_are_shuffled_once(spark, docs, capsys):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        mixture.plan_mix(docs.select("doc_id", "source", "text")).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    plan = capsys.readouterr().out
+    assert len(re.findall("Exchange hashpartitioning", plan)) == 1 and "SortMergeJoin" not in plan
+
+
 def test_seats_follow_the_highest_quotients(spark):
     shares = {"a": 53.0, "b": 24.0, "c": 23.0, "d": 0.0, "e": 1.0}
     for seats in (0, 1, 2, 7, 50):
