@@ -53,6 +53,13 @@ def _chunk_keys(word: Column, length: Column, added: int) -> Column:
     return F.array(*keys)
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """``df``, to be joined by shuffling. Tables of words grow with the corpus but look small:
+    their files are packed, and the several keys of a word aren't reckoned. Spark would send
+    them whole through the driver to all tasks."""
+    return df.hint("merge")
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """``word, other``: every two different words of the column ``word`` that are one inserted,
     deleted or replaced character apart, in both directions and once each."""
@@ -64,8 +71,8 @@ def near_words(words: DataFrame) -> DataFrame:
     # Under one key, words of equal length differ in one quarter only; those that are further
     # apart than one character are left out.
     apart = F.levenshtein("word", "other", 1) == 1
-    longer = chunks.join(grams, key).where(apart).select("word", "other")
-    equal = chunks.join(same, key).where((F.col("word") < F.col("other")) & apart).select("word", "other")
+    longer = chunks.join(_spread(grams), key).where(apart).select("word", "other")
+    equal = chunks.join(_spread(same), key).where((F.col("word") < F.col("other")) & apart).select("word", "other")
     found = longer.union(equal).distinct()
     return found.union(found.select("other", "word"))
 
@@ -76,7 +83,7 @@ def _last_forms(forms: DataFrame) -> DataFrame:
     at = materialize(forms.select("word", F.col("form").alias("root")), "forms")
     while True:
         ahead = at.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        moved = materialize(at.join(ahead, "root", "left").select("word", F.coalesce("further", "root").alias("root"), F.col("further").isNotNull().alias("moved")), "forms")
+        moved = materialize(at.join(_spread(ahead), "root", "left").select("word", F.coalesce("further", "root").alias("root"), F.col("further").isNotNull().alias("moved")), "forms")
         at = moved.select("word", "root")
         if moved.where("moved").isEmpty():
             return at
@@ -93,12 +100,12 @@ def variant_groups(counts: DataFrame, times: float = TIMES) -> DataFrame:
     counts = materialize(counts.select("word", "n"), "words")
     near = near_words(counts.select("word"))
     others = counts.select(F.col("word").alias("other"), F.col("n").alias("other_n"))
-    best = near.join(others, "other").groupBy("word").agg(
+    best = near.join(_spread(others), "other").groupBy("word").agg(
         F.count("*").alias("n_near"), F.min(F.struct(-F.col("other_n"), F.col("other"))).alias("best")
     )
     form_n = -F.col("best.col1")
     chosen = F.col("best").isNotNull() & (form_n >= times * F.col("n"))
-    placed = counts.join(best, "word", "left").select(
+    placed = counts.join(_spread(best), "word", "left").select(
         "word",
         F.when(chosen, F.col("best.other")).alias("form"),
         "n",
@@ -107,7 +114,7 @@ def variant_groups(counts: DataFrame, times: float = TIMES) -> DataFrame:
     )
     placed = materialize(placed, "placed")
     roots = _last_forms(placed.where("form is not null"))
-    found = placed.join(roots, "word", "left")
+    found = placed.join(_spread(roots), "word", "left")
     return found.select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 

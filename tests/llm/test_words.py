@@ -150,6 +150,14 @@ def test_variants_equal_all_pairs(spark):
     assert {tuple(r) for r in got} == expected and len(got) == len(words)
 
 
+def test_tables_of_words_are_not_broadcast(spark, capsys):
+    counts = spark.createDataFrame([("hundred", 9), ("hundrd", 3), ("hundreds", 4)], "word string, n long")
+    spelling.near_words(counts).explain()
+    spelling.variant_groups(counts).explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+
+
 def test_words_are_counted_in_whole_texts(spark, rows):
     expected = Counter(w for _, t, *_ in rows for w in re.findall("[A-Za-zÀ-ÿ]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")))
     got = {r.word: r.n for r in spelling.word_counts(table(spark, rows)).collect()}
