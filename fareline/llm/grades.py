@@ -169,17 +169,20 @@ def grade_documents(docs: DataFrame, model: GradeModel, least: float = 0.5) -> D
     A null text is graded like an empty one.
     """
     model = docs.sparkSession.sparkContext.broadcast(model)
+    text = [c.lower() for c in docs.columns].index("text")
 
     def grade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, texts in chunks(batch):
+            # Read out of the document, so that no text is sent to the worker twice.
+            rows = batch.column(0)
+            for part, texts in chunks(pa.RecordBatch.from_arrays([rows, rows.field(text)], names=["doc", "text"])):
                 tails = model.value.tails(*features(texts))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(tails.sum(axis=1)), pa.array(tails[:, -1]), pa.array(tails[:, -1] >= least)],
                     names=["doc", "expected_grade", "p_good", "kept"],
                 )
 
-    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col("text"))
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
     return packed.mapInArrow(
         grade, f"doc {packed.schema['doc'].dataType.simpleString()}, expected_grade double, p_good double, kept boolean"
     )
