@@ -25,8 +25,10 @@ MODEL = "piece_bpe_32k.model"
 # No token holds a space mark after another character, or a line feed with others, so
 # texts are encoded in these parts.
 PART = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
-# Parts and token pairs that a worker remembers before it starts afresh.
-REMEMBERED = 800_000
+# Parts and token pairs that a worker has used lately and remembers. It keeps as many older
+# ones, so what comes again and again stays known while rare words take little memory.
+PARTS = 120_000
+PAIRS = 200_000
 
 
 def default_model() -> str:
@@ -34,6 +36,15 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
 
 
+def remember(recent: dict, older: dict, size: int, key, value) -> None:
+    """Put a result into ``recent``; once that has ``size`` entries, they replace the older ones."""
+    if len(recent) >= size:
+        older.clear()
+        older.update(recent)
+        recent.clear()
+    recent[key] = value
+
+
 class Encoder(dict):
     """Maps each part of a text to its ids, written as decimal numbers with spaces."""
 
@@ -62,6 +73,8 @@ class Encoder(dict):
         self.heads = {piece: self.edge(piece, 0) for piece in self.ids}
         self.tails = {piece: self.edge(piece, 1) for piece in self.ids}
         self.pairs: dict[tuple[str, str], bool] = {}
+        self.older: dict[str, str] = {}
+        self.older_pairs: dict[tuple[str, str], bool] = {}
 
     def reached(self, piece: str) -> bool:
         """Whether merging the best-scored neighbours, the leftmost first, makes the
@@ -91,14 +104,15 @@ class Encoder(dict):
         their border comes before the merges that use up the parts beside it."""
         known = self.pairs.get((left, right))
         if known is None:
-            if len(self.pairs) >= REMEMBERED:
-                self.pairs.clear()
-            scores = self.scores
-            known = self.pairs[left, right] = not any(
-                (score := scores.get(a + b)) is not None and score > a_ends and score >= b_ends
-                for a, a_ends in self.tails[left]
-                for b, b_ends in self.heads[right]
-            )
+            known = self.older_pairs.get((left, right))
+            if known is None:
+                scores = self.scores
+                known = not any(
+                    (score := scores.get(a + b)) is not None and score > a_ends and score >= b_ends
+                    for a, a_ends in self.tails[left]
+                    for b, b_ends in self.heads[right]
+                )
+            remember(self.pairs, self.older_pairs, PAIRS, (left, right), known)
         return known
 
     def split(self, part: str) -> list[str]:
@@ -119,18 +133,26 @@ class Encoder(dict):
         return tokens[::-1]
 
     def __missing__(self, part: str) -> str:
+        text = self.older.get(part) or self.numbers(part)
+        if len(part) <= 40:
+            remember(self, self.older, PARTS, part, text)
+        return text
+
+    def numbers(self, part: str) -> str:
+        """Ids of one part, worked out anew."""
         ids: list[int] = []
         for token in self.split(part):
             if token in self.ids:
                 ids.append(self.ids[token])
             else:
                 ids.extend(self.bytes[b] for b in token.encode())
-        if len(self) >= REMEMBERED:
-            self.clear()
-        text = " ".join(map(str, ids))
-        if len(part) <= 40:
-            self[part] = text
-        return text
+        return " ".join(map(str, ids))
+
+    def forget(self) -> None:
+        """Free the memory of all that is remembered: a worker outlives its task, and the
+        next one may have no texts to encode."""
+        for known in (self, self.older, self.pairs, self.older_pairs):
+            known.clear()
 
     def encode(self, text: str) -> str:
         """Ids of a whole text with the end id, as decimal numbers with one space."""
@@ -163,6 +185,7 @@ def encode_documents(docs: DataFrame, model: str | None = None) -> DataFrame:
                 part = batch.slice(start, 200)
                 ids = [list(map(int, words.encode(t.as_py() or "").split(" "))) for t in part.column(1)]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.list_(pa.int32()))], names=["doc_id", "ids"])
+        words.forget()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, ids array<int>")
@@ -187,6 +210,7 @@ def token_digests(docs: DataFrame, model: str | None = None) -> DataFrame:
                 [batch.column(0), pa.array(counts, pa.int64()), pa.array(hashes, pa.string()), pa.array(decoded, pa.string())],
                 names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
             )
+        words.forget()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(

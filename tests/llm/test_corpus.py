@@ -298,6 +298,24 @@ def test_tokens_equal_the_library(docs, texts):
         assert encoder.encode(text) == " ".join(map(str, library.encode(text, add_eos=True)))
 
 
+def test_rare_words_leave_the_memory_of_the_encoder(monkeypatch):
+    monkeypatch.setattr(pieces, "PARTS", 50, raising=False)
+    monkeypatch.setattr(pieces, "PAIRS", 40, raising=False)
+    library = sentencepiece.SentencePieceProcessor(model_file=pieces.default_model())
+    encoder, rng = pieces.Encoder(pieces.default_model()), random.Random(3)
+    for _ in range(2000):
+        # A common word beside one made up for the test.
+        text = "people " + "".join(rng.choices("abcdefghijklmnop", k=9))
+        assert encoder.encode(text) == " ".join(map(str, library.encode(text, add_eos=True)))
+        assert len(encoder) <= 50 and len(encoder.pairs) <= 40
+    assert len(encoder.older) <= 50 and len(encoder.older_pairs) <= 40
+    common = "▁people"
+    assert common in encoder or common in encoder.older
+    encoder.forget()
+    assert not any(map(len, (encoder, encoder.older, encoder.pairs, encoder.older_pairs)))
+    assert encoder.encode(text) == " ".join(map(str, library.encode(text, add_eos=True)))
+
+
 @pytest.mark.parametrize("min_words", [line_runs.MIN_WORDS, 50])
 def test_line_runs_equal_a_plain_search(docs, texts, min_words):
     got, seen = {r.doc.doc_id: r for r in line_runs.delete_repeated_runs(docs, min_words).collect()}, set()
