@@ -1,10 +1,11 @@
 """How the words of each source differ from those of its language's other sources.
 
-Every task folds whole documents into stripes: for each language and term, the number of
-documents that hold it and its count in each source. A task that holds many stripes sends
-them on and begins anew; stripes of one term are then added up. Terms found in enough
-documents are dealt to blocks, and each block's stripes directly give its part of every
-divergence, so no count is ever expanded to a row for each pair of sources and term.
+Every task counts the terms of whole documents as arrays: for each language, source and term,
+its occurrences and the documents that hold it. A task that holds many counts sends them on
+and begins anew. Counts of one language and term are then added up to a stripe, which has the
+term's count in each source. Terms found in enough documents are dealt to blocks, and each
+block's stripes directly give its part of every divergence, so no count is ever expanded to a
+row for each pair of sources and term.
 
 All arithmetic is exact. The share of a term in a group is
 ``1 + floor(10^9 * (count + 2) / (all + 2 * terms))``, and two shares ``p`` and ``q`` are
@@ -13,7 +14,7 @@ All arithmetic is exact. The share of a term in a group is
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,13 +22,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fareline.llm.texts import Texts, chunks
 from fareline.operators.sizing import broadcast_if_small, materialize
 
 MIN_DOCS = 10
 TOP_TERMS = 10
-# Entries (a term in a source) that a task holds before it sends its stripes on.
-HELD = 400_000
-# Text that is split into words at once.
+# Entries (a term in a source) that a task holds before it adds them up or sends them on.
+HELD = 1_000_000
+# Rows that a task sends at once.
+SENT_ROWS = 50_000
+# Text whose terms are counted at once, and pieces of a single text longer than that.
+CHUNK_BYTES = 4_000_000
 PIECE_BYTES = 1_000_000
 # Terms of one block; more if there are many sources, so that the sums of all pairs of
 # sources stay fewer than the counts they are made of.
@@ -36,7 +41,10 @@ BLOCK_TERMS = 1000
 # Letters and everything beyond ASCII belong to terms, A-Z as a-z; the rest separates them.
 _LETTERS = bytes(b | 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
-_STRIPES = "lang string, term string, counts array<struct<source:string,n:bigint>>"
+_PLAIN = np.frombuffer(_LETTERS, np.uint8)
+
+_COUNTED = ["lang", "source", "term", "n", "n_docs"]
+_COUNTS = "lang string, source string, term string, n long, n_docs long"
 
 
 def term_counts(text: bytes, piece_bytes: int = PIECE_BYTES) -> Counter:
@@ -51,46 +59,69 @@ def term_counts(text: bytes, piece_bytes: int = PIECE_BYTES) -> Counter:
     return found
 
 
-def _stripes(most_entries: int):
-    """Stripes of a task's documents. The entry without a source counts documents, and the
-    empty term stands for the documents themselves."""
+def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal ones begins in sorted ``keys``, and its length."""
+    first = np.flatnonzero(np.diff(keys, prepend=-1))
+    return first, np.diff(first, append=len(keys))
+
+
+def document_terms(
+    texts: Texts, most_bytes: int = CHUNK_BYTES
+) -> tuple[pa.StringArray, np.ndarray, np.ndarray, np.ndarray]:
+    """The terms of some texts, and for each text and term in it their places and how often
+    it occurs there. Every text also holds the empty term once. A single text of more than
+    ``most_bytes`` is split piece by piece."""
+    if len(texts) == 1 and len(texts.data) > most_bytes:
+        found = term_counts(texts.data.tobytes())
+        found[b""] = 1
+        n = np.fromiter(found.values(), np.int64, len(found))
+        return pa.array(list(found), pa.binary()).cast(pa.string()), np.zeros_like(n), np.arange(len(n)), n
+    plain = _PLAIN[texts.data]
+    inside = plain != 32
+    starts, ends = texts.runs(inside)
+    doc = np.concatenate([texts.owner(starts), np.arange(len(texts))])
+    bounds = np.concatenate([[0], np.cumsum(ends - starts), np.full(len(texts), inside.sum())])
+    words = pa.LargeStringArray.from_buffers(len(doc), pa.py_buffer(bounds), pa.py_buffer(plain[inside]))
+    words = words.dictionary_encode()
+    keys = np.sort(doc * len(words.dictionary) + words.indices.to_numpy())
+    first, n = _repeats(keys)
+    return words.dictionary.cast(pa.string()), *np.divmod(keys[first], len(words.dictionary)), n
+
+
+def _source_counts(batch: pa.RecordBatch, texts: Texts) -> pa.Table:
+    """``lang, source, term, n, n_docs``: how often each term occurs in each source of some
+    documents, and how many of them hold it."""
+    terms, doc, term, n = document_terms(texts)
+    langs, sources = (batch.column(c).cast(pa.string()).dictionary_encode() for c in ("lang", "source"))
+    group = langs.indices.to_numpy().astype(np.int64) * len(sources.dictionary) + sources.indices.to_numpy()
+    keys = group[doc] * len(terms) + term
+    order = np.argsort(keys)
+    keys = keys[order]
+    first, n_docs = _repeats(keys)
+    group, term = np.divmod(keys[first], len(terms))
+    lang, source = np.divmod(group, len(sources.dictionary))
+    columns = [langs.dictionary.take(pa.array(lang)), sources.dictionary.take(pa.array(source)), terms.take(pa.array(term))]
+    return pa.table([*columns, np.add.reduceat(n[order], first), n_docs], names=_COUNTED)
+
+
+def counted_terms(most_entries: int):
+    """Counts of a task's documents, added up as long as they stay few enough to be held."""
+
+    def added(held: list[pa.Table]) -> pa.Table:
+        sums = pa.concat_tables(held).group_by(_COUNTED[:3], use_threads=False).aggregate([("n", "sum"), ("n_docs", "sum")])
+        return sums.select([*_COUNTED[:3], "n_sum", "n_docs_sum"]).rename_columns(_COUNTED)
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: defaultdict = defaultdict(Counter)
-        entries = 0
-
-        def sent() -> Iterator[pa.RecordBatch]:
-            stripes = list(held.items())
-            for k in range(0, len(stripes), 20_000):
-                part = stripes[k : k + 20_000]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([lang for (lang, _), _ in part], pa.string()),
-                        pa.array([term.decode() for (_, term), _ in part], pa.string()),
-                        pa.array(
-                            [[{"source": s, "n": n} for s, n in counts.items()] for _, counts in part],
-                            pa.list_(pa.struct([("source", pa.string()), ("n", pa.int64())])),
-                        ),
-                    ],
-                    names=["lang", "term", "counts"],
-                )
-
+        held: list[pa.Table] = []
         for batch in batches:
-            for text, lang, source in zip(*batch.columns):
-                lang, source = lang.as_py(), source.as_py()
-                found = term_counts(text.as_py().encode())
-                found[b""] = 1
-                for term, n in found.items():
-                    stripe = held[lang, term]
-                    entries -= len(stripe)
-                    stripe[None] += 1
-                    stripe[source] += n
-                    entries += len(stripe)
-                if entries > most_entries:
-                    yield from sent()
-                    held.clear()
-                    entries = 0
-        yield from sent()
+            for part, texts in chunks(batch, size=CHUNK_BYTES):
+                held.append(_source_counts(part, texts))
+                if sum(map(len, held)) > most_entries:
+                    held = [added(held)]
+                    if len(held[0]) > most_entries // 2:
+                        yield from held.pop().to_batches(SENT_ROWS)
+        if held:
+            yield from added(held).to_batches(SENT_ROWS)
 
     return fold
 
@@ -98,12 +129,15 @@ def _stripes(most_entries: int):
 def merged_stripes(docs: DataFrame, held: int = HELD) -> DataFrame:
     """``lang, term, n_docs, counts``: one stripe for every language and term."""
     text = [F.coalesce(c, F.lit("")).alias(c) for c in ("text", "lang", "source")]
-    parts = docs.select(*text).mapInArrow(_stripes(held), _STRIPES).repartition("lang", "term")
-    single = parts.select("lang", "term", F.inline("counts")).groupBy("lang", "term", "source").agg(F.sum("n").alias("n"))
-    return single.groupBy("lang", "term").agg(
-        F.max(F.when(F.col("source").isNull(), F.col("n"))).alias("n_docs"),
-        F.collect_list(F.when(F.col("source").isNotNull(), F.struct("source", "n"))).alias("counts"),
+    parts = docs.select(*text).mapInArrow(counted_terms(held), _COUNTS)
+    # Terms come first in the keys: they differ sooner than languages where Spark sorts by them.
+    single = parts.repartition("term", "lang").groupBy("term", "lang", "source").agg(
+        F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs")
+    )
+    stripes = single.groupBy("term", "lang").agg(
+        F.sum("n_docs").alias("n_docs"), F.collect_list(F.struct("source", "n")).alias("counts")
     )
+    return stripes.select("lang", "term", "n_docs", "counts")
 
 
 def shares(counts: np.ndarray, total: np.ndarray, terms: int) -> np.ndarray:

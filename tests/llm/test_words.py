@@ -5,12 +5,15 @@ from __future__ import annotations
 
 import random
 import re
+import sys
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from fareline.llm import divergence, minhash, spelling
+from fareline.llm.texts import chunks
 
 # Extra columns whose names the operators use themselves.
 SCHEMA = "doc_id long, text string, lang string, source string, term string, counts long, word string, n long"
@@ -66,6 +69,35 @@ def test_terms_of_a_text_cut_into_pieces():
         assert divergence.term_counts(text.encode(), size) == {b"ab": 100, "é".encode(): 50, b"x" * 300: 1, b"end": 1}
 
 
+def batch_of(texts):
+    return pa.RecordBatch.from_pydict({"text": texts, "lang": ["en"] * len(texts), "source": ["a"] * len(texts)})
+
+
+def test_a_long_text_has_the_same_terms_if_split_piece_by_piece():
+    (_, texts), = chunks(batch_of(["Ab ab é-AB\n" * 50 + "end"]))
+    for most in (10, 10_000):
+        terms, doc, term, n = divergence.document_terms(texts, most)
+        found = {(d, terms[t].as_py()): k for d, t, k in zip(doc.tolist(), term.tolist(), n.tolist())}
+        assert found == {(0, "ab"): 150, (0, "é"): 50, (0, "end"): 1, (0, ""): 1} and len(doc) == 4
+
+
+def test_terms_are_counted_for_many_documents_at_once():
+    """Calls made in Python stay as many when there are more documents and terms."""
+
+    def calls(n):
+        batch, seen = batch_of([f"common {chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(n)]), []
+        sys.setprofile(lambda frame, event, arg: seen.append(event))
+        try:
+            sent = list(divergence.counted_terms(10_000)([batch]))
+        finally:
+            sys.setprofile(None)
+        assert sum(map(len, sent)) == n + 2
+        return len(seen)
+
+    calls(10)
+    assert calls(600) < 1.5 * calls(20)
+
+
 @pytest.mark.parametrize("held, block", [(400_000, 1000), (40, 1)])
 def test_divergences_are_exact(spark, rows, monkeypatch, held, block):
     """Also if stripes are sent on early and terms fill many blocks."""
